@@ -10,7 +10,7 @@ from reelfactor.operators.joins import skew_join
 from reelfactor.operators.pairs import PAIR, latest_ratings
 from reelfactor.operators.ridge import one_row_per_factor, solve_users
 from reelfactor.sources.tables import read_vectors
-from reelfactor.sources.workspace import cached, new_folder
+from reelfactor.sources.workspace import new_folder
 from reelfactor.streaming.sinks import StreamTable, start_stream
 from reelfactor.streaming.sources import stream_table
 
@@ -19,7 +19,7 @@ RATING_HEADER = "user_id,movie_id,rating,rated_at"
 
 _EVENT = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
 
-LOADED_RATINGS = StreamTable("loaded_ratings", f"line_id bigint, {_EVENT}")
+LOADED_RATINGS = StreamTable("loaded_ratings", f"line_id bigint, {_EVENT}", fold_every=None)
 REJECTED_LINES = StreamTable(
     "rejected_lines", "line_id bigint, file_name string, line_text string, reason string"
 )
@@ -29,7 +29,7 @@ FILE_TALLIES = StreamTable(
     "rating_sum double",
 )
 LATEST_RATINGS = StreamTable("latest_ratings", _EVENT, keys=tuple(PAIR))
-USER_RATINGS = StreamTable("user_ratings", _EVENT, keys=tuple(PAIR))
+USER_RATINGS = StreamTable("user_ratings", _EVENT)
 USER_VECTORS = StreamTable(
     "user_vectors", "user_id bigint, n_pairs bigint, features array<double>", keys=("user_id",)
 )
@@ -85,20 +85,19 @@ def start_user_vectors(
 ) -> StreamingQuery:
     """Keep in ``USER_VECTORS`` each user's best vector given the fixed movie vectors.
 
-    A batch upserts its pairs into ``USER_RATINGS``, and solves again only the users it touched.
+    A batch adds its ratings to ``USER_RATINGS``. That table is then scanned for the users whom the
+    batch touched, and only their ratings are shuffled and solved again.
     """
     spark = ratings.sparkSession
 
-    def write_batch(winners: DataFrame, batch_id: int) -> None:
-        with cached(winners):
-            USER_RATINGS.write(winners, output_dir, batch_id)
-            touched = winners.select("user_id").distinct()
-            pairs = skew_join(USER_RATINGS.read(spark, output_dir), touched, ["user_id"], "semi")
-            vectors = solve_users(pairs, movies, setting.als_rank, [setting.reg])
-            USER_VECTORS.write(vectors, output_dir, batch_id)
-
-    checkpoint_dir = f"{output_dir}/checkpoints/user_vectors"
-    return start_stream(latest_ratings(ratings), write_batch, checkpoint_dir, interval, "update")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        added = USER_RATINGS.write(latest_ratings(batch), output_dir, batch_id)
+        touched = added.select("user_id").distinct()
+        events = skew_join(USER_RATINGS.read(spark, output_dir), touched, ["user_id"], "semi")
+        vectors = solve_users(latest_ratings(events), movies, setting.als_rank, [setting.reg])
+        USER_VECTORS.write(vectors, output_dir, batch_id)
+
+    return start_stream(ratings, write_batch, f"{output_dir}/checkpoints/user_vectors", interval)
 
 
 def stream_load_ratings(

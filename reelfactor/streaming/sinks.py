@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelfactor.sources.tables import summary_table
-from reelfactor.sources.versions import Version, VersionedFolder
-from reelfactor.sources.workspace import cut_lineage
+from reelfactor.sources.versions import Version, VersionedFolder, publish_table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,31 +19,33 @@ class StreamTable:
     """A table that gets one published version per micro-batch, and ignores a replayed batch.
 
     Without ``keys``, batches are appended. With them, a batch's rows replace those with the same
-    keys: only the changes are written, and every ``fold_every``-th version is whole again, so a
-    reader never has more changes than that to lay over it.
+    keys; only the changes are written, and readers lay them over the rest. Once the table is spread
+    over ``fold_every`` versions, they are folded into one.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
-    fold_every: int = 32
+    fold_every: int | None = 32
 
-    def write(self, rows: DataFrame, output_dir: str, batch_id: int) -> None:
-        """Publish a batch's rows, at most one per key, unless that was done before a restart."""
+    def write(self, rows: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
+        """Publish a batch's rows, at most one per key, and return them as read back."""
         spark = rows.sparkSession
         folder = VersionedFolder(spark, f"{output_dir}/{self.name}")
-        last = folder.latest()
-        if last and last.details["batch_id"] > batch_id:
+        version = folder.latest()
+        last_id = version.details["batch_id"] if version else -1
+        if last_id > batch_id:
             raise RuntimeError(f"{folder.root} is ahead of the stream; was its checkpoint lost?")
-        if last and last.details["batch_id"] == batch_id:
-            # The stream's state is committed only if the batch's rows are computed.
+        if last_id == batch_id:
+            # Published before a restart. The stream commits its state only if the rows are computed.
             rows.write.format("noop").mode("append").save()
-            return
-        whole = last is None or (bool(self.keys) and len(self._live(folder)) >= self.fold_every)
-        if whole and last:
-            rows = self._overlay(self.read(spark, output_dir), cut_lineage(rows))
-        with folder.publish(batch_id=batch_id, whole=whole) as version:
-            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(version.path)
+        else:
+            if self.fold_every and len(self._live(folder)) >= self.fold_every:
+                publish_table(self.read(spark, output_dir), folder.root, batch_id=last_id, whole=True)
+            with folder.publish(batch_id=batch_id, whole=False) as version:
+                numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                numbered.write.parquet(version.path)
+        return spark.read.schema(self.schema).parquet(version.path)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The table after the last published batch."""
@@ -62,10 +63,8 @@ class StreamTable:
             .agg(F.max_by(F.struct(*whole.drop(*self.keys).columns), "batch_id").alias("newest"))
             .select(*self.keys, "newest.*")
         )
-        return self._overlay(whole, changes)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return rows.join(changes, list(self.keys), "anti").unionByName(changes).select(rows.columns)
+        kept = whole.join(changes, list(self.keys), "anti")
+        return kept.unionByName(changes).select(whole.columns)
 
     @staticmethod
     def _live(folder: VersionedFolder) -> list[Version]:

@@ -1,12 +1,14 @@
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
 
 from reelfactor.limits import ROWS_PER_TASK
+from reelfactor.operators import als
 from reelfactor.sources.tables import SCHEMAS
 from tests.odd_tables import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import Stop, session_settings, write_tables
 
 # Limits so low that a few hundred rows take the plans meant for very large and skewed data.
 LARGE_DATA_PLANS = {
@@ -62,6 +64,30 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in SCHEMAS})
 
 
+@pytest.fixture(params=["sample", "odd", "odd_with_large_data_plans", "empty"])
+def any_dir(request):
+    if request.param.endswith("large_data_plans"):
+        request.getfixturevalue("large_data_plans")
+    return request.getfixturevalue(f"{request.param.split('_')[0]}_dir")
+
+
+@pytest.fixture
+def iterations_run(monkeypatch):
+    """Notes the rank and number of every iteration, and stops a fit at those in ``stop_at``."""
+    watch = SimpleNamespace(done=[], stop_at=set())
+    iterate = als._BroadcastFit._iterate
+
+    def watched(fit, measure):
+        step = (fit.rank, fit.iteration + 1)
+        if step in watch.stop_at:
+            raise Stop
+        iterate(fit, measure)
+        watch.done.append(step)
+
+    monkeypatch.setattr(als._BroadcastFit, "_iterate", watched)
+    return watch
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
