@@ -26,17 +26,12 @@ def is_usable(vector: str, rank: int) -> Column:
     return (F.size(vector) == rank) & is_finite(squared_length(vector, rank))
 
 
-def unit_length(vector: Column) -> Column:
-    """A non-zero vector scaled to length 1, in double precision."""
-    return F.aggregate(
-        vector,
-        F.lit(0.0),
-        lambda total, x: total + x.cast("double") * x,
-        lambda total: F.transform(vector, lambda x: x / F.sqrt(total)),
-    )
+def unit_length(vector: str) -> Column:
+    """A non-zero vector, given by name or as SQL, scaled to length 1 in double precision."""
+    scaled = f"squares -> transform({vector}, x -> x / sqrt(squares))"
+    return F.expr(f"aggregate({vector}, 0D, (squares, x) -> squares + double(x) * x, {scaled})")
 
 
 def random_direction(key: str, rank: int, seed: int) -> Column:
     """A random unit vector that depends on the key and the seed, but not on partitioning."""
-    draws = f"transform(sequence(1, {rank}), i -> double(xxhash64({seed}L, {key}, i)))"
-    return unit_length(F.expr(draws))
+    return unit_length(f"transform(sequence(1, {rank}), i -> double(xxhash64({seed}L, {key}, i)))")

@@ -1,6 +1,7 @@
 """Moving between Arrow batches and NumPy arrays."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,12 +53,32 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Consecutive batches joined until they hold about ``n_bytes``."""
+def equal_sized_groups(
+    offsets: np.ndarray, row_width: int, group_width: int = 0
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups with equally many rows, a slab at a time: their numbers and their rows' positions.
+
+    Equal sizes let NumPy treat a slab as one stack of matrices. The widths say how many numbers
+    the caller will hold for each row and for each group.
+    """
+    sizes = np.diff(offsets)
+    order = np.argsort(sizes, kind="stable")
+    for first, end in pairwise(run_offsets(sizes[order])):
+        size = sizes[order[first]]
+        step = max(1, SLAB_NUMBERS // (size * row_width + group_width))
+        for start in range(first, end, step):
+            groups = order[start : min(start + step, end)]
+            yield groups, offsets[groups, None] + np.arange(size)
+
+
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], n_bytes: int, extra_per_row: int = 0
+) -> Iterator[pa.RecordBatch]:
+    """Consecutive batches joined until they, and what each row will need, take ``n_bytes``."""
     waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
-        size += batch.nbytes
+        size += batch.nbytes + extra_per_row * len(batch)
         if size >= n_bytes:
             yield pa.concat_batches(waiting)
             waiting, size = [], 0

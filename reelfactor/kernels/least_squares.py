@@ -1,8 +1,8 @@
 """Ridge regressions for many keys and several models at once.
 
-A key's vector depends on its pairs only through their *moments*: the pair count and the sum of
-``z z'``, where ``z`` is the other side's vector followed by the rating. Moments add up, so each
-task sums those of the pairs it holds and no task needs all pairs of a key.
+Let ``X`` hold the other side's vectors of a key's pairs, and ``y`` their ratings. The key's vector
+depends on them only through their *moments*: the pair count, ``y'y``, ``X'X`` and ``X'y``. Moments
+add up, so each task sums those of the pairs it holds and no task needs all pairs of a key.
 
 ``regs`` has one weight per model. The models' vectors lie end to end in one ``features`` list.
 """
@@ -15,6 +15,7 @@ import pyarrow as pa
 from reelfactor.kernels.arrays import (
     SLAB_NUMBERS,
     VectorIndex,
+    equal_sized_groups,
     from_blobs,
     in_chunks,
     run_offsets,
@@ -30,8 +31,8 @@ SOLUTIONS = (
     "n_scored bigint, squared_error array<double>"
 )
 
-# Pairs are summed in chunks whose vectors take about this much of a task's memory.
-_CHUNK_BYTES = 128 << 20
+# Pairs are summed in chunks that, with their vectors, take about this much of a task's memory.
+_CHUNK_BYTES = 96 << 20
 
 
 def solve_histories(
@@ -50,8 +51,9 @@ def movie_moments(
     histories: Iterable[pa.RecordBatch], movies: VectorIndex, regs: Sequence[float]
 ) -> Iterator[pa.RecordBatch]:
     """Solve each history's user, and give the movies' ``MOMENTS`` under those new vectors."""
-    for chunk in in_chunks(histories, 2 * _CHUNK_BYTES // (movies[1].shape[1] + 2)):
-        users = _user_vectors(chunk["train"], movies, regs)
+    _, matrix = movies
+    for chunk in in_chunks(histories, _CHUNK_BYTES, extra_per_row=8 * matrix.shape[1]):
+        users = _with_rating_slot(_user_vectors(chunk["train"], movies, regs))
         for part in chunk.schema.names:
             movie_ids, ratings = _flat_pairs(chunk[part])
             owners = chunk[part].value_parent_indices().to_numpy()
@@ -65,6 +67,7 @@ def pair_moments(
     for chunk in in_chunks(pairs, _CHUNK_BYTES):
         keys, ratings = chunk["key"].to_numpy(), chunk["rating"].to_numpy()
         vectors = to_matrix(chunk["features"], n_models * rank).reshape(-1, n_models, rank)
+        vectors = _with_rating_slot(vectors)
         flags = chunk["held_out"].to_numpy(zero_copy_only=False)
         for held_out in (False, True):
             rows = np.flatnonzero(flags == held_out)
@@ -81,14 +84,14 @@ def solve_moments(
     """
     for keys, totals in _totals_by_key(moments):
         trained = totals[:, 0, 0] > 0
-        n_pairs, gram, cross, squares = _unpack(totals[trained, 0], rank, len(regs))
+        n_pairs, squares, gram, cross = _unpack(totals[trained, 0], rank, len(regs))
         vectors = _ridge(gram, cross[..., None], np.outer(n_pairs, regs))[..., 0]
         penalty_of_others = np.trace(gram, axis1=2, axis2=3) * regs
         objective = squares - np.vecdot(vectors, cross) + penalty_of_others
 
         n_scored, squared_error = totals[trained, 1, 0], np.zeros_like(objective)
         if n_scored.any():
-            _, gram, cross, squares = _unpack(totals[trained, 1], rank, len(regs))
+            _, squares, gram, cross = _unpack(totals[trained, 1], rank, len(regs))
             slope = (gram @ vectors[..., None])[..., 0] - 2 * cross
             squared_error = np.maximum(squares + np.vecdot(vectors, slope), 0)
         yield pa.record_batch(
@@ -108,22 +111,21 @@ def _flat_pairs(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs.field("movie_id").to_numpy(), pairs.field("rating").to_numpy()
 
 
-def _equal_sized(
-    offsets: np.ndarray, row_width: int, group_width: int = 0
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Groups with equally many rows, a slab at a time: their numbers and their rows' positions.
+def _with_rating_slot(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of shape (keys, models, rank), each lengthened by room for a rating."""
+    return np.pad(vectors, [(0, 0), (0, 0), (0, 1)], mode="empty")
+
+
+def _samples(slotted: np.ndarray, positions: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+    """``[X y]`` for equally large groups of pairs, shaped (groups, models, pairs, rank + 1)."""
+    samples = slotted.take(positions, axis=0)
+    samples[..., -1] = ratings[..., None]
+    return samples.swapaxes(1, 2)
 
-    Equal sizes let NumPy treat a slab as one stack of matrices.
-    """
-    sizes = np.diff(offsets)
-    order = np.argsort(sizes, kind="stable")
-    bounds = run_offsets(sizes[order])
-    for first, end in zip(bounds[:-1], bounds[1:]):
-        size = sizes[order[first]]
-        step = max(1, SLAB_NUMBERS // (size * row_width + group_width))
-        for start in range(first, end, step):
-            groups = order[start : min(start + step, end)]
-            yield groups, offsets[groups, None] + np.arange(size)
+
+def _products(samples: np.ndarray) -> np.ndarray:
+    """``[X'X X'y]`` from ``[X y]``."""
+    return samples[..., :-1].mT @ samples
 
 
 def _ridge(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndarray:
@@ -139,48 +141,48 @@ def _ridge(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndar
 def _user_vectors(lists: pa.Array, movies: VectorIndex, regs: Sequence[float]) -> np.ndarray:
     """One vector per list of pairs and model, in the shape (lists, models, rank)."""
     known_ids, matrix = movies
-    width = matrix.shape[1]
-    rank = width // len(regs)
-    vectors = matrix.reshape(-1, len(regs), rank)
-    movie_ids, ratings = _flat_pairs(lists)
-    positions = np.searchsorted(known_ids, movie_ids)
+    rank = matrix.shape[1] // len(regs)
+    pairs = lists.flatten()
+    rated = pairs.field("movie_id").dictionary_encode()
+    positions, ratings = rated.indices.to_numpy(), pairs.field("rating").to_numpy()
+    vectors = matrix[np.searchsorted(known_ids, rated.dictionary.to_numpy())]
+    vectors = _with_rating_slot(vectors.reshape(-1, len(regs), rank))
     offsets = lists.offsets.to_numpy().astype(np.int64)
 
-    solved = np.empty((len(lists), len(regs), rank))
-    for users, rows in _equal_sized(offsets - offsets[0], width):
-        x = vectors[positions[rows]].swapaxes(1, 2)
-        y = ratings[rows][:, None, :, None]
-        penalty = np.multiply(regs, rows.shape[1])
-        if rows.shape[1] < rank:
+    solved = np.empty((len(lists), len(regs), rank, 1))
+    for users, rows in equal_sized_groups(offsets - offsets[0], matrix.shape[1]):
+        n_pairs = rows.shape[1]
+        samples = _samples(vectors, positions[rows], ratings[rows])
+        penalty = np.multiply(regs, n_pairs)
+        if n_pairs < rank:
             # The dual form has one equation per pair, and most users have very few pairs.
-            solved[users] = (x.mT @ _ridge(x @ x.mT, y, penalty))[..., 0]
+            x, y = samples[..., :-1], samples[..., -1:]
+            transposed = x.mT.copy()
+            solved[users] = transposed @ _ridge(x @ transposed, y, penalty)
         else:
-            solved[users] = _ridge(x.mT @ x, x.mT @ y, penalty)[..., 0]
-    return solved
+            products = _products(samples)
+            solved[users] = _ridge(products[..., :-1], products[..., -1:], penalty)
+    return solved[..., 0]
 
 
 def _moments(
     keys: np.ndarray,
-    vectors: np.ndarray,
+    slotted: np.ndarray,
     positions: np.ndarray,
     ratings: np.ndarray,
     held_out: bool,
 ) -> Iterator[pa.RecordBatch]:
-    """Per key: its pair count, then each model's upper triangle of the summed ``z z'``."""
-    _, n_models, rank = vectors.shape
-    side = rank + 1
-    triangles = np.flatnonzero(np.triu(np.ones((n_models, side, side))))
+    """Per key: its pair count, ``y'y``, and each model's ``[X'X X'y]`` from the diagonal up."""
+    _, n_models, side = slotted.shape
+    upper = np.flatnonzero(np.triu(np.ones((n_models, side - 1, side))))
     order = np.argsort(keys)
     keys, positions, ratings = keys[order], positions[order], ratings[order]
 
-    for groups, rows in _equal_sized(run_offsets(keys), n_models * side, n_models * side * side):
-        z = np.empty((*rows.shape, n_models, side))
-        z[..., :rank] = vectors[positions[rows]]
-        z[..., rank] = ratings[rows][..., None]
-        z = z.swapaxes(1, 2)
-        packed = np.empty((len(groups), 1 + len(triangles)))
-        packed[:, 0] = rows.shape[1]
-        packed[:, 1:] = (z.mT @ z).reshape(len(groups), -1).take(triangles, axis=1)
+    for groups, rows in equal_sized_groups(run_offsets(keys), n_models * side, 3 * len(upper)):
+        y = ratings[rows]
+        products = _products(_samples(slotted, positions[rows], y)).reshape(len(groups), -1)
+        n_pairs = np.full(len(groups), rows.shape[1])
+        packed = np.column_stack([n_pairs, np.vecdot(y, y), products.take(upper, axis=1)])
         yield pa.record_batch(
             {
                 "key": keys[rows[:, 0]],
@@ -191,13 +193,13 @@ def _moments(
 
 
 def _unpack(packed: np.ndarray, rank: int, n_models: int) -> tuple[np.ndarray, ...]:
-    """The pair counts and the sums of vector x vector, vector x rating and rating x rating."""
-    rows, columns = np.triu_indices(rank + 1)
+    """The pair counts, ``y'y``, ``X'X`` and ``X'y`` from the layout of :func:`_moments`."""
+    rows, columns = np.triu_indices(rank, m=rank + 1)
     place = np.empty((rank + 1, rank + 1), dtype=np.intp)
     place[rows, columns] = place[columns, rows] = np.arange(len(rows))
-    places = 1 + place + len(rows) * np.arange(n_models)[:, None, None]
-    full = packed.take(places, axis=1)
-    return packed[:, 0], full[..., :rank, :rank], full[..., rank, :rank], full[..., rank, rank]
+    places = 2 + place[:rank] + len(rows) * np.arange(n_models)[:, None, None]
+    products = packed.take(places, axis=1)
+    return packed[:, 0], packed[:, 1:2], products[..., :-1], products[..., -1]
 
 
 def _totals_by_key(moments: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -215,7 +217,7 @@ def _totals_by_key(moments: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarr
             offsets = start + run_offsets(keys[start : start + step])
             distinct = keys[offsets[:-1]]
             totals = np.empty((len(distinct), 2, parts.shape[1]))
-            for groups, rows in _equal_sized(offsets, parts.shape[1]):
+            for groups, rows in equal_sized_groups(offsets, parts.shape[1]):
                 totals[groups] = weights[rows].mT @ parts[rows]
             if open_key is not None and open_key[0] == distinct[0]:
                 totals[:1] += open_total

@@ -11,6 +11,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def vectors_per_task(spark: SparkSession, width: int) -> int:
     """The most vectors of ``width`` doubles, with their ids, that may be broadcast or tiled."""
     budget = int(spark.conf.get(BROADCAST_BYTES, str(128 * 1024 * 1024)))

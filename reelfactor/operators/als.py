@@ -30,6 +30,9 @@ from reelfactor.sources.workspace import cut_lineage
 # Below this many pairs, starting a task takes longer than its work.
 _SMALLEST_BLOCK = 20_000
 
+# Beyond this many blocks, they grow instead; a task works through its block in bounded chunks.
+_MOST_BLOCKS = 100_000
+
 
 @dataclass(frozen=True)
 class FitReport:
@@ -76,18 +79,19 @@ class RatingMatrix:
             .transform(cut_lineage)
         )
         totals = self._census.agg(
+            F.count("*"),
             F.count_if(F.col("n_train") > 0),
             F.sum("n_train"),
             F.sum("n_held_out"),
             F.bit_xor("digest"),
         ).first()
-        self.n_movies, self.n_train, self.n_held_out, digest = (total or 0 for total in totals)
+        n_rated, self.n_movies, self.n_train, self.n_held_out, digest = (n or 0 for n in totals)
         self.fingerprint = f"{self.n_train}/{self.n_held_out}/{digest}"
         self.movies = self._census.where(F.col("n_train") > 0).select("movie_id")
+        self.n_cores = self._cores_per_fit()
         self.histories = None
-        if self.n_movies <= vectors_per_task(self.spark, 1):
-            known = self.pairs.join(F.broadcast(self.movies), "movie_id", "semi")
-            blocks = known.repartition(self._n_blocks(), "user_id")
+        if n_rated <= vectors_per_task(self.spark, 1):
+            blocks = self.pairs.repartition(self._n_blocks(), "user_id")
             self.histories = ridge.user_histories(blocks).persist()
 
     def __enter__(self) -> "RatingMatrix":
@@ -118,15 +122,19 @@ class RatingMatrix:
             if movies.count() != self.n_movies:
                 raise ValueError(f"every trained movie needs one start vector of {rank} numbers")
         movies = movies.select("movie_id", F.concat(*starts).alias("features"))
-        fits_a_task = self.n_movies <= vectors_per_task(self.spark, rank * len(settings))
+        capacity = vectors_per_task(self.spark, rank * len(settings))
+        fits_a_task = self.histories is not None and self.n_movies <= capacity
         return (_BroadcastFit if fits_a_task else _ShuffledFit)(self, settings, movies, iteration)
 
+    def _cores_per_fit(self) -> int:
+        """A fit's share of the cluster's cores, or as many as its pairs can keep busy."""
+        share = self.spark.sparkContext.defaultParallelism / self.concurrent_fits
+        return math.ceil(max(1, min(share, (self.n_train + self.n_held_out) / _SMALLEST_BLOCK)))
+
     def _n_blocks(self) -> int:
-        """Enough blocks to fill the cores, but no more: each sends one row per movie."""
-        n_pairs = self.n_train + self.n_held_out
-        cores = self.spark.sparkContext.defaultParallelism / self.concurrent_fits
-        wanted = min(cores, n_pairs / _SMALLEST_BLOCK)
-        return math.ceil(max(1, wanted, n_pairs / rows_per_task(self.spark)))
+        """As few blocks as fill the cores and fit a task, since each sends one row per movie."""
+        by_size = math.ceil((self.n_train + self.n_held_out) / rows_per_task(self.spark))
+        return max(self.n_cores, min(by_size, _MOST_BLOCKS))
 
 
 class Fit(ABC):
@@ -232,7 +240,8 @@ class _BroadcastFit(Fit):
         moments = histories.mapInArrow(
             lambda batches: movie_moments(batches, movies.value, regs), MOMENTS
         )
-        self._set_movies(ridge.sum_and_solve(moments, "movie_id", self.rank, regs))
+        n_tasks = self._matrix.n_cores
+        self._set_movies(ridge.sum_and_solve(moments, "movie_id", self.rank, regs, n_tasks))
 
     def _totals(self) -> tuple[int, list[float], list[float]]:
         objectives, squared_errors = (

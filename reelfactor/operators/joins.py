@@ -7,11 +7,14 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfactor.limits import rows_per_task
+from reelfactor.limits import rows_per_task, shuffle_tasks
 
 # Any key outside the thousand most frequent holds under 0.1 % of the rows and is joined as it is.
 _SALTED_KEYS = 1000
 
+# Hot keys are looked for in a sample that holds this many rows of a key that just fills a task.
+_SAMPLED_PER_TASK = 200
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -44,22 +47,9 @@ def _salt_hot_keys(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides, and the further columns to join them on: none if no key of ``rows`` is hot."""
-    spark = rows.sparkSession
-    limit = rows_per_task(spark)
-    most_shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hottest = (
-        rows.groupBy(*(F.col(key).alias(f"_hot_{key}") for key in keys))
-        .count()
-        .where(F.col("count") > limit)
-        .orderBy(F.desc("count"))
-        .limit(_SALTED_KEYS)
-        .withColumn("_shares", F.least(F.ceil(F.col("count") / limit), F.lit(most_shares)))
-        .drop("count")
-    )
-    found = hottest.toArrow()
-    if not found.num_rows:
+    hot = _hot_keys(rows, keys)
+    if hot is None:
         return rows, other, []
-    hot = F.broadcast(spark.createDataFrame(found, hottest.schema))
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys))
     shares = F.coalesce("_shares", F.lit(1))
 
@@ -71,3 +61,26 @@ def _salt_hot_keys(
         other.join(hot, same_key, "left").select(*other.columns, every_share.alias(salt)),
         [salt],
     )
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with more rows than fit a task, if any, and into how many ``_shares`` to cut each.
+
+    The sample only steers the plan: a key that it misses or overrates is joined just as exactly.
+    """
+    spark = rows.sparkSession
+    fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task(spark))
+    n_tasks = F.col("count") / (fraction * rows_per_task(spark))
+    hottest = (
+        rows.select(*(F.col(key).alias(f"_hot_{key}") for key in keys))
+        .sample(fraction, seed=0)
+        .groupBy(*(f"_hot_{key}" for key in keys))
+        .count()
+        .where(n_tasks > 1)
+        .orderBy(F.desc("count"))
+        .limit(_SALTED_KEYS)
+        .withColumn("_shares", F.least(F.ceil(n_tasks), F.lit(shuffle_tasks(spark))))
+        .drop("count")
+    )
+    found = hottest.toArrow()
+    return F.broadcast(spark.createDataFrame(found, hottest.schema)) if found.num_rows else None

@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfactor.operators.ordering import with_position
+from reelfactor.sources.workspace import written
 
 PAIR = ["user_id", "movie_id"]
 
+# What makes one of a pair's events more recent: its time, where null is oldest, then its rating.
+RECENCY = ("rated_at", "rating")
+
 # The ends of the star scale.
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 
@@ -26,8 +30,8 @@ def has_both_ids() -> Column:
 
 
 def recency() -> Column:
-    """Orders a pair's events: by time, where null is oldest, and then by rating."""
-    return F.struct("rated_at", "rating")
+    """A value that is greatest for a pair's most recent event."""
+    return F.struct(*RECENCY)
 
 
 def valid_events(ratings: DataFrame) -> DataFrame:
@@ -79,5 +83,5 @@ def dense_ids(ratings: DataFrame) -> DataFrame:
         .groupBy("side", "entity_id")
         .agg(F.count("*").alias("n_rows"))
     )
-    numbered = with_position(entities, ["side"], ["entity_id"], "dense_id", first=0)
+    numbered = with_position(written(entities), ["side"], ["entity_id"], "dense_id", first=0)
     return numbered.select("side", "entity_id", "dense_id", "n_rows")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelfactor.operators.joins import skew_join
 from reelfactor.operators.pairs import PAIR, has_both_ids, is_on_scale, valid_events
 from reelfactor.operators.splits import SPLIT_WEIGHTS, with_stable_split
+from reelfactor.sources.workspace import written
 
 # A sketch of 2**15 registers takes 32 KiB and has a standard error of 0.6 %.
 _SKETCH_BITS = 15
@@ -46,7 +47,7 @@ def split_coverage(pairs: DataFrame) -> DataFrame:
     Pairs are counted per movie before the movie's warmth is looked at, so a hot movie is never
     joined: its window holds at most six rows.
     """
-    split = with_stable_split(pairs.select(*PAIR))
+    split = written(with_stable_split(pairs).select(*PAIR, "split_name"))
     is_train = F.col("split_name") == "train"
     user, movie = F.col("warm_user"), F.col("warm_movie")
     kinds = {

@@ -84,15 +84,17 @@ def solve_movies(pairs: DataFrame, users: DataFrame, rank: int, regs: Sequence[f
     return _solve_rows(rows, "movie_id", rank, regs)
 
 
-def sum_and_solve(moments: DataFrame, key: str, rank: int, regs: Sequence[float]) -> DataFrame:
+def sum_and_solve(
+    moments: DataFrame, key: str, rank: int, regs: Sequence[float], n_tasks: int | None = None
+) -> DataFrame:
     """Add up the tasks' moments and solve them. A hot key costs one row per chunk, as any other.
 
     Gives ``key``, ``n_pairs``, ``features`` and ``n_scored``, and for each model the key's share
     of the ``objective`` and of the held-out ``squared_error``.
     """
+    by_key = moments.repartition(n_tasks, "key") if n_tasks else moments.repartition("key")
     return (
-        moments.repartition("key")
-        .sortWithinPartitions("key")
+        by_key.sortWithinPartitions("key")
         .mapInArrow(lambda batches: solve_moments(batches, rank, regs), SOLUTIONS)
         .withColumnRenamed("key", key)
     )

@@ -40,11 +40,9 @@ def with_random_split(
 
 def hold_out_validation(pairs: DataFrame) -> DataFrame:
     """The train pairs and, marked ``held_out``, the validation pairs. Test pairs are left out."""
-    return (
-        with_stable_split(pairs)
-        .where(F.col("split_name") != "test")
-        .select(*PAIR, "rating", (F.col("split_name") == "validation").alias("held_out"))
-    )
+    # Exploding no flag drops a test pair. A filter would be pushed down and hash every pair twice.
+    flags = F.expr("map('train', array(false), 'validation', array(true))[split_name]")
+    return with_stable_split(pairs).select(*PAIR, "rating", F.explode(flags).alias("held_out"))
 
 
 def in_split(pairs: DataFrame, name: str) -> DataFrame:

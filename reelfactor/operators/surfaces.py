@@ -12,6 +12,7 @@ from reelfactor.functions.metrics import is_finite
 from reelfactor.model import GRID_RANKS, GRID_REGS, standard_grid
 from reelfactor.operators.joins import skew_join
 from reelfactor.operators.ordering import with_position, with_previous
+from reelfactor.sources.workspace import written
 
 CELL = ["sweep_id", "als_rank", "reg"]
 
@@ -154,7 +155,7 @@ def chart_points(cells: DataFrame, series: DataFrame) -> DataFrame:
     These are the convergence line, the heat map, and the heat map's slices at its largest reg
     (``by_rank``) and its largest rank (``by_reg``). ``reg_axis`` is only the heat map's label.
     """
-    cells = cells.select(*CELL, "rmse")
+    cells = written(cells.select(*CELL, "rmse"))
     corners = cells.groupBy("sweep_id").agg(
         F.max("als_rank").alias("last_rank"), F.max("reg").alias("last_reg")
     )

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from reelfactor.model import BEST_SETTING
 from reelfactor.operators import recommendations
+from reelfactor.operators.als import RatingMatrix
 from reelfactor.operators.pairs import highest_ratings, sightings, valid_events
 from reelfactor.operators.recommendations import TIE_DECIMALS, titled_lists, with_titles
 from reelfactor.operators.ridge import solve_users
 from reelfactor.operators.scoring import answer_requests
 from reelfactor.operators.toplists import LIST_SIZE, best_movies, best_users
 from reelfactor.plans.loading import admit_movies, admit_ratings
-from reelfactor.plans.training import train
+from reelfactor.plans.training import fit_and_save
 from reelfactor.sources.lines import read_lines
 from reelfactor.sources.tables import (
     STORED_RANK,
@@ -41,8 +42,10 @@ def recommend_from_files(
     """
     events = admit_ratings(read_lines(spark, ratings_path), output_dir)
     movies = admit_movies(read_lines(spark, movies_path), output_dir)
-    model = train(highest_ratings(events), BEST_SETTING, output_dir)
-    return publish_table(titled_lists(model, events, movies, list_size), f"{output_dir}/lists")
+    with RatingMatrix(highest_ratings(events)) as matrix:
+        model = fit_and_save(matrix, BEST_SETTING, output_dir)
+        lists = titled_lists(model, matrix.pairs, movies, list_size)
+        return publish_table(lists, f"{output_dir}/lists")
 
 
 def recommend_movies(

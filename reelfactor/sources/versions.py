@@ -42,7 +42,7 @@ class VersionedFolder:
         The block may add to the version's ``details``.
         """
         number = max(self._numbers(), default=0) + 1
-        version = Version(number, self._path(number), details)
+        version = Version(number, self.path(number), details)
         yield version
         self._create(f"{version.path}/{_DETAILS}", json.dumps(version.details))
         self._create(f"{version.path}/{_MARKER}", "")
@@ -54,7 +54,7 @@ class VersionedFolder:
 
     def get(self, number: int) -> Version | None:
         """The version with this number, if it was published."""
-        path = self._path(number)
+        path = self.path(number)
         if not self._files.exists(self._hadoop_path(f"{path}/{_MARKER}")):
             return None
         stream = self._files.open(self._hadoop_path(f"{path}/{_DETAILS}"))
@@ -74,7 +74,8 @@ class VersionedFolder:
         """The newest published version that was recorded with these details, if any."""
         return next(self.newest_first(**details), None)
 
-    def _path(self, number: int) -> str:
+    def path(self, number: int) -> str:
+        """The subfolder of the version with this number."""
         return f"{self.root}/v{number:06d}"
 
     def _numbers(self) -> list[int]:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelfactor.sources.versions import write_table
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -35,6 +37,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and continue from a Parquet table of them in the shared folder.
+
+    For costly rows with several readers. Unlike a checkpoint, the table has a known size, and each
+    reader scans only its own columns.
+    """
+    return write_table(rows, new_folder(rows.sparkSession))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the length of a block. Their lineage stays, so a lost part is rebuilt."""

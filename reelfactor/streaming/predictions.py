@@ -20,7 +20,6 @@ OUTCOME_DAYS = 7
 ANSWERS = StreamTable(
     "answers",
     "request_id bigint, user_id bigint, movie_id bigint, outcome string, prediction double",
-    fold_every=None,
 )
 DAILY_ERRORS = StreamTable(
     "daily_errors",
@@ -31,7 +30,6 @@ OUTCOMES = StreamTable(
     "prediction_outcomes",
     "prediction_id bigint, rated_at timestamp_ntz, rating double, model_name string, "
     "user_id bigint, movie_id bigint, prediction double, squared_error double",
-    fold_every=None,
 )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelfactor.model import BEST_SETTING, Setting
 from reelfactor.operators import parsing
 from reelfactor.operators.joins import skew_join
-from reelfactor.operators.pairs import PAIR, latest_ratings
+from reelfactor.operators.pairs import PAIR, RECENCY, latest_ratings
 from reelfactor.operators.ridge import one_row_per_factor, solve_users
 from reelfactor.sources.tables import read_vectors
 from reelfactor.sources.workspace import new_folder
@@ -19,7 +19,7 @@ RATING_HEADER = "user_id,movie_id,rating,rated_at"
 
 _EVENT = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
 
-LOADED_RATINGS = StreamTable("loaded_ratings", f"line_id bigint, {_EVENT}", fold_every=None)
+LOADED_RATINGS = StreamTable("loaded_ratings", f"line_id bigint, {_EVENT}")
 REJECTED_LINES = StreamTable(
     "rejected_lines", "line_id bigint, file_name string, line_text string, reason string"
 )
@@ -28,8 +28,8 @@ FILE_TALLIES = StreamTable(
     "file_name string, n_lines bigint, n_headers bigint, n_loaded bigint, n_rejected bigint, "
     "rating_sum double",
 )
-LATEST_RATINGS = StreamTable("latest_ratings", _EVENT, keys=tuple(PAIR))
-USER_RATINGS = StreamTable("user_ratings", _EVENT)
+LATEST_RATINGS = StreamTable("latest_ratings", _EVENT, keys=tuple(PAIR), newest_by=RECENCY)
+USER_RATINGS = StreamTable("user_ratings", _EVENT, keys=tuple(PAIR), newest_by=RECENCY)
 USER_VECTORS = StreamTable(
     "user_vectors", "user_id bigint, n_pairs bigint, features array<double>", keys=("user_id",)
 )
@@ -66,14 +66,14 @@ def start_latest_ratings(
 ) -> StreamingQuery:
     """Keep each pair's most recent rating in ``LATEST_RATINGS``.
 
-    The winners so far are the stream's state, so a batch costs only the pairs that it touches.
+    The table ranks a pair's rows by their own time, not by their batch. So a late row never
+    replaces a newer one, and a batch needs neither state nor a look at earlier batches.
     """
 
-    def write_batch(winners: DataFrame, batch_id: int) -> None:
-        LATEST_RATINGS.write(winners, output_dir, batch_id)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        LATEST_RATINGS.write(latest_ratings(batch), output_dir, batch_id)
 
-    checkpoint_dir = f"{output_dir}/checkpoints/latest_ratings"
-    return start_stream(latest_ratings(ratings), write_batch, checkpoint_dir, interval, "update")
+    return start_stream(ratings, write_batch, f"{output_dir}/checkpoints/latest_ratings", interval)
 
 
 def start_user_vectors(
@@ -93,8 +93,10 @@ def start_user_vectors(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         added = USER_RATINGS.write(latest_ratings(batch), output_dir, batch_id)
         touched = added.select("user_id").distinct()
-        events = skew_join(USER_RATINGS.read(spark, output_dir), touched, ["user_id"], "semi")
-        vectors = solve_users(latest_ratings(events), movies, setting.als_rank, [setting.reg])
+        pairs = USER_RATINGS.read(
+            spark, output_dir, lambda rows: skew_join(rows, touched, ["user_id"], "semi")
+        )
+        vectors = solve_users(pairs, movies, setting.als_rank, [setting.reg])
         USER_VECTORS.write(vectors, output_dir, batch_id)
 
     return start_stream(ratings, write_batch, f"{output_dir}/checkpoints/user_vectors", interval)
