@@ -16,6 +16,7 @@ from reelfactor.plans import (
     recommending,
     refresh,
     reporting,
+    serving,
     training,
     tuning,
 )
@@ -29,6 +30,9 @@ _FILE_JOBS = (
     tuning.sweep_iterations,
     reporting.chart_sheets,
     recommending.recommend_from_files,
+    ratings.load_new_rating_files,
+    serving.list_models,
+    serving.promote_model,
 )
 _TABLE_JOB_MODULES = (
     refresh,
@@ -90,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _option(parameter: inspect.Parameter) -> dict:
-    """The ``add_argument`` settings for a parameter typed ``T``, ``T | None`` or ``Sequence[T]``."""
+    """Settings for ``add_argument``, from a type ``T``, ``T | None`` or ``Sequence[T]``."""
     kind = parameter.annotation
     option = {"type": (get_args(kind) or [kind])[0]}
     if get_origin(kind) is Sequence:

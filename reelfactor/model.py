@@ -1,6 +1,6 @@
 """A factor model, the settings it is fitted with, and the standard settings to try."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +29,12 @@ class Setting:
         if not (self.als_rank > 0 and self.reg > 0 and self.iterations > 0):
             raise ValueError(f"rank, reg and iterations must be positive: {self}")
 
+    def neighbourhood(self) -> list["Setting"]:
+        """This setting and those with two factors more or fewer, half or twice the reg, or both."""
+        ranks = [self.als_rank + step for step in (-2, 0, 2) if self.als_rank + step > 0]
+        regs = [self.reg * factor for factor in (0.5, 1, 2)]
+        return [replace(self, als_rank=rank, reg=reg) for rank in ranks for reg in regs]
+
 
 BEST_SETTING = Setting(als_rank=14, reg=0.05)
 CONVERGENCE_SETTING = Setting(als_rank=12, reg=0.1, iterations=ITERATION_COUNTS[-1])
@@ -44,13 +50,14 @@ class FactorModel:
     """User and movie vectors whose dot product predicts a rating.
 
     ``users`` has one row per ``user_id`` and ``movies`` one per ``movie_id``; in both,
-    ``features`` holds ``rank`` finite numbers.
+    ``features`` holds ``rank`` finite numbers. ``reg`` is the weight it was fitted with.
     """
 
     users: DataFrame
     movies: DataFrame
     rank: int
+    reg: float = BEST_SETTING.reg
 
     def for_users(self, users: DataFrame) -> "FactorModel":
         """The same movies with other user vectors."""
-        return FactorModel(users, self.movies, self.rank)
+        return replace(self, users=users)

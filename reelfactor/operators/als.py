@@ -12,8 +12,10 @@ of a movie into one task, and can neither start from given vectors nor pause bet
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -122,9 +124,23 @@ class RatingMatrix:
             if movies.count() != self.n_movies:
                 raise ValueError(f"every trained movie needs one start vector of {rank} numbers")
         movies = movies.select("movie_id", F.concat(*starts).alias("features"))
-        capacity = vectors_per_task(self.spark, rank * len(settings))
-        fits_a_task = self.histories is not None and self.n_movies <= capacity
-        return (_BroadcastFit if fits_a_task else _ShuffledFit)(self, settings, movies, iteration)
+        kind = _BroadcastFit if self._can_broadcast(rank * len(settings)) else _ShuffledFit
+        return kind(self, settings, movies, iteration)
+
+    def batches(self, settings: Iterable[Setting]) -> Iterator[list[Setting]]:
+        """The settings in groups to fit together, the highest rank first.
+
+        A group is cut smaller if only that lets its movie vectors be broadcast.
+        """
+        shape = attrgetter("als_rank", "iterations")
+        for (rank, _), group in groupby(sorted(settings, key=shape, reverse=True), key=shape):
+            alike = list(group)
+            fitting = (n for n in range(len(alike), 0, -1) if self._can_broadcast(rank * n))
+            size = next(fitting, len(alike))
+            yield from (alike[first : first + size] for first in range(0, len(alike), size))
+
+    def _can_broadcast(self, width: int) -> bool:
+        return self.histories is not None and self.n_movies <= vectors_per_task(self.spark, width)
 
     def _cores_per_fit(self) -> int:
         """A fit's share of the cluster's cores, or as many as its pairs can keep busy."""
@@ -187,6 +203,7 @@ class Fit(ABC):
             users.withColumn("features", features),
             movies.withColumn("features", features),
             self.rank,
+            self.settings[index].reg,
         )
 
     @abstractmethod

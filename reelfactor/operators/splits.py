@@ -1,10 +1,11 @@
 """Assigning pairs to train, validation and test, or to folds.
 
-Both kinds of split hash the pair's ids. They need no shuffle, and a retried task or another
-partitioning assigns every pair as before, which ``DataFrame.randomSplit`` does not promise.
+The stable and the random split hash the pair's ids. They need no shuffle, and a retried task or
+another partitioning assigns every pair as before, which ``DataFrame.randomSplit`` does not promise.
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,18 @@ def hold_out_validation(pairs: DataFrame) -> DataFrame:
     return with_stable_split(pairs).select(*PAIR, "rating", F.explode(flags).alias("held_out"))
 
 
+def hold_out_latest(pairs: DataFrame, share: float) -> tuple[DataFrame, date | None]:
+    """The pairs, ``held_out`` if rated after the returned day, as about this share of them are.
+
+    Days are never cut, and pairs without a ``rated_at`` count as old. The exact percentile needs
+    only one counter per day.
+    """
+    day = F.col("rated_at").cast("date")
+    cut = F.date_from_unix_date(F.floor(F.percentile(F.unix_date(day), 1 - share)).cast("int"))
+    [last_day] = pairs.agg(cut).first()
+    return pairs.withColumn("held_out", (day > F.lit(last_day)).eqNullSafe(True)), last_day
+
+
 def in_split(pairs: DataFrame, name: str) -> DataFrame:
     """The pairs of one stable split."""
     return with_stable_split(pairs).where(F.col("split_name") == name).select(*pairs.columns)

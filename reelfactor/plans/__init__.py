@@ -1,6 +1,11 @@
 """Batch jobs and reports.
 
 A function taking ``(spark, data_dir)`` reads the service's tables from that folder. Those that
-also write take an ``output_dir``, by default a new folder under ``spark.checkpoint.dir``.
+also write take an ``output_dir``, by default a new folder under ``spark.checkpoint.dir``. Those
+that score take a ``models_dir``, to use a model saved there in place of the stored one.
+
+A *pair* is a user and a movie with at least one rating from 0.5 to 5. Unless a job says otherwise,
+a pair that was rated several times counts once, with its highest rating.
+
 The ``*_sql`` modules restate the results in DuckDB's SQL, which the tests compare them with.
 """

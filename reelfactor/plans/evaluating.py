@@ -1,65 +1,126 @@
-"""Measuring the stored model, the logged predictions of other models, and plain averages."""
+"""Measuring a model, the logged predictions of other models, and plain averages.
+
+A pair is *scored* if there is a prediction for it. Errors cover only scored pairs, so they come
+with ``n_scored``, and are null if that is 0. Predictions are never clipped to the star scale.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfactor.model import BEST_SETTING
-from reelfactor.operators import evaluation, served
+from reelfactor.operators import baselines, evaluation, served
 from reelfactor.operators.recommendations import with_titles
 from reelfactor.plans.preparation import rated_pairs
-from reelfactor.sources.tables import read_stored_model, read_table
+from reelfactor.sources.models import read_model
+from reelfactor.sources.tables import read_table
+
 
+def stored_model_rmse(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """The model's coverage, error and training objective on all ratings, in one row.
 
-def stored_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored model's coverage, error and training objective on all ratings."""
-    model = read_stored_model(spark, data_dir)
-    return evaluation.overall_error(rated_pairs(spark, data_dir), model, BEST_SETTING.reg)
+    ``objective`` sums each scored pair's squared error and ``reg`` times the squared lengths of
+    its two vectors. It is what a fit minimises, so it shows how much a refit could gain.
+    """
+    model = read_model(spark, data_dir, models_dir)
+    return evaluation.overall_error(rated_pairs(spark, data_dir), model)
 
 
-def rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the stored model's coverage and error depend on how much a user has rated."""
-    model = read_stored_model(spark, data_dir)
+def rmse_by_user_activity(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """How the model's coverage and error depend on how much a user has rated.
+
+    One row for the users with 1, 2-3, 4-7, ... pairs; ``activity_from`` is the lower end.
+    """
+    model = read_model(spark, data_dir, models_dir)
     return evaluation.errors_by_activity(rated_pairs(spark, data_dir), model)
 
 
-def rmse_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which movies the stored model predicts badly, overrates or underrates."""
-    model = read_stored_model(spark, data_dir)
+def rmse_by_movie(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Which movies the model predicts badly, overrates or underrates.
+
+    One row per rated movie, with the mean rating and mean prediction of its scored pairs.
+    """
+    model = read_model(spark, data_dir, models_dir)
     errors = evaluation.errors_by_movie(rated_pairs(spark, data_dir), model)
     return with_titles(errors, read_table(spark, data_dir, "movies")).select(
         "movie_id", "title", "n_total", "n_scored", "mean_rating", "mean_prediction", "rmse"
     )
 
 
-def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and the tail of the stored model's absolute errors, which a mean hides."""
-    model = read_stored_model(spark, data_dir)
+def prediction_calibration(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """Whether the stars shown to users can be taken at their word.
+
+    One row per ``shown_stars``, the prediction brought to the nearest half star on the scale, with
+    the mean rating that such pairs really got and the number of predictions beyond the scale.
+    """
+    model = read_model(spark, data_dir, models_dir)
+    return evaluation.calibration(rated_pairs(spark, data_dir), model)
+
+
+def approx_error_quantiles(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """The median and the tail of the model's absolute errors, which a mean hides.
+
+    One row each for the percentiles 50, 75, 90, 95 and 99, right to a tenth of a percentile.
+    """
+    model = read_model(spark, data_dir, models_dir)
     return evaluation.error_quantiles(rated_pairs(spark, data_dir), model)
 
 
-def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recall and NDCG of the stored model's top-ten lists, per user, on the test split."""
-    model = read_stored_model(spark, data_dir)
+def ranking_quality(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Recall and NDCG of the model's top-ten lists, since a low error need not make good lists.
+
+    One row per user who has a vector and gave 4 or more stars in the test split; those movies are
+    the relevant ones. The lists leave out the user's train and validation movies.
+    """
+    model = read_model(spark, data_dir, models_dir)
     return evaluation.list_quality(read_table(spark, data_dir, "ratings"), model)
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validation errors of plain averages, which a factor model must beat to be worth it."""
-    return evaluation.baseline_errors(rated_pairs(spark, data_dir))
+    """The validation errors of plain averages, which a factor model must beat to be worth it.
+
+    One row each for train's overall, per-user and per-movie mean. All three are measured on the
+    pairs that a factor model could score: those whose user and movie both occur in train.
+    """
+    return baselines.errors_of_means(rated_pairs(spark, data_dir))
+
+
+def bias_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation error of a predictor that knows good movies and kind raters, but no tastes.
+
+    It adds a movie's and a user's bias to the overall mean, and is a harder bar than any single
+    average. One row per ``damping``, the number of neutral ratings that pull each bias to zero.
+    """
+    return baselines.errors_of_biases(rated_pairs(spark, data_dir))
 
 
 def join_truth_and_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged prediction beside every rating of its pair, with the squared error."""
+    """Every finite logged prediction beside every valid rating of its pair, with the squared error.
+
+    Nothing is collapsed and times play no part: k ratings and m predictions give k times m rows.
+    """
     logged = read_table(spark, data_dir, "served_predictions")
     return served.match_with_ratings(logged, read_table(spark, data_dir, "ratings"))
 
 
 def served_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged model's error, with the number of its predictions that could be checked."""
+    """Each logged model's error, with the number of its predictions that could be checked.
+
+    A prediction that was logged twice counts once. Names that differ in case are different models.
+    """
     logged = read_table(spark, data_dir, "served_predictions")
     return served.errors_by_model(logged, rated_pairs(spark, data_dir))
 
 
 def compare_served_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two logged models on the pairs both predicted, so coverage flatters neither."""
+    """Every two logged models on the pairs both predicted, so coverage flatters neither.
+
+    A model's last finite prediction of a pair counts. Models that share no pair get no row.
+    """
     logged = read_table(spark, data_dir, "served_predictions")
     return served.head_to_head(logged, rated_pairs(spark, data_dir))

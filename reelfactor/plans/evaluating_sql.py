@@ -102,3 +102,30 @@ SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS n_pairs,
 FROM errors a JOIN errors b USING (user_id, movie_id)
 WHERE a.model_name < b.model_name GROUP BY ALL
 """
+
+CALIBRATION = f"""
+SELECT round(2 * least(greatest(prediction, 0.5), 5)) / 2 AS shown_stars, count(*) AS n_scored,
+    count(*) FILTER (prediction NOT BETWEEN 0.5 AND 5) AS n_off_scale,
+    avg(prediction) AS mean_prediction, avg(rating) AS mean_rating, sqrt(avg(squared_error)) AS rmse
+FROM ({PREDICTED_PAIRS}) WHERE prediction IS NOT NULL
+GROUP BY shown_stars
+"""
+
+BIAS_ERRORS = f"""
+WITH {SPLITS},
+dampings AS (SELECT unnest([0, 2, 5, 10, 25]) AS damping, (SELECT avg(rating) FROM train) AS mean),
+movie_biases AS (
+    SELECT damping, mean, movie_id, sum(rating - mean) / (count(*) + damping) AS movie_bias
+    FROM train, dampings GROUP BY damping, mean, movie_id
+),
+user_biases AS (
+    SELECT damping, user_id, sum(rating - mean - movie_bias) / (count(*) + damping) AS user_bias
+    FROM train JOIN movie_biases USING (movie_id) GROUP BY damping, user_id
+),
+errors AS (
+    SELECT damping, rating - mean - movie_bias - user_bias AS error
+    FROM validation JOIN movie_biases USING (movie_id) JOIN user_biases USING (damping, user_id)
+)
+SELECT damping, count(error) AS n_scored, sqrt(avg(error ** 2)) AS rmse
+FROM dampings LEFT JOIN errors USING (damping) GROUP BY damping
+"""

@@ -32,7 +32,8 @@ COMMA_CUT_TITLES = """
 SELECT line_id, split_part(line_text, ',', 1) AS movie_id_text,
     split_part(line_text, ',', 2) AS title
 FROM movie_lines
-WHERE contains(line_text, ',') AND line_text <> (SELECT arg_min(line_text, line_id) FROM movie_lines)
+WHERE contains(line_text, ',')
+    AND line_text <> (SELECT arg_min(line_text, line_id) FROM movie_lines)
 """
 
 MERGED_RATINGS = f"""

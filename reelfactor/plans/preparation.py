@@ -17,24 +17,38 @@ def rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load day, the stored ratings that would break or distort a fit."""
+    """Per load day, the stored ratings that would break or distort a fit.
+
+    Counts the rows that lack an id, have no rating on the scale, name a movie outside the
+    catalogue, have an id beyond 32 bits, or repeat a pair loaded that day or before.
+    """
     ratings, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
     return profiles.daily_defects(ratings, movies)
 
 
 def collapse_repeated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per user and movie, with its highest, mean and latest rating."""
+    """One row per user and movie, with its highest, mean and latest rating.
+
+    Left in, repeats would weigh a pair several times, and put it into train and validation at once.
+    """
     return collapse_ratings(read_table(spark, data_dir, "ratings"))
 
 
 def dense_id_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Gapless 32-bit numbers for user and movie ids, for tools that index a matrix by them."""
+    """Gapless 32-bit numbers for user and movie ids, for tools that index a matrix by them.
+
+    Each side is numbered from 0 in the order of its ids. ``dense_ids`` keeps the mapping, so that
+    such a tool's results can be translated back. The fits of this package don't need it.
+    """
     index = dense_ids(read_table(spark, data_dir, "ratings"))
     return publish_table(index, f"{output_dir or new_folder(spark)}/dense_ids")
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rated pairs, drawn into train, validation and test with weights 6, 2 and 2."""
+    """The rated pairs, drawn into train, validation and test with weights 6, 2 and 2.
+
+    The draw has seed 0, and is the same however the input is partitioned.
+    """
     return with_random_split(rated_pairs(spark, data_dir))
 
 
@@ -53,10 +67,17 @@ def stable_split(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each split, and how much of it a model fitted on train could score."""
+    """The size of each split, and how much of it a model fitted on train could score.
+
+    A user or movie without a train pair is *cold*. Errors silently leave such pairs out; this shows
+    how many they are, and whether the user, the movie or both are to blame.
+    """
     return profiles.split_coverage(rated_pairs(spark, data_dir))
 
 
 def approx_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated users, movies and pairs of each split, from one scan, to size a sweep."""
+    """Estimated users, movies and pairs of each split, from one scan, to size a sweep.
+
+    ``n_rows`` is exact; the distinct counts have a standard error of 0.6 %.
+    """
     return profiles.estimate_split_sizes(read_table(spark, data_dir, "ratings"))

@@ -1,4 +1,9 @@
-"""Scoring pairs and recommending movies."""
+"""Scoring pairs and recommending movies.
+
+A ``score`` is the unclipped dot product of two vectors. In every list, ``place`` counts from 1 by
+falling score, ties go to the lower id, and a list is short only if there is no more to list. A user
+has *seen* a movie if any ratings row names both. A movie the catalogue lacks has a null title.
+"""
 
 import logging
 
@@ -16,13 +21,8 @@ from reelfactor.operators.toplists import LIST_SIZE, best_movies, best_users
 from reelfactor.plans.loading import admit_movies, admit_ratings
 from reelfactor.plans.training import fit_and_save
 from reelfactor.sources.lines import read_lines
-from reelfactor.sources.tables import (
-    STORED_RANK,
-    read_stored_model,
-    read_table,
-    read_vectors,
-    table_path,
-)
+from reelfactor.sources.models import read_model, read_side
+from reelfactor.sources.tables import read_table, table_path
 from reelfactor.sources.versions import VersionedFolder, publish_table, write_table
 from reelfactor.sources.workspace import new_folder
 
@@ -51,18 +51,23 @@ def recommend_from_files(
 def recommend_movies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Ten unseen, titled movies for every user of the delivery, from a model trained on it."""
+    """Ten unseen, titled movies for every user of the delivery, from a model trained on it.
+
+    This is :func:`recommend_from_files` for the tables ``rating_lines`` and ``movie_lines``.
+    """
     paths = (table_path(data_dir, name) for name in ("rating_lines", "movie_lines"))
     return recommend_from_files(spark, *paths, output_dir or new_folder(spark))
 
 
-def score_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The stored model's prediction for every scoring request that it can answer.
+def score_pairs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """The model's prediction for every scoring request that it can answer, once per request.
 
     ``predictions`` keeps the other requests too, in a folder per outcome, and records their counts.
     """
     requests = read_table(spark, data_dir, "score_requests").drop("requested_at").distinct()
-    answers = answer_requests(requests, read_stored_model(spark, data_dir))
+    answers = answer_requests(requests, read_model(spark, data_dir, models_dir))
     is_scored = F.col("outcome") == "scored"
     predictions = VersionedFolder(spark, f"{output_dir or new_folder(spark)}/predictions")
     with predictions.publish() as version:
@@ -73,61 +78,93 @@ def score_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return answers.where(is_scored).drop("outcome")
 
 
-def top_movies_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-scored movies, seen or not, for every user of the stored model."""
-    return best_movies(read_stored_model(spark, data_dir))
+def top_movies_per_user(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """The ten best-scored movies, seen or not, for every user of the model."""
+    return best_movies(read_model(spark, data_dir, models_dir))
 
 
-def approx_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the ten best movies for every user, scoring only movies that tend to reach lists."""
-    return recommendations.nearly_best_movies(read_stored_model(spark, data_dir))
+def approx_top_movies(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """Nearly the ten best movies for every user, scoring only movies that tend to reach lists.
+
+    Every score is the true one, but about one row in 25 may hold a next-best movie.
+    """
+    return recommendations.nearly_best_movies(read_model(spark, data_dir, models_dir))
 
 
 def top_unseen_with_titles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
-    """Ten titled movies that they haven't rated, for every user of the stored model."""
+    """Ten titled movies that they haven't seen, for every user of the model.
+
+    They are published as ``lists``, which a rerun replaces whole.
+    """
     ratings, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
-    lists = titled_lists(read_stored_model(spark, data_dir), ratings, movies)
+    lists = titled_lists(read_model(spark, data_dir, models_dir), ratings, movies)
     return publish_table(lists, f"{output_dir or new_folder(spark)}/lists")
 
 
-def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers to the list requests of known users: as many unseen, titled movies as each wants."""
+def recommend_for_requests(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """Answers to the list requests of known users: as many unseen, titled movies as each wants.
+
+    Only users who asked are scored. A request without a size gets ten, one below 1 gets none.
+    """
     requests, ratings, movies = _request_tables(spark, data_dir)
-    model = read_stored_model(spark, data_dir)
+    model = read_model(spark, data_dir, models_dir)
     answers = with_titles(recommendations.personal_answers(requests, model, ratings), movies)
     return answers.select("request_id", "place", "user_id", "movie_id", "title", "score")
 
 
-def popular_for_cold_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers to the list requests that the model can't serve: the most-rated unseen movies."""
+def popular_for_cold_requests(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """Answers to the list requests that the model can't serve: the most-rated unseen movies.
+
+    These are the requests without a user, or by one without a vector. Only catalogue movies that
+    somebody has seen are listed, by falling ``n_raters``.
+    """
     requests, ratings, movies = _request_tables(spark, data_dir)
-    known = read_vectors(spark, data_dir, "user_factors")
+    known = read_side(spark, data_dir, models_dir, "user").vectors
     answers = with_titles(recommendations.popular_answers(requests, known, ratings, movies), movies)
     return answers.select("request_id", "place", "movie_id", "title", "n_raters")
 
 
-def recommend_for_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unrated movies for each rater whom the stored model doesn't know, without retraining."""
-    model = read_stored_model(spark, data_dir)
+def recommend_for_new_users(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """Ten unrated movies for each rater whom the model doesn't know, without retraining.
+
+    A newcomer's vector is fitted to those ``n_pairs`` of their pairs whose movie has a vector.
+    """
+    model = read_model(spark, data_dir, models_dir)
     events = valid_events(read_table(spark, data_dir, "ratings"))
     events = recommendations.by_new_users(events, model)
-    users = solve_users(highest_ratings(events), model.movies, model.rank, [BEST_SETTING.reg])
+    users = solve_users(highest_ratings(events), model.movies, model.rank, [model.reg])
     lists = best_movies(model.for_users(users), sightings(events), decimals=TIE_DECIMALS)
     return lists.select("user_id", "place", "movie_id", "score", "n_pairs")
 
 
-def top_users_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every movie, the ten users most likely to enjoy it among those who haven't rated it."""
+def top_users_per_movie(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """For every movie, the ten users most likely to enjoy it among those who haven't seen it."""
     seen = sightings(read_table(spark, data_dir, "ratings"))
-    return best_users(read_stored_model(spark, data_dir), seen)
+    return best_users(read_model(spark, data_dir, models_dir), seen)
+
 
+def similar_movies(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """For every movie, the ten others whose vectors point most nearly the same way.
 
-def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every movie, the ten whose stored vectors point most nearly the same way."""
-    vectors = read_vectors(spark, data_dir, "movie_factors")
-    neighbours = recommendations.nearest_movies(vectors, STORED_RANK)
+    ``similarity`` is the cosine, compared at six decimals. Zero vectors have no direction and are
+    left out.
+    """
+    side = read_side(spark, data_dir, models_dir, "movie")
+    neighbours = recommendations.nearest_movies(side.vectors, side.rank)
     return with_titles(neighbours, read_table(spark, data_dir, "movies")).select(
         F.col("source_id").alias("movie_id"),
         "place",
@@ -137,10 +174,15 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def catalogue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which catalogue movies fill the stored model's lists, and which never appear."""
+def catalogue_exposure(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """Which catalogue movies fill the users' lists of ten unseen movies, and which never appear.
+
+    One row per catalogue movie: its raters, the lists that hold it, and its mean place in them.
+    """
     ratings, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
-    return recommendations.exposure(read_stored_model(spark, data_dir), ratings, movies)
+    return recommendations.exposure(read_model(spark, data_dir, models_dir), ratings, movies)
 
 
 def _request_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:

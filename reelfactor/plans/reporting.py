@@ -1,4 +1,8 @@
-"""Reports on the error sheets of past sweeps."""
+"""Reports on the error sheets of past sweeps.
+
+The sheets are kept by hand. A cell is usable if it has a rank, a label that is a plain decimal and
+a finite error. A setting or iteration count that was entered twice keeps its lower error.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +28,11 @@ def chart_sheets(
 
 
 def tuning_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The points of the four charts of every sweep in the stored sheets."""
+    """The points of the four charts of every sweep in the stored sheets.
+
+    'convergence' is the error by iteration count and 'heatmap' that by rank and reg. 'by_rank' is
+    the heat map's slice at its largest reg, and 'by_reg' that at its largest rank.
+    """
     paths = (table_path(data_dir, name) for name in ("grid_sheets", "iteration_sheets"))
     return chart_sheets(spark, *paths, output_dir or new_folder(spark))
 
@@ -41,34 +49,53 @@ def error_sheet_unpivot(
 
 
 def error_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every sweep's errors by rank and standard reg, as read back from their CSV export."""
+    """Every sweep's errors by rank and standard reg, as read back from their CSV export.
+
+    The columns ``reg_1`` to ``reg_9`` stand for the standard regs, from 0.00555556 to 0.05.
+    """
     columns = {f"reg_{number}": reg for number, reg in enumerate(GRID_REGS, start=1)}
     matrix = surfaces.to_matrix(_cells(spark, data_dir), ["sweep_id", "als_rank"], columns)
     return publish_csv(matrix, f"{output_dir or new_folder(spark)}/sheet_matrices")
 
 
 def best_setting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sweep's setting with the least error, and whether it lies on the edge of its grid."""
+    """Each sweep's setting with the least error, and whether it lies on the edge of its grid.
+
+    Ties go to the lower rank, then the lower reg. Beyond an edge there may be a better setting.
+    """
     return surfaces.best_cells(_cells(spark, data_dir))
 
 
 def slices_through_best(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the error grows when only the rank, or only the reg, leaves a sweep's best setting."""
+    """How the error grows when only the rank, or only the reg, leaves a sweep's best setting.
+
+    ``varied`` names the slice, and ``excess`` is a cell's error above the best.
+    """
     return surfaces.slices_at_best(_cells(spark, data_dir))
 
 
 def monotone_in_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every sweep and reg, whether the error keeps falling as the rank grows."""
+    """For every sweep and reg, whether the error keeps falling as the rank grows.
+
+    ``first_break_rank`` is the first rank that does no better than the one before it.
+    """
     return surfaces.rank_trends(_cells(spark, data_dir))
 
 
 def pending_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fits of the standard grid that each stopped or failed sweep still has to run."""
+    """The fits of the standard grid that each stopped or failed sweep still has to run.
+
+    ``fit_no`` is the setting's position in the grid, from 1 to 54. A complete sweep has no row.
+    """
     return surfaces.missing_settings(read_table(spark, data_dir, "grid_sheets"))
 
 
 def convergence_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sweep's error by iteration count, with its change and where it has settled."""
+    """Each sweep's error by iteration count, with its change and where it has settled.
+
+    ``in_band`` marks errors from 0.8 to 0.81. A series has ``settled`` from the count at which it
+    stays within 0.1 % of its lowest error, so that more iterations are wasted.
+    """
     return surfaces.convergence(surfaces.to_series(read_table(spark, data_dir, "iteration_sheets")))
 
 

@@ -1,8 +1,12 @@
 """Saved models, and the record of which one is in service."""
 
-from pyspark.sql import SparkSession
+from dataclasses import replace
+from typing import Literal, NamedTuple
 
-from reelfactor.model import FactorModel
+from pyspark.sql import DataFrame, SparkSession
+
+from reelfactor.model import BEST_SETTING, FactorModel
+from reelfactor.sources.tables import STORED_RANK, read_stored_model, read_vectors
 from reelfactor.sources.versions import Version, VersionedFolder
 
 
@@ -20,7 +24,8 @@ class ModelStore:
 
     def save(self, model: FactorModel, **details) -> Version:
         """Save a model as a new version. That does not put it into service."""
-        with self.versions.publish(**{**details, "als_rank": model.rank}) as version:
+        details |= {"als_rank": model.rank, "reg": model.reg}
+        with self.versions.publish(**details) as version:
             model.users.write.parquet(f"{version.path}/users")
             model.movies.write.parquet(f"{version.path}/movies")
         return version
@@ -29,7 +34,7 @@ class ModelStore:
         """Read a saved model."""
         users = self._spark.read.parquet(f"{version.path}/users")
         movies = self._spark.read.parquet(f"{version.path}/movies")
-        return FactorModel(users, movies, version.details["als_rank"])
+        return FactorModel(users, movies, version.details["als_rank"], version.details["reg"])
 
     def promote(self, version: Version, **details) -> None:
         """Put a saved version into service. Promoting an older one rolls back."""
@@ -39,3 +44,37 @@ class ModelStore:
         """The version that was promoted last, if any."""
         promotion = self.promotions.latest()
         return promotion and self.versions.get(promotion.details["model_version"])
+
+
+class ModelSide(NamedTuple):
+    """The ids and ``features`` of a model's users or movies, and the model's settings."""
+
+    vectors: DataFrame
+    rank: int
+    reg: float
+
+
+def read_model(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> FactorModel:
+    """The model to score with: the one stored in ``data_dir``, unless a model store is named.
+
+    A store gives its version in service, or its newest if none was ever promoted.
+    """
+    if models_dir is None:
+        return read_stored_model(spark, data_dir)
+    store = ModelStore(spark, models_dir)
+    version = store.in_service() or store.versions.latest()
+    if version is None:
+        raise FileNotFoundError(f"no model has been saved in {models_dir}")
+    model = store.load(version)
+    return replace(model, users=model.users.drop("n_pairs"), movies=model.movies.drop("n_pairs"))
+
+
+def read_side(
+    spark: SparkSession, data_dir: str, models_dir: str | None, side: Literal["user", "movie"]
+) -> ModelSide:
+    """One side of :func:`read_model`, for a job that must run without the other side's table."""
+    if models_dir is None:
+        vectors = read_vectors(spark, data_dir, f"{side}_factors")
+        return ModelSide(vectors, STORED_RANK, BEST_SETTING.reg)
+    model = read_model(spark, data_dir, models_dir)
+    return ModelSide(model.users if side == "user" else model.movies, model.rank, model.reg)

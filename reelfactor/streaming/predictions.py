@@ -9,7 +9,7 @@ from reelfactor.model import FactorModel
 from reelfactor.operators.pairs import PAIR, valid_events
 from reelfactor.operators.scoring import answer_requests
 from reelfactor.operators.served import checkable
-from reelfactor.sources.tables import read_stored_model
+from reelfactor.sources.models import read_model
 from reelfactor.sources.workspace import cached, new_folder
 from reelfactor.streaming.sinks import StreamTable, start_stream
 from reelfactor.streaming.sources import first_arrivals, stream_table
@@ -102,29 +102,40 @@ def start_outcomes(
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
-    """The stored model's answer to each request that has arrived, or the reason it has none."""
+    """The model's answer to each request that has arrived, or the reason it has none.
+
+    ``outcome`` is the first that fits of 'missing_id', 'cold_user', 'cold_movie' and 'scored'.
+    """
     output_dir = output_dir or new_folder(spark)
     requests = stream_table(spark, data_dir, "score_requests")
-    start_scoring(requests, read_stored_model(spark, data_dir), output_dir).awaitTermination()
+    start_scoring(requests, read_model(spark, data_dir, models_dir), output_dir).awaitTermination()
     return ANSWERS.read(spark, output_dir)
 
 
 def stream_daily_rmse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
-    """The stored model's coverage and error day by day, to tell when it needs retraining."""
+    """The model's coverage and error day by day, to tell when it needs retraining.
+
+    Every distinct rating event with a time counts, for the day it was given and not that on which
+    it arrived. It is scored once, by the model of the run that first sees it.
+    """
     output_dir = output_dir or new_folder(spark)
     ratings = stream_table(spark, data_dir, "ratings")
-    start_daily_errors(ratings, read_stored_model(spark, data_dir), output_dir).awaitTermination()
+    model = read_model(spark, data_dir, models_dir)
+    start_daily_errors(ratings, model, output_dir).awaitTermination()
     return DAILY_ERRORS.read(spark, output_dir).drop("squared_error")
 
 
 def stream_prediction_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Served predictions beside the ratings that followed within a week, for live evaluation."""
+    """Served predictions beside the ratings that followed within a week, for live evaluation.
+
+    Both ends of the week are included, either side may arrive first, and copies count once.
+    """
     output_dir = output_dir or new_folder(spark)
     served = stream_table(spark, data_dir, "served_predictions")
     start_outcomes(served, stream_table(spark, data_dir, "ratings"), output_dir).awaitTermination()

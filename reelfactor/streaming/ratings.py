@@ -9,10 +9,10 @@ from reelfactor.operators import parsing
 from reelfactor.operators.joins import skew_join
 from reelfactor.operators.pairs import PAIR, RECENCY, latest_ratings
 from reelfactor.operators.ridge import one_row_per_factor, solve_users
-from reelfactor.sources.tables import read_vectors
+from reelfactor.sources.models import read_side
 from reelfactor.sources.workspace import new_folder
 from reelfactor.streaming.sinks import StreamTable, start_stream
-from reelfactor.streaming.sources import stream_table
+from reelfactor.streaming.sources import stream_table, stream_text_lines
 
 # A stream has no first line to learn the header from.
 RATING_HEADER = "user_id,movie_id,rating,rated_at"
@@ -102,10 +102,25 @@ def start_user_vectors(
     return start_stream(ratings, write_batch, f"{output_dir}/checkpoints/user_vectors", interval)
 
 
+def load_new_rating_files(
+    spark: SparkSession, inbox_dir: str, output_dir: str, header: str = RATING_HEADER
+) -> DataFrame:
+    """Load the text files that have appeared in a folder since the last run, and account for all.
+
+    A file must be complete when it appears, so move it into the folder instead of writing it there.
+    """
+    lines = stream_text_lines(spark, inbox_dir)
+    start_loading(lines, output_dir, header=header).awaitTermination()
+    return file_accounts(spark, output_dir)
+
+
 def stream_load_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the rating lines that have arrived, each exactly once, and account for every file."""
+    """Load the rating lines that have arrived, each exactly once, and account for every file.
+
+    One row per file, whose ``n_lines`` are its headers, loaded lines and rejected lines together.
+    """
     output_dir = output_dir or new_folder(spark)
     start_loading(stream_table(spark, data_dir, "rating_lines"), output_dir).awaitTermination()
     return file_accounts(spark, output_dir)
@@ -114,18 +129,25 @@ def stream_load_ratings(
 def stream_latest_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each user's current rating of each movie, after the ratings that have arrived."""
+    """Each user's current rating of each movie, after the ratings that have arrived.
+
+    The latest ``rated_at`` wins, where null is oldest, and then the higher rating.
+    """
     output_dir = output_dir or new_folder(spark)
     start_latest_ratings(stream_table(spark, data_dir, "ratings"), output_dir).awaitTermination()
     return LATEST_RATINGS.read(spark, output_dir)
 
 
 def stream_user_vectors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
-    """Every user's vector against the stored movies, after the ratings that have arrived."""
+    """Every user's vector against the model's movies, after the ratings that have arrived.
+
+    One row per user and factor, fitted to the user's current ratings of movies that have a vector.
+    The vectors belong to one model, so another model needs another ``output_dir``.
+    """
     output_dir = output_dir or new_folder(spark)
     ratings = stream_table(spark, data_dir, "ratings")
-    movies = read_vectors(spark, data_dir, "movie_factors")
-    start_user_vectors(ratings, movies, output_dir).awaitTermination()
+    movies, rank, reg = read_side(spark, data_dir, models_dir, "movie")
+    start_user_vectors(ratings, movies, output_dir, setting=Setting(rank, reg)).awaitTermination()
     return one_row_per_factor(USER_VECTORS.read(spark, output_dir), "user_id")

@@ -114,7 +114,8 @@ def top_lists(users, movies, seen=(), size=10, decimals=12):
     rows = []
     for user, vector in sorted(users.items()):
         scores = (matrix * vector).sum(axis=1)
-        unseen = (i for i in np.lexsort((ids, -scores.round(decimals))) if (user, ids[i]) not in seen)
+        order = np.lexsort((ids, -scores.round(decimals)))
+        unseen = (i for i in order if (user, ids[i]) not in seen)
         rows += [(user, place, ids[i], scores[i]) for place, i in zip(range(1, size + 1), unseen)]
     return rows
 

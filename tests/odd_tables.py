@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All of it, the corrupted text too, is made up for the tests."""
+"""Small tables of awkward rows. All of it, the corrupted text too, is made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -91,7 +91,7 @@ def odd_tables():
         "ratings": ratings,
         "rating_lines": _rating_lines(draw, ratings),
         "movies": [
-            (movie, None if movie % 10 == 0 else f"Movie {movie}", None if movie == 110 else "Drama")
+            (movie, f"Movie {movie}" if movie % 10 else None, None if movie == 110 else "Drama")
             for movie in [*MOVIES[:19], MOVIES[-1], 555]
         ],
         "movie_lines": [(5 + 2 * n, text) for n, text in enumerate(MOVIE_LINES)][::-1],
@@ -183,7 +183,8 @@ def _grid_sheets(draw):
     labels += [None, "", "notes", "0,05", "5e-2", ".05", "-0.05", "NaN", "0.05\n"]
     errors = [0.8, 0.81, 0.82, 0.83, 0.9, 1.5] * 3 + [None, NAN, INF, -INF]
     rows = [
-        (1, rank, [cell(str(reg), 1 - rank / 100 - reg) for reg in GRID_REGS]) for rank in GRID_RANKS
+        (1, rank, [cell(str(reg), 1 - rank / 100 - reg) for reg in GRID_REGS])
+        for rank in GRID_RANKS
     ]
     rows += [
         (2, rank, [cell(str(reg), 1 + abs(rank - 6) + abs(reg - 0.2)) for reg in (0.1, 0.2, 0.3)])

@@ -36,8 +36,10 @@ SQL = {
     evaluating.stored_model_rmse: evaluating_sql.STORED_MODEL_ERROR,
     evaluating.rmse_by_user_activity: evaluating_sql.ERRORS_BY_ACTIVITY,
     evaluating.rmse_by_movie: evaluating_sql.ERRORS_BY_MOVIE,
+    evaluating.prediction_calibration: evaluating_sql.CALIBRATION,
     evaluating.ranking_quality: evaluating_sql.LIST_QUALITY,
     evaluating.baseline_rmse: evaluating_sql.BASELINE_ERRORS,
+    evaluating.bias_baseline_rmse: evaluating_sql.BIAS_ERRORS,
     evaluating.join_truth_and_predictions: evaluating_sql.RATINGS_WITH_PREDICTIONS,
     evaluating.served_model_rmse: evaluating_sql.SERVED_MODEL_ERRORS,
     evaluating.compare_served_models: evaluating_sql.HEAD_TO_HEAD_ERRORS,

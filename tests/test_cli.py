@@ -3,12 +3,15 @@ import pytest
 from reelfactor import cli
 from reelfactor.plans import reporting_sql
 from reelfactor.sources.versions import read_published
+from reelfactor.streaming.ratings import file_accounts
 from tests.support import assert_same_rows, run_sql, tuples
 
 
 @pytest.fixture
 def files(tmp_path):
-    ratings = [f"{user},{movie},{1 + user * movie % 5}" for user in range(12) for movie in range(user)]
+    ratings = [
+        f"{user},{movie},{1 + user * movie % 5}" for user in range(12) for movie in range(user)
+    ]
     (tmp_path / "ratings.csv").write_text("\n".join(["user,movie,stars", *ratings]))
     movies = [f'{movie},"Movie, Part {movie}"' for movie in range(12)]
     (tmp_path / "movies.csv").write_text("\n".join(["movie,title", *movies]))
@@ -31,9 +34,21 @@ def test_recommending_takes_paths_and_list_size(spark, files, output_dir, capsys
     assert "Movie, Part" in capsys.readouterr().out
 
 
+def test_only_new_files_are_loaded(spark, tmp_path, output_dir):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    options = ["--inbox-dir", str(inbox), "--output-dir", output_dir, "--header", "who,what,stars"]
+    for user in (1, 2):
+        (inbox / f"{user}.csv").write_text(f"who,what,stars\n{user},7,3.5\n")
+        cli.main(["load-new-rating-files", *options])
+    accounts = tuples(file_accounts(spark, output_dir))
+    assert accounts == [("1.csv", 2, 1, 1, 0, 3.5), ("2.csv", 2, 1, 1, 0, 3.5)]
+
+
 def test_a_report_can_be_saved(spark, odd_dir, output_dir):
     cli.main(["best-setting", "--data-dir", odd_dir, "--save-as", output_dir, "--show", "0"])
-    assert_same_rows(read_published(spark, output_dir), run_sql(reporting_sql.BEST_SETTINGS, odd_dir))
+    expected = run_sql(reporting_sql.BEST_SETTINGS, odd_dir)
+    assert_same_rows(read_published(spark, output_dir), expected)
 
 
 def test_every_command_explains_itself(capsys):

@@ -92,7 +92,11 @@ def test_unscored_requests_are_reported(spark, odd_dir, output_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [recommending.top_movies_per_user, recommending.top_users_per_movie, recommending.similar_movies],
+    [
+        recommending.top_movies_per_user,
+        recommending.top_users_per_movie,
+        recommending.similar_movies,
+    ],
 )
 def test_no_table_of_all_pairs_is_formed(spark, odd_dir, any_plan, query):
     plan = final_plan(query(spark, odd_dir))

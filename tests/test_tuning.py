@@ -1,3 +1,4 @@
+from datetime import datetime
 from pathlib import Path
 
 import pandas as pd
@@ -5,6 +6,7 @@ import pytest
 
 from reelfactor.functions.vectors import random_direction
 from reelfactor.model import BEST_SETTING, GRID_RANKS, GRID_REGS, Setting, standard_grid
+from reelfactor.operators.splits import hold_out_latest
 from reelfactor.plans import loading_sql, reporting, tuning
 from reelfactor.plans.preparation import rated_pairs
 from reelfactor.sources.models import ModelStore
@@ -61,7 +63,9 @@ def test_stopped_grid_resumes_without_repeating_fits(spark, odd_dir, tmp_path, i
     assert_same_rows(resumed, sweep("unbroken"))
 
 
-def test_recorded_fits_are_reused_only_for_the_same_fit(spark, tmp_path, output_dir, iterations_run):
+def test_recorded_fits_are_reused_only_for_the_same_fit(
+    spark, tmp_path, output_dir, iterations_run
+):
     def iterations_for(seed):
         iterations_run.done.clear()
         lines = table_path(tmp_path, "rating_lines")
@@ -141,6 +145,53 @@ def test_without_ratings_the_simplest_setting_is_chosen(spark, empty_dir):
     assert tuples(rows.where("chosen")) == [(4, GRID_REGS[0], True, 0, 0, None, True, None)]
 
 
+def test_the_search_ends_where_no_neighbour_is_clearly_better(spark, sample_dir):
+    rows = tuning.search_beyond_grid(spark, sample_dir, rank=2, reg=0.4, iterations=3).collect()
+    errors = {Setting(row.als_rank, row.reg, 3): row.rmse for row in rows}
+    [chosen] = [Setting(row.als_rank, row.reg, 3) for row in rows if row.chosen]
+    assert len(errors) == len(rows) and max(row.step for row in rows) > 1
+    assert errors[chosen] < errors[Setting(2, 0.4, 3)]
+    assert min(errors[near] for near in chosen.neighbourhood()) >= 0.998 * errors[chosen]
+
+    train, validation, _ = brute.split(brute.highest_pairs(sample_dir))
+    movies = rated_pairs(spark, sample_dir).select("movie_id").distinct()
+    start = movies.withColumn("features", random_direction("movie_id", chosen.als_rank, 5))
+    fitted = brute.fit(train, brute.as_vectors(start), chosen.reg, 3)
+    assert errors[chosen] == pytest.approx(brute.rmse(brute.errors(validation, *fitted)))
+
+
+def test_without_ratings_the_search_stays_where_it_began(spark, empty_dir):
+    rows = tuning.search_beyond_grid(spark, empty_dir, iterations=1)
+    assert tuples(rows.where("chosen")) == [(1, 14, 0.05, 0, None, True)]
+
+
+def test_validation_on_later_ratings_equals_brute_force(spark, odd_dir):
+    pairs = brute.latest_pairs(odd_dir)
+    events = sorted(brute.valid_events(odd_dir), key=lambda event: event[3] or datetime.min)
+    days = {event[:2]: event[3].date() for event in events if event[3]}
+    last_day = sorted(days.values())[int(0.8 * (len(days) - 1))]
+    later = {pair for pair, day in days.items() if day > last_day}
+    drawn = {pair for pair in pairs if brute.bucket(pair) % 5 == 0}
+    movies = rated_pairs(spark, odd_dir).select("movie_id").distinct()
+    start = brute.as_vectors(movies.withColumn("features", random_direction("movie_id", 14, 5)))
+
+    expected = []
+    for name, day, held_out in [("at_random", None, drawn), ("by_time", last_day, later)]:
+        train = {pair: pairs[pair] for pair in pairs.keys() - held_out}
+        fitted = brute.fit(train, start, 0.05, 10)
+        errors = brute.errors({pair: pairs[pair] for pair in held_out}, *fitted)
+        assert errors
+        error = pytest.approx(brute.rmse(errors))
+        expected.append((name, day, len(train), len(held_out), len(errors), error))
+    assert tuples(tuning.validate_on_later_ratings(spark, odd_dir)) == expected
+
+
+def test_without_times_nothing_is_later(spark):
+    pairs = spark.createDataFrame([(1, None)], "user_id bigint, rated_at timestamp_ntz")
+    split, last_day = hold_out_latest(pairs, 0.2)
+    assert (tuples(split, "held_out"), last_day) == ([(False,)], None)
+
+
 def test_seeds_differ_in_predictions_but_little_in_error(spark, sample_dir):
     train, validation, _ = brute.split(brute.highest_pairs(sample_dir))
     errors = independent_errors(train, validation, BEST_SETTING)
@@ -156,7 +207,8 @@ def test_prediction_gaps_equal_brute_force(spark, odd_dir):
     errors = {}
     for seed in range(1, 6):
         start = movies.withColumn("features", random_direction("movie_id", 14, seed))
-        errors[seed] = brute.errors(validation, *brute.fit(train, brute.as_vectors(start), 0.05, 10))
+        fitted = brute.fit(train, brute.as_vectors(start), 0.05, 10)
+        errors[seed] = brute.errors(validation, *fitted)
     gaps = {
         seed: brute.rmse({pair: error - errors[5][pair] for pair, error in errors[seed].items()})
         for seed in errors
