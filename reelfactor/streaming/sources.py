@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfactor.kernels.arrays import without_copies
-from reelfactor.sources.tables import SCHEMAS, table_path
+from reelfactor.sources.tables import read_table, table_path
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
     """The named table's files as they appear. ``options`` are those of Spark's file source."""
-    # A plain path would have to be a folder. In braces it is a glob, which may match a file too.
+    # A plain path would have to be a folder. In braces it is a glob, which may match a file too,
+    # or nothing at all; reading the declared schema off the table makes a wrong path an error.
+    schema = read_table(spark, data_dir, name).schema
     pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return spark.readStream.schema(schema).options(basePath=data_dir, **options).parquet(pattern)
 
 
 def stream_text_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
