@@ -9,7 +9,7 @@ import pyarrow as pa
 # Ascending ids, and the matrix that has one row for each of them.
 VectorIndex = tuple[np.ndarray, np.ndarray]
 
-# How many doubles one vectorised step works on: 4 MiB stay in the processor's cache.
+# How many numbers one vectorised step works on: up to 4 MiB stay in the processor's cache.
 SLAB_NUMBERS = 1 << 19
 
 
@@ -31,12 +31,13 @@ def to_blobs(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
 
 
-def from_blobs(blobs: pa.Array) -> np.ndarray:
-    """The inverse of :func:`to_blobs`, for a column with at least one row."""
+def from_blobs(blobs: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The doubles of one or more blobs in rows of ``width``, and each blob's offset in rows."""
     _, offsets, data = blobs.buffers()
     offset_type = np.int64 if pa.types.is_large_binary(blobs.type) else np.int32
-    start, end = np.frombuffer(offsets, offset_type)[[blobs.offset, blobs.offset + len(blobs)]]
-    return np.frombuffer(data[start:end], np.float64).reshape(len(blobs), -1)
+    offsets = np.frombuffer(offsets, offset_type)[blobs.offset : blobs.offset + len(blobs) + 1]
+    rows = np.frombuffer(data[offsets[0] : offsets[-1]], np.float64).reshape(-1, width)
+    return rows, (offsets - offsets[0]).astype(np.int64) // (8 * width)
 
 
 def index_vectors(vectors: pa.Table, key: str, width: int) -> VectorIndex:
@@ -54,18 +55,18 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
 
 
 def equal_sized_groups(
-    offsets: np.ndarray, row_width: int, group_width: int = 0
+    offsets: np.ndarray, row_width: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Groups with equally many rows, a slab at a time: their numbers and their rows' positions.
 
-    Equal sizes let NumPy treat a slab as one stack of matrices. The widths say how many numbers
-    the caller will hold for each row and for each group.
+    Equal sizes let NumPy treat a slab as one stack of matrices. ``row_width`` says how many
+    numbers the caller will hold for each row.
     """
     sizes = np.diff(offsets)
     order = np.argsort(sizes, kind="stable")
     for first, end in pairwise(run_offsets(sizes[order])):
         size = sizes[order[first]]
-        step = max(1, SLAB_NUMBERS // (size * row_width + group_width))
+        step = max(1, SLAB_NUMBERS // (size * row_width))
         for start in range(first, end, step):
             groups = order[start : min(start + step, end)]
             yield groups, offsets[groups, None] + np.arange(size)

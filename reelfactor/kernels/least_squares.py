@@ -1,10 +1,12 @@
 """Ridge regressions for many keys and several models at once.
 
-Let ``X`` hold the other side's vectors of a key's pairs, and ``y`` their ratings. The key's vector
-depends on them only through their *moments*: the pair count, ``y'y``, ``X'X`` and ``X'y``. Moments
-add up, so each task sums those of the pairs it holds and no task needs all pairs of a key.
+A key's *samples* are the matrix ``Z = [X y]``, with the other side's vector and the rating for each
+of its pairs. The solution and its errors depend only on the pair count and on ``Z'Z``, which
+``rank + 1`` rows can always reproduce. So each task sends a *summary* of at most that many rows per
+key, stacked summaries stand for all pairs, and no task needs all pairs of a key.
 
-``regs`` has one weight per model. The models' vectors lie end to end in one ``features`` list.
+``regs`` has one weight per model, and the models' vectors lie end to end in one ``features`` list.
+Samples have the shape (keys, models, rows, rank + 1), and vectors (keys, models, rank).
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -13,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 
 from reelfactor.kernels.arrays import (
-    SLAB_NUMBERS,
     VectorIndex,
     equal_sized_groups,
     from_blobs,
@@ -25,13 +26,13 @@ from reelfactor.kernels.arrays import (
 )
 
 USER_VECTORS = "user_id bigint, n_pairs bigint, features array<double>"
-MOMENTS = "key bigint, held_out boolean, moments binary"
+SUMMARIES = "key bigint, held_out boolean, n_pairs bigint, samples binary"
 SOLUTIONS = (
     "key bigint, n_pairs bigint, features array<double>, objective array<double>, "
     "n_scored bigint, squared_error array<double>"
 )
 
-# Pairs are summed in chunks that, with their vectors, take about this much of a task's memory.
+# Pairs are summarised in chunks that, with their vectors, take about this much of a task's memory.
 _CHUNK_BYTES = 96 << 20
 
 
@@ -47,99 +48,85 @@ def solve_histories(
         )
 
 
-def movie_moments(
+def summarise_movies(
     histories: Iterable[pa.RecordBatch], movies: VectorIndex, regs: Sequence[float]
 ) -> Iterator[pa.RecordBatch]:
-    """Solve each history's user, and give the movies' ``MOMENTS`` under those new vectors."""
+    """Solve each history's user, and give the movies' ``SUMMARIES`` under those new vectors."""
     _, matrix = movies
     for chunk in in_chunks(histories, _CHUNK_BYTES, extra_per_row=8 * matrix.shape[1]):
         users = _with_rating_slot(_user_vectors(chunk["train"], movies, regs))
         for part in chunk.schema.names:
-            movie_ids, ratings = _flat_pairs(chunk[part])
+            pairs = chunk[part].flatten()
+            movie_ids, ratings = (pairs.field(name).to_numpy() for name in ("movie_id", "rating"))
             owners = chunk[part].value_parent_indices().to_numpy()
-            yield from _moments(movie_ids, users, owners, ratings, held_out=part != "train")
+            yield from _summarise(movie_ids, users, owners, ratings, held_out=part != "train")
 
 
-def pair_moments(
+def summarise_pairs(
     pairs: Iterable[pa.RecordBatch], rank: int, n_models: int
 ) -> Iterator[pa.RecordBatch]:
-    """``MOMENTS`` from rows of ``key``, ``held_out``, ``rating`` and the other's ``features``."""
+    """``SUMMARIES`` from rows of ``key``, ``held_out``, ``rating`` and the other's ``features``."""
     for chunk in in_chunks(pairs, _CHUNK_BYTES):
         keys, ratings = chunk["key"].to_numpy(), chunk["rating"].to_numpy()
         vectors = to_matrix(chunk["features"], n_models * rank).reshape(-1, n_models, rank)
         vectors = _with_rating_slot(vectors)
-        flags = chunk["held_out"].to_numpy(zero_copy_only=False)
         for held_out in (False, True):
-            rows = np.flatnonzero(flags == held_out)
-            yield from _moments(keys[rows], vectors, rows, ratings[rows], held_out)
+            rows = _rows_where(chunk, held_out)
+            yield from _summarise(keys[rows], vectors, rows, ratings[rows], held_out)
 
 
-def solve_moments(
-    moments: Iterable[pa.RecordBatch], rank: int, regs: Sequence[float]
+def solve_summaries(
+    summaries: Iterable[pa.RecordBatch], rank: int, regs: Sequence[float]
 ) -> Iterator[pa.RecordBatch]:
-    """``SOLUTIONS`` from ``MOMENTS`` sorted by key, for the keys that have training pairs.
+    """``SOLUTIONS`` from ``SUMMARIES`` sorted by key, for the keys that have training pairs.
 
-    Besides the vectors, the moments give each model's share of the training objective and its
+    Besides the vectors, the summaries give each model's share of the training objective and its
     squared error on the key's ``n_scored`` held-out pairs, without another pass over the pairs.
     """
-    for keys, totals in _totals_by_key(moments):
-        trained = totals[:, 0, 0] > 0
-        n_pairs, squares, gram, cross = _unpack(totals[trained, 0], rank, len(regs))
-        vectors = _ridge(gram, cross[..., None], np.outer(n_pairs, regs))[..., 0]
-        penalty_of_others = np.trace(gram, axis1=2, axis2=3) * regs
-        objective = squares - np.vecdot(vectors, cross) + penalty_of_others
-
-        n_scored, squared_error = totals[trained, 1, 0], np.zeros_like(objective)
-        if n_scored.any():
-            _, squares, gram, cross = _unpack(totals[trained, 1], rank, len(regs))
-            slope = (gram @ vectors[..., None])[..., 0] - 2 * cross
-            squared_error = np.maximum(squares + np.vecdot(vectors, slope), 0)
-        yield pa.record_batch(
-            {
-                "key": keys[trained],
-                "n_pairs": n_pairs.astype(np.int64),
-                "features": to_lists(vectors),
-                "objective": to_lists(objective),
-                "n_scored": n_scored.astype(np.int64),
-                "squared_error": to_lists(squared_error),
-            }
-        )
-
-
-def _flat_pairs(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    pairs = lists.flatten()
-    return pairs.field("movie_id").to_numpy(), pairs.field("rating").to_numpy()
+    row_shape = (len(regs), rank + 1)
+    for batch in _whole_keys(summaries, row_shape):
+        keys = np.unique(batch["key"])
+        vectors = np.zeros((len(keys), len(regs), rank))
+        n_pairs, n_scored = np.zeros((2, len(keys)), dtype=np.int64)
+        objective, squared_error = np.zeros((2, len(keys), len(regs)))
+
+        for ids, counts, samples in _stacked(batch, row_shape, held_out=False):
+            here, penalty = np.searchsorted(keys, ids), np.outer(counts, regs)
+            solved, others = _ridge(samples, penalty), samples[..., :-1]
+            n_pairs[here], vectors[here] = counts, solved
+            objective[here] = (
+                _squared_error(samples, solved)
+                + penalty * np.vecdot(solved, solved)
+                + np.einsum("kmij,kmij->km", others, others) * regs
+            )
+        for ids, counts, samples in _stacked(batch, row_shape, held_out=True):
+            here = np.searchsorted(keys, ids)
+            n_scored[here], squared_error[here] = counts, _squared_error(samples, vectors[here])
+
+        solutions = {
+            "key": keys,
+            "n_pairs": n_pairs,
+            "features": to_lists(vectors),
+            "objective": to_lists(objective),
+            "n_scored": n_scored,
+            "squared_error": to_lists(squared_error),
+        }
+        yield pa.record_batch(solutions).filter(n_pairs > 0)
 
 
 def _with_rating_slot(vectors: np.ndarray) -> np.ndarray:
-    """Vectors of shape (keys, models, rank), each lengthened by room for a rating."""
+    """Vectors lengthened by room for a rating, so that one lookup lays out whole samples."""
     return np.pad(vectors, [(0, 0), (0, 0), (0, 1)], mode="empty")
 
 
 def _samples(slotted: np.ndarray, positions: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-    """``[X y]`` for equally large groups of pairs, shaped (groups, models, pairs, rank + 1)."""
     samples = slotted.take(positions, axis=0)
     samples[..., -1] = ratings[..., None]
     return samples.swapaxes(1, 2)
 
 
-def _products(samples: np.ndarray) -> np.ndarray:
-    """``[X'X X'y]`` from ``[X y]``."""
-    return samples[..., :-1].mT @ samples
-
-
-def _ridge(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    system = gram.copy()
-    np.einsum("...ii->...i", system)[...] += penalty[..., None]
-    try:
-        return np.linalg.solve(system, target)
-    except np.linalg.LinAlgError:
-        # Next to huge numbers the penalty is lost to rounding; take the shortest solution.
-        return np.linalg.pinv(system, hermitian=True) @ target
-
-
 def _user_vectors(lists: pa.Array, movies: VectorIndex, regs: Sequence[float]) -> np.ndarray:
-    """One vector per list of pairs and model, in the shape (lists, models, rank)."""
+    """The vectors of users, from each one's list of pairs."""
     known_ids, matrix = movies
     rank = matrix.shape[1] // len(regs)
     pairs = lists.flatten()
@@ -149,81 +136,115 @@ def _user_vectors(lists: pa.Array, movies: VectorIndex, regs: Sequence[float]) -
     vectors = _with_rating_slot(vectors.reshape(-1, len(regs), rank))
     offsets = lists.offsets.to_numpy().astype(np.int64)
 
-    solved = np.empty((len(lists), len(regs), rank, 1))
+    solved = np.empty((len(lists), len(regs), rank))
     for users, rows in equal_sized_groups(offsets - offsets[0], matrix.shape[1]):
-        n_pairs = rows.shape[1]
         samples = _samples(vectors, positions[rows], ratings[rows])
-        penalty = np.multiply(regs, n_pairs)
-        if n_pairs < rank:
-            # The dual form has one equation per pair, and most users have very few pairs.
-            x, y = samples[..., :-1], samples[..., -1:]
-            transposed = x.mT.copy()
-            solved[users] = transposed @ _ridge(x @ transposed, y, penalty)
-        else:
-            products = _products(samples)
-            solved[users] = _ridge(products[..., :-1], products[..., -1:], penalty)
-    return solved[..., 0]
-
-
-def _moments(
+        solved[users] = _ridge(samples, np.multiply(regs, rows.shape[1]))
+    return solved
+
+
+def _ridge(samples: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """The vectors that minimise the squared error plus ``penalty`` times their squared length."""
+    x, y = samples[..., :-1], samples[..., -1:]
+    n_rows, rank = x.shape[-2:]
+    if n_rows < rank:
+        # The dual form has one equation per row, and most users and movies have very few.
+        transposed = x.mT.copy()
+        return (transposed @ _solve(x @ transposed, y, penalty))[..., 0]
+    products = x.mT @ samples
+    return _solve(products[..., :-1], products[..., -1:], penalty)[..., 0]
+
+
+def _solve(system: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Add the penalty to the system's diagonal, in place, and solve it."""
+    np.einsum("...ii->...i", system)[...] += penalty[..., None]
+    try:
+        return np.linalg.solve(system, target)
+    except np.linalg.LinAlgError:
+        # Next to huge numbers the penalty is lost to rounding; take the shortest solution.
+        return np.linalg.pinv(system, hermitian=True) @ target
+
+
+def _squared_error(samples: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    errors = samples[..., -1] - np.einsum("kmij,kmj->kmi", samples[..., :-1], vectors)
+    return np.vecdot(errors, errors)
+
+
+def _shortened(samples: np.ndarray) -> np.ndarray:
+    """At most ``rank + 1`` rows with the same ``Z'Z`` as the samples."""
+    *stack, n_rows, side = samples.shape
+    if n_rows <= side:
+        return samples
+    upper = np.zeros((*stack, side, side))
+    np.matmul(samples[..., :-1].mT, samples, out=upper[..., :-1, :])
+    upper[..., -1, -1] = np.vecdot(samples[:, :1, :, -1], samples[:, :1, :, -1])
+    try:
+        return np.linalg.cholesky(upper, upper=True)
+    except np.linalg.LinAlgError:
+        # Some key's columns depend on each other. QR copes with that, but is slower.
+        return np.linalg.qr(samples, mode="r")
+
+
+def _summarise(
     keys: np.ndarray,
     slotted: np.ndarray,
     positions: np.ndarray,
     ratings: np.ndarray,
     held_out: bool,
 ) -> Iterator[pa.RecordBatch]:
-    """Per key: its pair count, ``y'y``, and each model's ``[X'X X'y]`` from the diagonal up."""
-    _, n_models, side = slotted.shape
-    upper = np.flatnonzero(np.triu(np.ones((n_models, side - 1, side))))
+    """One summary per key, from each pair's key, position among the vectors, and rating."""
     order = np.argsort(keys)
     keys, positions, ratings = keys[order], positions[order], ratings[order]
+    for _, rows in equal_sized_groups(run_offsets(keys), np.prod(slotted.shape[1:])):
+        samples = _samples(slotted, positions[rows], ratings[rows])
+        yield _summaries(keys[rows[:, 0]], np.full(len(rows), rows.shape[1]), samples, held_out)
+
+
+def _summaries(
+    keys: np.ndarray, n_pairs: np.ndarray, samples: np.ndarray, held_out: bool
+) -> pa.RecordBatch:
+    blobs = to_blobs(_shortened(samples).swapaxes(1, 2).reshape(len(keys), -1))
+    flags = np.full(len(keys), held_out)
+    return pa.record_batch({"key": keys, "held_out": flags, "n_pairs": n_pairs, "samples": blobs})
+
+
+def _stacked(
+    summaries: pa.RecordBatch, row_shape: tuple[int, int], held_out: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slabs of keys, pair counts and samples, from the sorted training or held-out summaries."""
+    chosen = summaries.take(_rows_where(summaries, held_out))
+    if not len(chosen):
+        return
+    width = np.prod(row_shape)
+    all_rows, offsets = from_blobs(chosen["samples"], width)
+    keys = chosen["key"].to_numpy()
+    runs = run_offsets(keys)
+    n_pairs = np.add.reduceat(chosen["n_pairs"].to_numpy(), runs[:-1])
+    for groups, rows in equal_sized_groups(offsets[runs], width):
+        samples = all_rows.reshape(-1, *row_shape).take(rows, axis=0).swapaxes(1, 2)
+        yield keys[runs[groups]], n_pairs[groups], samples
+
+
+def _whole_keys(
+    summaries: Iterable[pa.RecordBatch], row_shape: tuple[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """Sorted summaries, cut anew so that no key runs on into the next batch.
 
-    for groups, rows in equal_sized_groups(run_offsets(keys), n_models * side, 3 * len(upper)):
-        y = ratings[rows]
-        products = _products(_samples(slotted, positions[rows], y)).reshape(len(groups), -1)
-        n_pairs = np.full(len(groups), rows.shape[1])
-        packed = np.column_stack([n_pairs, np.vecdot(y, y), products.take(upper, axis=1)])
-        yield pa.record_batch(
-            {
-                "key": keys[rows[:, 0]],
-                "held_out": np.full(len(groups), held_out),
-                "moments": to_blobs(packed),
-            }
-        )
-
-
-def _unpack(packed: np.ndarray, rank: int, n_models: int) -> tuple[np.ndarray, ...]:
-    """The pair counts, ``y'y``, ``X'X`` and ``X'y`` from the layout of :func:`_moments`."""
-    rows, columns = np.triu_indices(rank, m=rank + 1)
-    place = np.empty((rank + 1, rank + 1), dtype=np.intp)
-    place[rows, columns] = place[columns, rows] = np.arange(len(rows))
-    places = 2 + place[:rank] + len(rows) * np.arange(n_models)[:, None, None]
-    products = packed.take(places, axis=1)
-    return packed[:, 0], packed[:, 1:2], products[..., :-1], products[..., -1]
-
-
-def _totals_by_key(moments: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Keys with their summed training and held-out moments, in the shape (keys, 2, numbers).
-
-    A key may run on over any number of batches; only its sum so far is kept.
+    What is carried over is summarised again, so a key may fill any number of batches.
     """
-    open_key = open_total = None
-    for batch in moments:
-        keys, parts = batch["key"].to_numpy(), from_blobs(batch["moments"])
-        held_out = batch["held_out"].to_numpy(zero_copy_only=False)
-        weights = np.column_stack([~held_out, held_out]).astype(np.float64)
-        step = max(1, SLAB_NUMBERS // parts.shape[1])
-        for start in range(0, len(keys), step):
-            offsets = start + run_offsets(keys[start : start + step])
-            distinct = keys[offsets[:-1]]
-            totals = np.empty((len(distinct), 2, parts.shape[1]))
-            for groups, rows in equal_sized_groups(offsets, parts.shape[1]):
-                totals[groups] = weights[rows].mT @ parts[rows]
-            if open_key is not None and open_key[0] == distinct[0]:
-                totals[:1] += open_total
-            elif open_key is not None:
-                yield open_key, open_total
-            yield distinct[:-1], totals[:-1]
-            open_key, open_total = distinct[-1:], totals[-1:]
-    if open_key is not None:
-        yield open_key, open_total
+    carried = []
+    for batch in summaries:
+        joined = pa.concat_batches([*(part.cast(batch.schema) for part in carried), batch])
+        last_start = run_offsets(joined["key"].to_numpy())[-2]
+        yield joined[:last_start]
+        carried = [
+            _summaries(*stack, held_out)
+            for held_out in (False, True)
+            for stack in _stacked(joined[last_start:], row_shape, held_out)
+        ]
+    if carried:
+        yield pa.concat_batches(carried)
+
+
+def _rows_where(batch: pa.RecordBatch, held_out: bool) -> np.ndarray:
+    return np.flatnonzero(batch["held_out"].to_numpy(zero_copy_only=False) == held_out)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reelfactor.functions.vectors import is_usable, random_direction
 from reelfactor.kernels.arrays import index_vectors, to_matrix
-from reelfactor.kernels.least_squares import MOMENTS, movie_moments
+from reelfactor.kernels.least_squares import SUMMARIES, summarise_movies
 from reelfactor.limits import rows_per_task, vectors_per_task
 from reelfactor.model import FactorModel, Setting
 from reelfactor.operators import ridge
@@ -231,7 +231,7 @@ class _BroadcastFit(Fit):
     """For a catalogue whose counted vectors fit a task, however many users there are.
 
     The pairs stay where they are cached. A task solves its users against the broadcast movies and
-    sums the movies' moments at once, so neither pairs nor user vectors are ever shuffled.
+    summarises the movies at once, so neither pairs nor user vectors are ever shuffled.
     """
 
     _current = _previous = None
@@ -254,11 +254,11 @@ class _BroadcastFit(Fit):
     def _iterate(self, measure: bool) -> None:
         movies, regs = self._current, self._regs
         histories = self._matrix.histories.select(["train", "held_out"] if measure else ["train"])
-        moments = histories.mapInArrow(
-            lambda batches: movie_moments(batches, movies.value, regs), MOMENTS
+        summaries = histories.mapInArrow(
+            lambda batches: summarise_movies(batches, movies.value, regs), SUMMARIES
         )
         n_tasks = self._matrix.n_cores
-        self._set_movies(ridge.sum_and_solve(moments, "movie_id", self.rank, regs, n_tasks))
+        self._set_movies(ridge.stack_and_solve(summaries, "movie_id", self.rank, regs, n_tasks))
 
     def _totals(self) -> tuple[int, list[float], list[float]]:
         objectives, squared_errors = (

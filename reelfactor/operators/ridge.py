@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from reelfactor.kernels.arrays import index_vectors
 from reelfactor.kernels.least_squares import (
-    MOMENTS,
     SOLUTIONS,
+    SUMMARIES,
     USER_VECTORS,
-    pair_moments,
     solve_histories,
-    solve_moments,
+    solve_summaries,
+    summarise_pairs,
 )
 from reelfactor.limits import vectors_per_task
 from reelfactor.operators.joins import skew_join
@@ -71,7 +71,7 @@ def solve_users(pairs: DataFrame, movies: DataFrame, rank: int, regs: Sequence[f
         known = pairs.join(F.broadcast(movies.select("movie_id")), "movie_id", "semi")
         return solve_user_histories(user_histories(known.repartition("user_id")), shared, regs)
 
-    # Ranges keep an ordinary user's pairs together, so their moments are summed before they are
+    # Ranges keep an ordinary user's pairs together, so they are summarised before they are
     # shuffled, and still cut a very active user into parts.
     rows = skew_join(pairs, movies.select("movie_id", "features"), ["movie_id"])
     solved = _solve_rows(rows.repartitionByRange("user_id", "movie_id"), "user_id", rank, regs)
@@ -79,32 +79,32 @@ def solve_users(pairs: DataFrame, movies: DataFrame, rank: int, regs: Sequence[f
 
 
 def solve_movies(pairs: DataFrame, users: DataFrame, rank: int, regs: Sequence[float]) -> DataFrame:
-    """Every movie's solution (see :func:`sum_and_solve`), from pairs whose user has a vector."""
+    """Each movie's solution (see :func:`stack_and_solve`), from pairs whose user has a vector."""
     rows = skew_join(with_held_out(pairs), users.select("user_id", "features"), ["user_id"])
     return _solve_rows(rows, "movie_id", rank, regs)
 
 
-def sum_and_solve(
-    moments: DataFrame, key: str, rank: int, regs: Sequence[float], n_tasks: int | None = None
+def stack_and_solve(
+    summaries: DataFrame, key: str, rank: int, regs: Sequence[float], n_tasks: int | None = None
 ) -> DataFrame:
-    """Add up the tasks' moments and solve them. A hot key costs one row per chunk, as any other.
+    """Solve each key from the tasks' summaries. A hot key costs one row per chunk, as any other.
 
     Gives ``key``, ``n_pairs``, ``features`` and ``n_scored``, and for each model the key's share
     of the ``objective`` and of the held-out ``squared_error``.
     """
-    by_key = moments.repartition(n_tasks, "key") if n_tasks else moments.repartition("key")
+    by_key = summaries.repartition(n_tasks, "key") if n_tasks else summaries.repartition("key")
     return (
         by_key.sortWithinPartitions("key")
-        .mapInArrow(lambda batches: solve_moments(batches, rank, regs), SOLUTIONS)
+        .mapInArrow(lambda batches: solve_summaries(batches, rank, regs), SOLUTIONS)
         .withColumnRenamed("key", key)
     )
 
 
 def _solve_rows(rows: DataFrame, key: str, rank: int, regs: Sequence[float]) -> DataFrame:
-    moments = rows.select(F.col(key).alias("key"), "held_out", "rating", "features").mapInArrow(
-        lambda batches: pair_moments(batches, rank, len(regs)), MOMENTS
+    summaries = rows.select(F.col(key).alias("key"), "held_out", "rating", "features").mapInArrow(
+        lambda batches: summarise_pairs(batches, rank, len(regs)), SUMMARIES
     )
-    return sum_and_solve(moments, key, rank, regs)
+    return stack_and_solve(summaries, key, rank, regs)
 
 
 def one_row_per_factor(vectors: DataFrame, key: str) -> DataFrame:

@@ -5,8 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelfactor.limits import ROWS_PER_TASK
+from reelfactor.model import FactorModel
 from reelfactor.operators.joins import many_to_many_join, skew_join
 from reelfactor.operators.ordering import with_position, with_previous, with_total_before
+from reelfactor.operators.scoring import predict
 from tests.support import assert_same_rows, session_settings
 
 N_ROWS = 6000
@@ -46,6 +48,17 @@ def test_copies_on_both_sides_multiply_in_many_tasks(rows):
     assert largest_share(joined) < largest_share(plain) / 2
 
 
+def test_a_very_active_user_is_scored_in_many_tasks(spark, rows):
+    pairs = rows.select(F.col("key").alias("user_id"), F.col("id").alias("movie_id"))
+    features = F.array(F.lit(2.0)).alias("features")
+    users = spark.range(N_ROWS).select(F.col("id").alias("user_id"), features)
+    movies = spark.range(10).select(F.col("id").alias("movie_id"), features)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        scored = predict(pairs, FactorModel(users, movies, rank=1))
+        assert (scored.count(), scored.where("prediction = 4").count()) == (N_ROWS, 7)
+        assert largest_share(scored) < 0.2
+
+
 def test_huge_groups_are_numbered_like_a_window(rows):
     numbered = with_position(rows, ["key"], ["id"], "n")
     plain = rows.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("id")))
