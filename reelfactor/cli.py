@@ -21,6 +21,7 @@ from reelfactor.plans import (
     tuning,
 )
 from reelfactor.sources.versions import publish_table
+from reelfactor.sources.workspace import is_local
 from reelfactor.streaming import predictions, ratings
 
 _FILE_JOBS = (
@@ -84,15 +85,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelfactor").setLevel(logging.INFO)
 
-    conf = SparkConf().setAppName(f"reelfactor {job.__name__}").set("spark.ui.enabled", "false")
-    conf.set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    result = job(SparkSession.builder.config(conf=conf).getOrCreate(), **options)
+    result = job(_session(job.__name__), **options)
     if save_as:
         result = publish_table(result, save_as)
     if show:
         result.show(show, truncate=60)
 
 
+def _session(job_name: str) -> SparkSession:
+    """The submitted session. On a single machine, shuffles default to one task per core."""
+    conf = SparkConf().setAppName(f"reelfactor {job_name}").set("spark.ui.enabled", "false")
+    conf.set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
 def _option(parameter: inspect.Parameter) -> dict:
     """Settings for ``add_argument``, from a type ``T``, ``T | None`` or ``Sequence[T]``."""
     kind = parameter.annotation

@@ -1,6 +1,6 @@
 """Size limits that choose between plans. They never change a result."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.reelfactor.broadcastBytes"
 ROWS_PER_TASK = "spark.reelfactor.rowsPerTask"
@@ -20,3 +20,9 @@ def vectors_per_task(spark: SparkSession, width: int) -> int:
     """The most vectors of ``width`` doubles, with their ids, that may be broadcast or tiled."""
     budget = int(spark.conf.get(BROADCAST_BYTES, str(128 * 1024 * 1024)))
     return max(1, min(rows_per_task(spark), budget // (8 * (width + 1))))
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark estimates the table to be within its own threshold for broadcast joins."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold

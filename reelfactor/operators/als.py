@@ -30,7 +30,7 @@ from reelfactor.operators import ridge
 from reelfactor.sources.workspace import cut_lineage
 
 # Below this many pairs, starting a task takes longer than its work.
-_SMALLEST_BLOCK = 20_000
+_SMALLEST_BLOCK = 50_000
 
 # Beyond this many blocks, they grow instead; a task works through its block in bounded chunks.
 _MOST_BLOCKS = 100_000
@@ -63,13 +63,14 @@ class RatingMatrix:
     """Distinct rated pairs, cached for any number of fits until the ``with`` block ends.
 
     Pairs marked by an optional ``held_out`` column measure the models and never influence them.
-    ``concurrent_fits`` says how many fits will share the cluster. ``fingerprint`` changes with
-    the pairs, so that saved results are only ever reused for the input that gave them.
+    ``fingerprint`` changes with the pairs, so saved results are reused only for their own input.
+
+    ``concurrent_fits`` says how many fits could share the cluster. The attribute of that name is
+    lower if fewer keep it busy, so that they finish, and are recorded, one after another.
     """
 
     def __init__(self, pairs: DataFrame, concurrent_fits: int = 1) -> None:
         self.spark = pairs.sparkSession
-        self.concurrent_fits = concurrent_fits
         self.pairs = ridge.with_held_out(pairs).persist()
         self._census = (
             self.pairs.groupBy("movie_id")
@@ -90,10 +91,16 @@ class RatingMatrix:
         n_rated, self.n_movies, self.n_train, self.n_held_out, digest = (n or 0 for n in totals)
         self.fingerprint = f"{self.n_train}/{self.n_held_out}/{digest}"
         self.movies = self._census.where(F.col("n_train") > 0).select("movie_id")
-        self.n_cores = self._cores_per_fit()
+
+        cores = self.spark.sparkContext.defaultParallelism
+        n_blocks = self._n_blocks(cores / concurrent_fits)
+        self.n_solvers = min(n_blocks, cores)
+        self.concurrent_fits = min(concurrent_fits, max(2, 2 * cores // n_blocks))
+
+        # A user has one pair per movie, so the number of rated movies bounds every history.
         self.histories = None
         if n_rated <= vectors_per_task(self.spark, 1):
-            blocks = self.pairs.repartition(self._n_blocks(), "user_id")
+            blocks = self.pairs.repartition(n_blocks, "user_id")
             self.histories = ridge.user_histories(blocks).persist()
 
     def __enter__(self) -> "RatingMatrix":
@@ -142,15 +149,12 @@ class RatingMatrix:
     def _can_broadcast(self, width: int) -> bool:
         return self.histories is not None and self.n_movies <= vectors_per_task(self.spark, width)
 
-    def _cores_per_fit(self) -> int:
-        """A fit's share of the cluster's cores, or as many as its pairs can keep busy."""
-        share = self.spark.sparkContext.defaultParallelism / self.concurrent_fits
-        return math.ceil(max(1, min(share, (self.n_train + self.n_held_out) / _SMALLEST_BLOCK)))
-
-    def _n_blocks(self) -> int:
+    def _n_blocks(self, cores: float) -> int:
         """As few blocks as fill the cores and fit a task, since each sends one row per movie."""
-        by_size = math.ceil((self.n_train + self.n_held_out) / rows_per_task(self.spark))
-        return max(self.n_cores, min(by_size, _MOST_BLOCKS))
+        n_pairs = self.n_train + self.n_held_out
+        to_fill_cores = min(cores, n_pairs / _SMALLEST_BLOCK)
+        to_fit_a_task = min(n_pairs / rows_per_task(self.spark), _MOST_BLOCKS)
+        return math.ceil(max(1, to_fill_cores, to_fit_a_task))
 
 
 class Fit(ABC):
@@ -257,7 +261,7 @@ class _BroadcastFit(Fit):
         summaries = histories.mapInArrow(
             lambda batches: summarise_movies(batches, movies.value, regs), SUMMARIES
         )
-        n_tasks = self._matrix.n_cores
+        n_tasks = self._matrix.n_solvers
         self._set_movies(ridge.stack_and_solve(summaries, "movie_id", self.rank, regs, n_tasks))
 
     def _totals(self) -> tuple[int, list[float], list[float]]:

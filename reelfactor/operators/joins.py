@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfactor.limits import rows_per_task, shuffle_tasks
+from reelfactor.limits import is_small, rows_per_task, shuffle_tasks
 
 # Any key outside the thousand most frequent holds under 0.1 % of the rows and is joined as it is.
 _SALTED_KEYS = 1000
@@ -24,7 +24,7 @@ def skew_join(
     A join with a side below Spark's own broadcast threshold needs no help. Otherwise each hot
     key's rows are spread over several tasks, and only their partners are repeated.
     """
-    if _is_small(other) or _is_small(rows):
+    if is_small(other) or is_small(rows):
         return rows.join(other, list(keys), how)
     rows, other, salt = _salt_hot_keys(rows, other, keys, "_salt")
     return rows.join(other, [*keys, *salt], how).drop(*salt)
@@ -32,17 +32,12 @@ def skew_join(
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which either side, or both, may have hot keys."""
-    if _is_small(left) or _is_small(right):
+    if is_small(left) or is_small(right):
         return left.join(right, list(keys))
     right, left, salt = _salt_hot_keys(right, left, keys, "_right_salt")
     return skew_join(left, right, [*keys, *salt]).drop(*salt)
 
 
-def _is_small(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 def _salt_hot_keys(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -70,12 +70,8 @@ def solve_users(pairs: DataFrame, movies: DataFrame, rank: int, regs: Sequence[f
     if shared is not None:
         known = pairs.join(F.broadcast(movies.select("movie_id")), "movie_id", "semi")
         return solve_user_histories(user_histories(known.repartition("user_id")), shared, regs)
-
-    # Ranges keep an ordinary user's pairs together, so they are summarised before they are
-    # shuffled, and still cut a very active user into parts.
     rows = skew_join(pairs, movies.select("movie_id", "features"), ["movie_id"])
-    solved = _solve_rows(rows.repartitionByRange("user_id", "movie_id"), "user_id", rank, regs)
-    return solved.select("user_id", "n_pairs", "features")
+    return _solve_rows(rows, "user_id", rank, regs).select("user_id", "n_pairs", "features")
 
 
 def solve_movies(pairs: DataFrame, users: DataFrame, rank: int, regs: Sequence[float]) -> DataFrame:

@@ -33,6 +33,12 @@ SCHEMAS = {
     "iteration_sheets": "sweep_id bigint, iterations int, rmse double",
 }
 
+# The typed tables that loading makes of a delivery's lines.
+RATING_EVENTS = (
+    "line_id bigint, user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
+)
+MOVIE_ENTRIES = "movie_id bigint, title string, genres string, line_id bigint"
+
 STORED_RANK = BEST_SETTING.als_rank
 
 

@@ -10,6 +10,7 @@ from reelfactor.operators.joins import skew_join
 from reelfactor.operators.pairs import PAIR, RECENCY, latest_ratings
 from reelfactor.operators.ridge import one_row_per_factor, solve_users
 from reelfactor.sources.models import read_side
+from reelfactor.sources.tables import RATING_EVENTS
 from reelfactor.sources.workspace import new_folder
 from reelfactor.streaming.sinks import StreamTable, start_stream
 from reelfactor.streaming.sources import stream_table, stream_text_lines
@@ -19,7 +20,7 @@ RATING_HEADER = "user_id,movie_id,rating,rated_at"
 
 _EVENT = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
 
-LOADED_RATINGS = StreamTable("loaded_ratings", f"line_id bigint, {_EVENT}")
+LOADED_RATINGS = StreamTable("loaded_ratings", RATING_EVENTS)
 REJECTED_LINES = StreamTable(
     "rejected_lines", "line_id bigint, file_name string, line_text string, reason string"
 )

@@ -22,7 +22,8 @@ LARGE_DATA_PLANS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a failed task gets another attempt.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
