@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelfactor.operators import baselines, evaluation, served
 from reelfactor.operators.recommendations import with_titles
-from reelfactor.plans.preparation import rated_pairs
 from reelfactor.sources.models import read_model
-from reelfactor.sources.tables import read_table
+from reelfactor.sources.tables import rated_pairs, read_table
 
 
 def stored_model_rmse(

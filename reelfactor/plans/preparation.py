@@ -4,18 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfactor.operators import profiles
-from reelfactor.operators.pairs import PAIR, collapse_ratings, dense_ids, highest_ratings
+from reelfactor.operators.pairs import PAIR, collapse_ratings, dense_ids
 from reelfactor.operators.splits import with_random_split, with_stable_split
-from reelfactor.sources.tables import read_table
+from reelfactor.sources.tables import rated_pairs, read_table
 from reelfactor.sources.versions import VersionedFolder, publish_table, write_table
 from reelfactor.sources.workspace import new_folder
 
 
-def rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ratings as models see them: each validly rated pair once, at its highest."""
-    return highest_ratings(read_table(spark, data_dir, "ratings"))
-
-
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day, the stored ratings that would break or distort a fit.
 

@@ -4,8 +4,8 @@ import pytest
 
 from reelfactor.model import Setting
 from reelfactor.plans import evaluating, recommending, serving
-from reelfactor.plans.preparation import rated_pairs
 from reelfactor.plans.training import train
+from reelfactor.sources.tables import rated_pairs
 from reelfactor.streaming.ratings import stream_user_vectors
 from tests import brute_force as brute
 from tests.brute_force import USER

@@ -8,9 +8,8 @@ from reelfactor.functions.vectors import random_direction
 from reelfactor.model import BEST_SETTING, GRID_RANKS, GRID_REGS, Setting, standard_grid
 from reelfactor.operators.splits import hold_out_latest
 from reelfactor.plans import loading_sql, reporting, tuning
-from reelfactor.plans.preparation import rated_pairs
 from reelfactor.sources.models import ModelStore
-from reelfactor.sources.tables import table_path
+from reelfactor.sources.tables import rated_pairs, table_path
 from reelfactor.sources.versions import VersionedFolder, read_published
 from tests import brute_force as brute
 from tests.support import Stop, assert_same_rows, run_sql, tuples, write_tables
