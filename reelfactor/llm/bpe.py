@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfactor.llm.corpus import whole_text
+from reelfactor.llm.corpus import valid_text
 from reelfactor.llm.kernels.bpe import NO_MERGE, Vocabulary, decode_batches, encode_batches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -31,8 +31,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = Fa
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     schema = "doc_id bigint, token_ids array<int>" + (", decoded string" if decoded else "")
-    text = F.make_valid_utf8(whole_text()).alias("text")
-    texts = docs.select(F.col("doc_id").cast("bigint"), text)
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
     return texts.mapInArrow(partial(encode_batches, shared=shared, decoded=decoded), schema)
 
 

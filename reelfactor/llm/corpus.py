@@ -43,6 +43,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def valid_text() -> Column:
+    """:func:`whole_text`, with U+FFFD for any bytes that aren't UTF-8."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def row_key() -> Column:
     """What tells documents apart even if ids are null or repeat. It sorts by id, null ids last."""
     return F.struct(

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelfactor.kernels.arrays import run_offsets
 
@@ -14,8 +15,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 # Which bytes belong to a word, as tables for ``bytes.translate``.
-NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
-ALPHANUMERIC = bytes(bytes([byte]).isalnum() or byte > 127 for byte in range(256))
+_NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
+_ALPHANUMERIC = bytes(bytes([byte]).isalnum() or byte > 127 for byte in range(256))
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -23,11 +24,17 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 class Words(NamedTuple):
     """The words of several texts. Those of text ``i`` are ``offsets[i]`` to ``offsets[i + 1]``."""
 
+    lowered: bytes
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
 
+    def stems(self, n_bytes: int) -> np.ndarray:
+        """A hash of the first bytes of each word, which differs from that of any whole word."""
+        ends = np.minimum(self.ends, self.starts + n_bytes)
+        return mix(_hash_ranges(self.lowered, self.starts, ends))
+
 
 def slabs(
     batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = 1 << 19
@@ -87,7 +94,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def find_words(texts: pa.Array, word_bytes: bytes = NOT_SPACE) -> Words:
+def find_words(texts: pa.Array, word_bytes: bytes = _NOT_SPACE) -> Words:
     """The maximal runs of word bytes in each text, hashed with A-Z in lower case."""
     data, offsets = flat_bytes(texts)
     lowered = data.tobytes().lower()
@@ -97,7 +104,14 @@ def find_words(texts: pa.Array, word_bytes: bytes = NOT_SPACE) -> Words:
     continued[offsets] = False
     starts = np.flatnonzero(inside > continued[:-1])
     ends = np.flatnonzero(inside > continued[1:]) + 1
-    return Words(_hash_ranges(lowered, starts, ends), starts, ends, starts.searchsorted(offsets))
+    hashes = _hash_ranges(lowered, starts, ends)
+    return Words(lowered, hashes, starts, ends, starts.searchsorted(offsets))
+
+
+def find_plain_words(texts: pa.Array) -> Words:
+    """The runs of letters and digits of any script, hashed regardless of their case."""
+    spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pN\pM]", " ")
+    return find_words(pc.utf8_lower(spaced), _ALPHANUMERIC)
 
 
 def find_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from reelfactor.llm.bpe import encode_documents, read_vocabulary
 from reelfactor.llm.corpus import read_table
+from reelfactor.llm.decontamination import contamination
 from reelfactor.llm.embedding_dedup import embedding_duplicates
+from reelfactor.llm.line_dedup import remove_repeated_lines
 from reelfactor.llm.minhash_dedup import MinHash, near_duplicates
+from reelfactor.llm.quality import MIN_GOOD_SCORE, fit_quality, quality_score
 from reelfactor.llm.sharding import shard_documents
+from reelfactor.llm.suffix_dedup import Repeats, remove_repeats
+from reelfactor.llm.toxicity import MIN_TOXIC_SCORE, fit_toxicity, is_held_out, toxicity_score
 from reelfactor.sources.workspace import new_folder
 
 
@@ -26,6 +31,25 @@ def document_shards(spark: SparkSession, data_dir: str, map_dir: str | None = No
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a passage of the benchmark."""
+    docs = read_table(spark, data_dir, "documents")
+    return contamination(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learnt from heuristics alone, and whether it should be kept."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", quality_score(fit_quality(docs)).alias("score"))
+    return scored.withColumn("kept", F.col("score") >= MIN_GOOD_SCORE)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that occurred before, exactly or nearly."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs)
+
+
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links and group at a cosine of 0.9."""
     return embedding_duplicates(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
@@ -37,6 +61,29 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(docs, MinHash(shingle_words=3, min_similarity=0.85))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labels that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    score = toxicity_score(model).alias("score")
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= MIN_TOXIC_SCORE).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all repeated strings of 400 bytes are removed."""
+    docs = read_table(spark, data_dir, "documents")
+    zero = F.lit(0).cast("bigint")
+    n_removed = F.aggregate("spans", zero, lambda total, span: total + span.end - span.start)
+    return remove_repeats(docs, Repeats(min_bytes=400)).select(
+        "doc_id",
+        (n_removed + F.octet_length("kept")).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's token count, and digests of its ids and of the text decoded from them."""
     docs = read_table(spark, data_dir, "documents")
