@@ -25,9 +25,12 @@ _PADDING_WORDS = 2
 
 # A code is typical of a class if it is this many times more frequent there, beyond chance (by the
 # G statistic), and if it is in a text that has fewer typical codes than this so far.
-_MIN_RATIO, _MIN_SURPRISE, _CODES_PER_TEXT = 8, 10, 6
+_MIN_RATIO, _MIN_SURPRISE, _CODES_PER_TEXT = 8, 16, 6
 
-_N_FOLDS = 4
+# How many mentions of a code in one text count as evidence.
+_MAX_MENTIONS = 4
+
+_N_FOLDS = 10
 _THRESHOLDS = range(1, 13)
 
 
@@ -80,28 +83,32 @@ def fit_model(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float) -> Comp
 
 
 class _Holdings:
-    """Which of the labelled texts hold each code that occurs in more than one."""
+    """Which labelled texts hold each code that is in more than one, and how often they do."""
 
     def __init__(self, windows: np.ndarray, offsets: np.ndarray, is_toxic: np.ndarray) -> None:
-        per_text = [np.unique(rows) for rows in np.split(windows, offsets[1:-1])]
-        codes = np.concatenate(per_text)
-        texts = np.arange(len(per_text), dtype=np.int32).repeat(list(map(len, per_text)))
+        codes, counts = [], []
+        for rows in np.split(windows, offsets[1:-1]):
+            own, times = np.unique(rows[rows != 0], return_counts=True)
+            codes.append(own)
+            counts.append(np.minimum(times, _MAX_MENTIONS).astype(np.uint8))
+        texts = np.arange(len(codes), dtype=np.int32).repeat(list(map(len, codes)))
+        codes = np.concatenate(codes)
         order = np.argsort(codes)
-        codes, texts = codes[order], texts[order]
-        sizes = np.diff(run_offsets(codes))
-        shared = (sizes > 1).repeat(sizes) & (codes != 0)
-        self._offsets = run_offsets(codes[shared])
-        self._codes, self._texts = codes[shared][self._offsets[:-1]], texts[shared]
+        sizes = np.diff(run_offsets(codes[order]))
+        order = order[(sizes > 1).repeat(sizes)]
+        self._offsets = offsets_of(sizes[sizes > 1])
+        self._codes = codes[order[self._offsets[:-1]]]
+        self._texts, self._counts = texts[order], np.concatenate(counts)[order]
         self._is_toxic = is_toxic
 
     def dictionaries(self, usable: np.ndarray) -> tuple[bytes, bytes]:
         """The ordinary and the toxic dictionary, from the usable texts."""
-        classes = usable & ~self._is_toxic, usable & self._is_toxic
-        ordinary, toxic = (
-            np.add.reduceat(chosen[self._texts], self._offsets[:-1], dtype=np.int64)
-            for chosen in classes
-        )
-        return self._typical(classes[0], ordinary, toxic), self._typical(classes[1], toxic, ordinary)
+        ordinary, toxic = usable & ~self._is_toxic, usable & self._is_toxic
+        counts = [
+            np.add.reduceat(texts[self._texts] * self._counts, self._offsets[:-1], dtype=np.int64)
+            for texts in (ordinary, toxic)
+        ]
+        return self._typical(ordinary, *counts), self._typical(toxic, *counts[::-1])
 
     def _typical(self, texts: np.ndarray, own: np.ndarray, other: np.ndarray) -> bytes:
         """Cover a class's texts greedily with its most telling codes.
