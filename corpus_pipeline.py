@@ -25,7 +25,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines and recount ``n_chars``. A document left blank by that goes."""
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("doc")))
+    others = F.struct("*").withField("text", F.lit("")).alias("doc")
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", others))
     changed = F.col("n_lines_removed") > 0
     doc = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
