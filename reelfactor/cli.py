@@ -1,9 +1,9 @@
 """The command line. A command is a library function, and its options are that function's."""
 
-import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark import SparkConf
@@ -63,17 +63,17 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     return {job.__name__.replace("_", "-"): job for job in (*_FILE_JOBS, *table_jobs)}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="reelfactor", description="Movie recommendation jobs.")
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> ArgumentParser:
+    """A parser with one subcommand per job, by default those of :func:`commands`."""
+    parser = ArgumentParser(prog="reelfactor", description="Run one of the library's Spark jobs.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for name, job in commands().items():
+    for name, job in (jobs or commands()).items():
         about = inspect.getdoc(job)
         command = subparsers.add_parser(
             name,
             help=about.splitlines()[0],
             description=about,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
+            formatter_class=RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -83,9 +83,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None
+) -> None:
     """Run one command. The master, memory and other settings come from ``spark-submit``."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, save_as, show = (options.pop(name) for name in ("job", "save_as", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelfactor").setLevel(logging.INFO)
