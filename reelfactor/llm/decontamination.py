@@ -86,6 +86,7 @@ def _weighted_shingles(benchmark: DataFrame, width: int, part_shingles: int) ->
 
     weight = F.round(FULL_WEIGHT / (1 + F.log(F.count("*")))).cast("int")
     weights = entries.groupBy("shingle").agg(weight.alias("weight"))
-    sizes = with_total_before(entries.groupBy("item").count(), [], ["item"], F.col("count"), "before")
+    sizes = entries.groupBy("item").count()
+    sizes = with_total_before(sizes, [], ["item"], F.col("count"), "before")
     parts = sizes.select("item", F.floor(F.col("before") / part_shingles).alias("part"))
     return stored(entries.join(weights, "shingle").join(parts, "item"))

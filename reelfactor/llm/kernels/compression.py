@@ -164,7 +164,8 @@ def _savings(
     windows: np.ndarray, ordinary: zstandard.ZstdCompressor, toxic: zstandard.ZstdCompressor
 ) -> np.ndarray:
     """By how many bytes the toxic dictionary beats the ordinary one on each window."""
-    savings = (len(ordinary.compress(row)) - len(toxic.compress(row)) for row in map(bytes, windows))
+    rows = map(bytes, windows)
+    savings = (len(ordinary.compress(row)) - len(toxic.compress(row)) for row in rows)
     return np.fromiter(savings, np.int64, len(windows))
 
 

@@ -1,4 +1,4 @@
-"""Cutting texts into anchored pieces, finding repeats in a shard of pieces, and cutting them out."""
+"""Cutting texts into anchored pieces, finding a shard's repeats, and cutting them out."""
 
 from collections.abc import Callable, Iterable, Iterator
 

@@ -134,9 +134,9 @@ class _Profile:
         self.n_words, self.owners = np.diff(words.offsets), owners(words.offsets)
         self._lengths = words.ends - words.starts
         inward = self._lengths > 1
+        edges = words.starts, words.starts + inward, words.ends - 1 - inward, words.ends - 1
         self._first, self._second, self._last_but_one, self._last = (
-            _BYTE_KINDS.take(self._data.take(places))
-            for places in (words.starts, words.starts + inward, words.ends - 1 - inward, words.ends - 1)
+            _BYTE_KINDS.take(self._data.take(places)) for places in edges
         )
 
     def per_text(self, values: np.ndarray) -> np.ndarray:

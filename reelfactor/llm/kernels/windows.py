@@ -131,7 +131,8 @@ class ItemIndex:
         for size in np.unique(sizes).tolist():
             hits = maybe[found[sizes == size]]
             texts = offsets.searchsorted(hits, side="right") - 1
-            first = np.maximum.reduce([hits - size + 1, offsets[texts], np.append(0, hits[:-1] + 1)])
+            after_previous = np.append(0, hits[:-1] + 1)
+            first = np.maximum.reduce([hits - size + 1, offsets[texts], after_previous])
             last = np.minimum(hits, np.maximum(offsets[texts], offsets[texts + 1] - size))
             counts = np.maximum(last - first + 1, 0)
             for lot in _in_lots(np.stack([np.repeat(texts, counts), ranges(first, counts)]), size):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfactor.llm.bpe import encode_documents, read_vocabulary
+from reelfactor.llm.chat import format_conversations
 from reelfactor.llm.corpus import read_table
 from reelfactor.llm.decontamination import contamination
 from reelfactor.llm.embedding_dedup import embedding_duplicates
@@ -61,6 +62,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(docs, MinHash(shingle_words=3, min_similarity=0.85))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one training text, with the spans of the assistant's words."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learnt from the labels that aren't held out."""
     docs = read_table(spark, data_dir, "documents")

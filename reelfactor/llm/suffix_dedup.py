@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from reelfactor.llm.buckets import numbered
 from reelfactor.llm.corpus import row_key, stored, whole_text
 from reelfactor.llm.kernels.repeats import cut_out, cut_pieces, find_repeats
-from reelfactor.sources.workspace import shared_folder
+from reelfactor.sources.workspace import is_local, shared_folder
+
+_RESULT = "doc_id bigint, spans array<struct<start: int, end: int>>, kept binary"
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ def remove_repeats(docs: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
     return (
         texts.join(spans, "row", "left")
         .select(F.col("row.doc_id").cast("bigint").alias("doc_id"), "data", "spans")
-        .mapInArrow(cut_out, "doc_id bigint, spans array<struct<start: int, end: int>>, kept binary")
+        .mapInArrow(cut_out, _RESULT)
     )
 
 
@@ -129,5 +131,5 @@ def _sorted_repeats(pieces: DataFrame, settings: Repeats) -> DataFrame:
 def _mounted_folder(spark: SparkSession) -> str | None:
     """The shared folder as a path that Python can open, if it is one."""
     folder = urlparse(shared_folder(spark))
-    default = urlparse(spark.sparkContext.getCheckpointDir() or "file:/")
-    return folder.path if (folder.scheme or default.scheme) == "file" else None
+    scheme = folder.scheme or urlparse(spark.sparkContext.getCheckpointDir() or "").scheme
+    return folder.path if scheme == "file" or (not scheme and is_local(spark)) else None

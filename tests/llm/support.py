@@ -29,7 +29,9 @@ class Prose:
     def __init__(self, seed=0, n_words=3000):
         self.random = draw = random.Random(seed)
         letters = ascii_lowercase + "éü"
-        self.vocabulary = ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(n_words)]
+        self.vocabulary = [
+            "".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(n_words)
+        ]
 
     def words(self, count):
         return " ".join(self.random.choices(self.vocabulary, k=count))

@@ -7,7 +7,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reelfactor.llm.bpe import DEFAULT_TOKENIZER, decode_documents, encode_documents, read_vocabulary
+from reelfactor.llm.bpe import (
+    DEFAULT_TOKENIZER,
+    decode_documents,
+    encode_documents,
+    read_vocabulary,
+)
 from reelfactor.llm.corpus import read_table
 from reelfactor.llm.kernels.bpe import WordSplitter, decode, encode
 from reelfactor.llm.queries import token_digests

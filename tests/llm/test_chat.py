@@ -1,7 +1,6 @@
 """All chat turns here are made up for the tests."""
 
 from hashlib import sha256
-from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +29,8 @@ ODD_TURNS = [
 
 def expected_digests(turns):
     for conv_id in {turn[0] for turn in turns}:
-        own = [(t is None, t or 0, role or "", text or "") for c, t, role, text in turns if c == conv_id]
+        own = [turn[1:] for turn in turns if turn[0] == conv_id]
+        own = [(number is None, number or 0, role or "", text or "") for number, role, text in own]
         own = [turn[2:] for turn in sorted(own)]
         whole = "".join(f"{role}\n{text}\n" for role, text in own)
         loss = "".join(text for role, text in own if role == "assistant")

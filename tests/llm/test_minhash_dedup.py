@@ -43,7 +43,8 @@ def test_hot_groups_chains_and_odd_rows_equal_brute_force_in_small_tiles(spark):
     numbers = [str(n) for n in range(22)]
     texts = [original] * 100 + [prose.edited(original, 1 + n % 6) for n in range(120)] + chain
     texts += [long, prose.edited(long, 50), " ".join(numbers), " ".join(numbers[:19])]
-    texts += [" ".join(numbers[4:]), "Two\tWORDS", "two words\n", "É", "é", "a\xa0b", "a b", "a\x00"]
+    texts += [" ".join(numbers[4:]), "Two\tWORDS", "two words\n"]
+    texts += ["É", "é", "a\xa0b", "a b", "a\x00"]
     prose.random.shuffle(texts)
     docs = [*enumerate(texts), *ODD_DOCS]
     found = near_duplicates(table(spark, docs), MinHash(3, 0.85, block_texts=16))
@@ -55,7 +56,8 @@ def test_one_of_each_group_stays_with_all_its_columns(spark):
     text = prose.words(200)
     docs = [(2, text), (1, prose.edited(text, 1)), (None, text), *ODD_DOCS]
     expected = [(*doc, *CLASHING) for doc in {docs[1], *ODD_DOCS}]
-    assert in_any_order(drop_near_duplicates(table(spark, docs)).collect()) == in_any_order(expected)
+    kept = drop_near_duplicates(table(spark, docs))
+    assert in_any_order(kept.collect()) == in_any_order(expected)
 
 
 def test_half_keys_agree_as_often_as_the_similarity_predicts():

@@ -10,7 +10,7 @@ from tests.llm.test_toxicity import insulting
 
 def write_tables(spark, folder, **tables):
     for name, rows in tables.items():
-        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(table_path(folder, name))
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(table_path(folder, name))
     return str(folder)
 
 
@@ -23,7 +23,7 @@ def test_each_stage_removes_just_its_own_cases(spark, tmp_path):
     labels = [(n, 1, int(n % 5 == 0)) for n in range(200)]
     data_dir = write_tables(spark, tmp_path, labels=labels, benchmark=[(0, item)])
 
-    rows = [(n, text, None, "web", text and len(text) or 0) for n, text in [*texts.items(), *ODD_DOCS]]
+    rows = [(n, text, None, "web", len(text or "")) for n, text in [*texts.items(), *ODD_DOCS]]
     docs, removed = table(spark, rows, SCHEMAS["documents"]), {}
     *filters, (_, encode) = corpus_pipeline.STAGES
     for name, stage in filters:
@@ -45,7 +45,8 @@ def test_each_stage_removes_just_its_own_cases(spark, tmp_path):
     decoded = decode_documents(tokens, read_vocabulary(spark)).collect()
     assert in_any_order(decoded) == in_any_order(expected)
     digests = [(doc_id, sha256(text.encode()).hexdigest()) for doc_id, text in expected]
-    assert in_any_order(tokens.select("doc_id", "decoded_sha256").collect()) == in_any_order(digests)
+    found = tokens.select("doc_id", "decoded_sha256").collect()
+    assert in_any_order(found) == in_any_order(digests)
 
 
 def test_empty_tables_give_no_tokens(spark, tmp_path):

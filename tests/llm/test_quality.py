@@ -45,5 +45,6 @@ def test_junk_and_wordless_texts_go_and_prose_stays_with_its_columns(spark):
 
 def test_a_model_of_an_empty_table_is_undecided(spark):
     model = fit_quality(table(spark, []))
-    assert {row[0] for row in table(spark, ODD_DOCS).select(quality_score(model)).collect()} == {0, 0.5}
+    scores = table(spark, ODD_DOCS).select(quality_score(model)).collect()
+    assert {score for (score,) in scores} == {0, 0.5}
     assert drop_low_quality(table(spark, []), model).collect() == []

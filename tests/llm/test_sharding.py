@@ -3,6 +3,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from reelfactor.cli import main
+from reelfactor.llm.__main__ import JOBS
 from reelfactor.llm.queries import document_shards
 from reelfactor.llm.sharding import read_map, rebalanced, shard_documents, write_shards
 from tests.llm.support import ODD_DOCS, Prose, in_any_order, table
@@ -51,6 +53,11 @@ def test_one_more_shard_edits_the_map_and_moves_only_its_share(spark, tmp_path):
     assert tuples(files, "doc_id", "shard") == sorted((row.doc_id, row.shard) for row in after)
 
 
+def test_the_command_line_keeps_the_map_where_it_is_told(spark, sample_dir, output_dir):
+    main(["document-shards", "--data-dir", sample_dir, "--map-dir", output_dir], JOBS)
+    assert read_map(spark, output_dir).n_shards == 8
+
+
 def test_the_slots_of_a_removed_shard_go_to_the_lightest():
     assert rebalanced([0, 1, 2, 2], [5, 2, 4, 1], n_shards=2, tolerance=0) == [0, 1, 1, 0]
 

@@ -25,7 +25,7 @@ def insulting(prose, n_words):
 def test_unseen_toxic_texts_go_and_clean_and_odd_ones_stay(spark):
     prose = Prose()
     sizes = [prose.random.randint(20, 400) for _ in range(600)]
-    docs = [(n, prose.words(size) if n % 6 else insulting(prose, size)) for n, size in enumerate(sizes)]
+    docs = [(n, prose.words(k) if n % 6 else insulting(prose, k)) for n, k in enumerate(sizes)]
     labels = [(n, int(n % 6 == 0)) for n in range(400)]
     labels += [(None, 1), (400, None), (401, 7), (0, 0), (1, 0), (9001, 0), (9004, 0), (777, 1)]
     model = fit_toxicity(table(spark, docs + ODD_DOCS), table(spark, labels, LABELS))
