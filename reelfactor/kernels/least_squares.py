@@ -2,8 +2,8 @@
 
 A key's *samples* are the matrix ``Z = [X y]``, with the other side's vector and the rating for each
 of its pairs. The solution and its errors depend only on the pair count and on ``Z'Z``, which
-``rank + 1`` rows can always reproduce. So each task sends a *summary* of at most that many rows per
-key, stacked summaries stand for all pairs, and no task needs all pairs of a key.
+a triangle of ``rank + 1`` rows can always reproduce. So each task sends a *summary* of at most that
+size per key, stacked summaries stand for all pairs, and no task needs all pairs of a key.
 
 ``regs`` has one weight per model, and the models' vectors lie end to end in one ``features`` list.
 Samples have the shape (keys, models, rows, rank + 1), and vectors (keys, models, rank).
@@ -27,10 +27,8 @@ from reelfactor.kernels.arrays import (
 
 USER_VECTORS = "user_id bigint, n_pairs bigint, features array<double>"
 SUMMARIES = "key bigint, held_out boolean, n_pairs bigint, samples binary"
-SOLUTIONS = (
-    "key bigint, n_pairs bigint, features array<double>, objective array<double>, "
-    "n_scored bigint, squared_error array<double>"
-)
+SOLUTIONS = "key bigint, n_pairs bigint, features array<double>"
+MEASURES = "objective array<double>, n_scored bigint, squared_error array<double>"
 
 # Pairs are summarised in chunks that, with their vectors, take about this much of a task's memory.
 _CHUNK_BYTES = 96 << 20
@@ -76,11 +74,11 @@ def summarise_pairs(
 
 
 def solve_summaries(
-    summaries: Iterable[pa.RecordBatch], rank: int, regs: Sequence[float]
+    summaries: Iterable[pa.RecordBatch], rank: int, regs: Sequence[float], measure: bool = False
 ) -> Iterator[pa.RecordBatch]:
     """``SOLUTIONS`` from ``SUMMARIES`` sorted by key, for the keys that have training pairs.
 
-    Besides the vectors, the summaries give each model's share of the training objective and its
+    With ``measure``, the ``MEASURES`` follow: each model's share of the training objective and its
     squared error on the key's ``n_scored`` held-out pairs, without another pass over the pairs.
     """
     row_shape = (len(regs), rank + 1)
@@ -94,26 +92,43 @@ def solve_summaries(
             here, penalty = np.searchsorted(keys, ids), np.outer(counts, regs)
             solved, others = _ridge(samples, penalty), samples[..., :-1]
             n_pairs[here], vectors[here] = counts, solved
-            objective[here] = (
-                _squared_error(samples, solved)
-                + penalty * np.vecdot(solved, solved)
-                + np.einsum("kmij,kmij->km", others, others) * regs
-            )
+            if measure:
+                objective[here] = (
+                    _squared_error(samples, solved)
+                    + penalty * np.vecdot(solved, solved)
+                    + np.einsum("kmij,kmij->km", others, others) * regs
+                )
         for ids, counts, samples in _stacked(batch, row_shape, held_out=True):
             here = np.searchsorted(keys, ids)
             n_scored[here], squared_error[here] = counts, _squared_error(samples, vectors[here])
 
-        solutions = {
-            "key": keys,
-            "n_pairs": n_pairs,
-            "features": to_lists(vectors),
-            "objective": to_lists(objective),
-            "n_scored": n_scored,
-            "squared_error": to_lists(squared_error),
-        }
+        solutions = {"key": keys, "n_pairs": n_pairs, "features": to_lists(vectors)}
+        if measure:
+            solutions["objective"] = to_lists(objective)
+            solutions |= {"n_scored": n_scored, "squared_error": to_lists(squared_error)}
         yield pa.record_batch(solutions).filter(n_pairs > 0)
 
 
+def solve_for_targets(users: Iterable[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    """Each user's ridge system solved for each of their ``targets``, as ``pulls``.
+
+    ``products`` is the upper triangle of ``X'X``, row by row.
+    """
+    rows, columns = np.triu_indices(rank)
+    for batch in users:
+        systems = np.empty((len(batch), rank, rank))
+        products = to_matrix(batch["products"], len(rows))
+        systems[:, rows, columns] = systems[:, columns, rows] = products
+        sizes = batch["targets"].value_lengths().to_numpy()
+        present = np.arange(sizes.max(initial=0)) < sizes[:, None]
+        targets = np.zeros((*present.shape, rank))
+        targets[present] = to_matrix(batch["targets"].flatten(), rank)
+        pulls = _solve(systems, targets.mT, batch["penalty"].to_numpy()).mT[present]
+        offsets = np.append(0, sizes.cumsum()).astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, to_lists(pulls))
+        yield pa.record_batch({"user_id": batch["user_id"], "pulls": lists})
+
+
 def _with_rating_slot(vectors: np.ndarray) -> np.ndarray:
     """Vectors lengthened by room for a rating, so that one lookup lays out whole samples."""
     return np.pad(vectors, [(0, 0), (0, 0), (0, 1)], mode="empty")
@@ -185,6 +200,32 @@ def _shortened(samples: np.ndarray) -> np.ndarray:
         return np.linalg.qr(samples, mode="r")
 
 
+def _packed(triangles: np.ndarray) -> np.ndarray:
+    """Upper triangles in half as many rows: the short rows, reversed, fill the others' zeros."""
+    side = triangles.shape[-1]
+    n_kept = side // 2 + 1
+    packed = triangles[..., :n_kept, :].copy()
+    packed[..., 1 : side - n_kept + 1, :] += triangles[..., : n_kept - 1 : -1, ::-1]
+    return packed
+
+
+def _unpacked(
+    rows: np.ndarray, offsets: np.ndarray, is_packed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and offsets of summaries, with the packed ones as whole triangles again."""
+    side = rows.shape[-1]
+    n_kept = side // 2 + 1
+    sizes = np.diff(offsets) + is_packed * (side - n_kept)
+    whole_offsets = np.append(0, sizes.cumsum())
+    sources = np.arange(whole_offsets[-1]) + np.repeat(offsets[:-1] - whole_offsets[:-1], sizes)
+    whole, firsts = rows.take(sources, axis=0, mode="clip"), whole_offsets[:-1][is_packed]
+    for length in range(1, side - n_kept + 1):
+        short = np.zeros((len(firsts), *rows.shape[1:]))
+        short[..., -length:] = whole[firsts + length, :, length - 1 :: -1]
+        whole[firsts + side - length], whole[firsts + length, :, :length] = short, 0
+    return whole, whole_offsets
+
+
 def _summarise(
     keys: np.ndarray,
     slotted: np.ndarray,
@@ -203,7 +244,10 @@ def _summarise(
 def _summaries(
     keys: np.ndarray, n_pairs: np.ndarray, samples: np.ndarray, held_out: bool
 ) -> pa.RecordBatch:
-    blobs = to_blobs(_shortened(samples).swapaxes(1, 2).reshape(len(keys), -1))
+    """The summaries of keys that all have few pairs, or all have more than a triangle has rows."""
+    if n_pairs[0] > samples.shape[-1]:
+        samples = _packed(_shortened(samples))
+    blobs = to_blobs(samples.swapaxes(1, 2).reshape(len(keys), -1))
     flags = np.full(len(keys), held_out)
     return pa.record_batch({"key": keys, "held_out": flags, "n_pairs": n_pairs, "samples": blobs})
 
@@ -217,11 +261,12 @@ def _stacked(
         return
     width = np.prod(row_shape)
     all_rows, offsets = from_blobs(chosen["samples"], width)
-    keys = chosen["key"].to_numpy()
+    keys, n_pairs = chosen["key"].to_numpy(), chosen["n_pairs"].to_numpy()
+    all_rows, offsets = _unpacked(all_rows.reshape(-1, *row_shape), offsets, n_pairs > row_shape[1])
     runs = run_offsets(keys)
-    n_pairs = np.add.reduceat(chosen["n_pairs"].to_numpy(), runs[:-1])
+    n_pairs = np.add.reduceat(n_pairs, runs[:-1])
     for groups, rows in equal_sized_groups(offsets[runs], width):
-        samples = all_rows.reshape(-1, *row_shape).take(rows, axis=0).swapaxes(1, 2)
+        samples = all_rows.take(rows, axis=0).swapaxes(1, 2)
         yield keys[runs[groups]], n_pairs[groups], samples
 
 

@@ -131,7 +131,7 @@ class RatingMatrix:
             if movies.count() != self.n_movies:
                 raise ValueError(f"every trained movie needs one start vector of {rank} numbers")
         movies = movies.select("movie_id", F.concat(*starts).alias("features"))
-        kind = _BroadcastFit if self._can_broadcast(rank * len(settings)) else _ShuffledFit
+        kind = _BroadcastFit if self._can_broadcast(rank, len(settings)) else _ShuffledFit
         return kind(self, settings, movies, iteration)
 
     def batches(self, settings: Iterable[Setting]) -> Iterator[list[Setting]]:
@@ -142,11 +142,13 @@ class RatingMatrix:
         shape = attrgetter("als_rank", "iterations")
         for (rank, _), group in groupby(sorted(settings, key=shape, reverse=True), key=shape):
             alike = list(group)
-            fitting = (n for n in range(len(alike), 0, -1) if self._can_broadcast(rank * n))
+            fitting = (n for n in range(len(alike), 0, -1) if self._can_broadcast(rank, n))
             size = next(fitting, len(alike))
             yield from (alike[first : first + size] for first in range(0, len(alike), size))
 
-    def _can_broadcast(self, width: int) -> bool:
+    def _can_broadcast(self, rank: int, n_models: int) -> bool:
+        """A measured iteration also collects two errors per model and two counts for each movie."""
+        width = (rank + 2) * n_models + 2
         return self.histories is not None and self.n_movies <= vectors_per_task(self.spark, width)
 
     def _n_blocks(self, cores: float) -> int:
@@ -261,8 +263,8 @@ class _BroadcastFit(Fit):
         summaries = histories.mapInArrow(
             lambda batches: summarise_movies(batches, movies.value, regs), SUMMARIES
         )
-        n_tasks = self._matrix.n_solvers
-        self._set_movies(ridge.stack_and_solve(summaries, "movie_id", self.rank, regs, n_tasks))
+        rank, n_tasks = self.rank, self._matrix.n_solvers
+        self._set_movies(ridge.stack_and_solve(summaries, "movie_id", rank, regs, measure, n_tasks))
 
     def _totals(self) -> tuple[int, list[float], list[float]]:
         objectives, squared_errors = (

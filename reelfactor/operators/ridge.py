@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelfactor.kernels.arrays import index_vectors
 from reelfactor.kernels.least_squares import (
+    MEASURES,
     SOLUTIONS,
     SUMMARIES,
     USER_VECTORS,
@@ -71,36 +72,47 @@ def solve_users(pairs: DataFrame, movies: DataFrame, rank: int, regs: Sequence[f
         known = pairs.join(F.broadcast(movies.select("movie_id")), "movie_id", "semi")
         return solve_user_histories(user_histories(known.repartition("user_id")), shared, regs)
     rows = skew_join(pairs, movies.select("movie_id", "features"), ["movie_id"])
-    return _solve_rows(rows, "user_id", rank, regs).select("user_id", "n_pairs", "features")
+    return solve_rows(rows, "user_id", rank, regs).select("user_id", "n_pairs", "features")
 
 
-def solve_movies(pairs: DataFrame, users: DataFrame, rank: int, regs: Sequence[float]) -> DataFrame:
+def solve_movies(
+    pairs: DataFrame, users: DataFrame, rank: int, regs: Sequence[float], measure: bool = False
+) -> DataFrame:
     """Each movie's solution (see :func:`stack_and_solve`), from pairs whose user has a vector."""
     rows = skew_join(with_held_out(pairs), users.select("user_id", "features"), ["user_id"])
-    return _solve_rows(rows, "movie_id", rank, regs)
+    return solve_rows(rows, "movie_id", rank, regs, measure)
 
 
 def stack_and_solve(
-    summaries: DataFrame, key: str, rank: int, regs: Sequence[float], n_tasks: int | None = None
+    summaries: DataFrame,
+    key: str,
+    rank: int,
+    regs: Sequence[float],
+    measure: bool,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Solve each key from the tasks' summaries. A hot key costs one row per chunk, as any other.
 
-    Gives ``key``, ``n_pairs``, ``features`` and ``n_scored``, and for each model the key's share
-    of the ``objective`` and of the held-out ``squared_error``.
+    Gives ``key``, ``n_pairs`` and ``features``. With ``measure``, also ``n_scored``, and for each
+    model the key's share of the ``objective`` and of the held-out ``squared_error``.
     """
     by_key = summaries.repartition(n_tasks, "key") if n_tasks else summaries.repartition("key")
+    schema = f"{SOLUTIONS}, {MEASURES}" if measure else SOLUTIONS
     return (
         by_key.sortWithinPartitions("key")
-        .mapInArrow(lambda batches: solve_summaries(batches, rank, regs), SOLUTIONS)
+        .mapInArrow(lambda batches: solve_summaries(batches, rank, regs, measure), schema)
         .withColumnRenamed("key", key)
     )
 
 
-def _solve_rows(rows: DataFrame, key: str, rank: int, regs: Sequence[float]) -> DataFrame:
+def solve_rows(
+    rows: DataFrame, key: str, rank: int, regs: Sequence[float], measure: bool = False
+) -> DataFrame:
+    """Solve each ``key`` from its pairs' ``rating``, ``held_out`` and other side's ``features``."""
     summaries = rows.select(F.col(key).alias("key"), "held_out", "rating", "features").mapInArrow(
         lambda batches: summarise_pairs(batches, rank, len(regs)), SUMMARIES
     )
-    return stack_and_solve(summaries, key, rank, regs)
+    return stack_and_solve(summaries, key, rank, regs, measure)
 
 
 def one_row_per_factor(vectors: DataFrame, key: str) -> DataFrame:

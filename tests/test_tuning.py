@@ -87,6 +87,18 @@ def test_iteration_errors_are_near_an_independent_fit_and_exported(spark, sample
     assert list(series["rmse"].items()) == [(row[0], row[-1]) for row in rows]
 
 
+def test_every_count_equals_a_plain_fit_from_the_same_start(spark, odd_dir):
+    train, validation, _ = brute.split(delivered_pairs(odd_dir))
+    ids = spark.createDataFrame(list(brute.pair_counts(train, brute.MOVIE)), "bigint")
+    movies = brute.as_vectors(ids.withColumn("features", random_direction("value", 12, 5)))
+    expected = []
+    for count in range(2, 25, 2):
+        users, movies = brute.fit(train, movies, 0.1, iterations=2)
+        error = brute.rmse(brute.errors(validation, users, movies))
+        expected.append((count, pytest.approx(error, rel=1e-9)))
+    assert tuples(tuning.tune_iterations(spark, odd_dir), "iterations", "rmse") == expected[4:]
+
+
 def test_stopped_iterations_resume_from_the_last_count(spark, odd_dir, tmp_path, iterations_run):
     def sweep(folder, counts):
         iterations_run.done.clear()
