@@ -9,6 +9,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
+def rounded(number: Column, decimals: int) -> Column:
+    """A number rounded just as NumPy does it, so that Spark and the kernels see the same ties."""
+    return F.rint(number * 10.0**decimals) / 10.0**decimals
+
+
 def squared_error(prediction: str = "prediction", truth: str = "rating") -> Column:
     """The squared difference between two columns."""
     difference = F.col(truth) - F.col(prediction)
