@@ -70,7 +70,7 @@ def errors_of_biases(pairs: DataFrame, dampings: Sequence[int] = DAMPINGS) -> Da
         train = residuals.where(~F.col("held_out"))
         biases = written(train.groupBy(key).agg(F.array(*damped).alias("bias")))
         rest = {name: F.col(name) - F.col("bias")[i] for i, name in enumerate(names.values())}
-        residuals = skew_join(residuals, biases, [key]).withColumns(rest).drop("bias")
+        residuals = skew_join(residuals, biases, [key], source=split).withColumns(rest).drop("bias")
     errors = (F.sqrt(F.avg(F.col(name) ** 2)).alias(name) for name in names.values())
     return (
         residuals.where("held_out")

@@ -1,10 +1,15 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
 
+Hot keys are found in a sample, which only steers the plan: a key that it misses or overrates is
+joined just as exactly. Sampling is a job of its own, so it should read only stored rows.
+"""
+
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfactor.limits import is_small, rows_per_task, shuffle_tasks
@@ -17,65 +22,102 @@ _SAMPLED_PER_TASK = 200
 
 
 def skew_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which ``rows`` may have hot keys, null included.
 
-    A join with a side below Spark's own broadcast threshold needs no help. Otherwise each hot
-    key's rows are spread over several tasks, and only their partners are repeated.
+    A join with a side below Spark's own broadcast threshold needs no help. If ``rows`` are costly,
+    name the stored rows that they are made from as the ``source`` to look for hot keys in.
     """
     if is_small(other) or is_small(rows):
         return rows.join(other, list(keys), how)
-    rows, other, salt = _salt_hot_keys(rows, other, keys, "_salt")
-    return rows.join(other, [*keys, *salt], how).drop(*salt)
-
-
-def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which either side, or both, may have hot keys."""
-    if is_small(left) or is_small(right):
-        return left.join(right, list(keys))
-    right, left, salt = _salt_hot_keys(right, left, keys, "_right_salt")
-    return skew_join(left, right, [*keys, *salt]).drop(*salt)
+    return salted_join(rows, other, keys, how, hot_keys(rows if source is None else source, keys))
 
 
-def _salt_hot_keys(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], salt: str
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides, and the further columns to join them on: none if no key of ``rows`` is hot."""
-    hot = _hot_keys(rows, keys)
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None
+) -> DataFrame:
+    """Spread the rows of the :func:`hot_keys` over several tasks, and repeat their partners."""
     if hot is None:
-        return rows, other, []
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys))
-    shares = F.coalesce("_shares", F.lit(1))
-
+        return rows.join(other, list(keys), how)
     # The partition number separates equal rows and, unlike a random number, is the same on retry.
-    share = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), shares)
-    every_share = F.explode(F.sequence(F.lit(0), shares - 1))
-    return (
-        rows.join(hot, same_key, "left").select(*rows.columns, share.alias(salt)),
-        other.join(hot, same_key, "left").select(*other.columns, every_share.alias(salt)),
-        [salt],
-    )
+    share = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), _shares("_n_tasks"))
+    rows = _salted(rows, hot, keys, _salt=share)
+    other = _salted(other, hot, keys, _salt=_every_share("_n_tasks"))
+    return rows.join(other, [*keys, "_salt"], how).drop("_salt")
+
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with more rows than fit a task, if any, and how many tasks each should get."""
+    limit = rows_per_task(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_PER_TASK / limit)
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return _hottest(counts, keys, F.col("count") / (fraction * limit))
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than fit a task, if any, and into how many ``_shares`` to cut each.
 
-    The sample only steers the plan: a key that it misses or overrates is joined just as exactly.
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of stored rows, in which a key with k and m rows is hot if k times m is large.
+
+    Such a key becomes a grid of tasks. Its rows are dealt out in turn, which parts exact copies
+    too; stored rows come in the same order on a retry.
     """
-    spark = rows.sparkSession
-    fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task(spark))
-    n_tasks = F.col("count") / (fraction * rows_per_task(spark))
+    spark = left.sparkSession
+    limit = rows_per_task(spark)
+    fraction = min(1.0, math.sqrt(_SAMPLED_PER_TASK / limit))
+    is_left = F.col("is_left")
+    sides = left.select(*keys, F.lit(True).alias("is_left"))
+    sides = sides.union(right.select(*keys, F.lit(False)))
+    # A side that the sample missed may still have some rows, so each counts one more.
+    k, m = ((F.count_if(side) + 1) / fraction for side in (is_left, ~is_left))
+    sizes = sides.sample(fraction, seed=0).groupBy(*keys).agg(k.alias("_k"), m.alias("_m"))
+    hot = _hottest(sizes, keys, F.col("_k") * F.col("_m") / limit, "_k", "_m")
+    if hot is None:
+        return left.join(right, list(keys))
+
+    n_left = F.least("_n_tasks", F.ceil(F.sqrt(F.col("_n_tasks") * F.col("_k") / F.col("_m"))))
+    n_right = F.ceil(F.col("_n_tasks") / n_left)
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    left = _salted(left, hot, keys, _row=turn % _shares(n_left), _column=_every_share(n_right))
+    right = _salted(right, hot, keys, _column=turn % _shares(n_right), _row=_every_share(n_left))
+    # Few bytes make many rows here, so adaptive execution must not merge the tasks again.
+    cell = [*keys, "_row", "_column"]
+    left, right = (side.repartition(shuffle_tasks(spark), *cell) for side in (left, right))
+    return left.join(right, cell).drop("_row", "_column")
+
+
+def _hottest(
+    sizes: DataFrame, keys: Sequence[str], n_tasks: Column, *kept: str
+) -> DataFrame | None:
+    spark = sizes.sparkSession
     hottest = (
-        rows.select(*(F.col(key).alias(f"_hot_{key}") for key in keys))
-        .sample(fraction, seed=0)
-        .groupBy(*(f"_hot_{key}" for key in keys))
-        .count()
-        .where(n_tasks > 1)
-        .orderBy(F.desc("count"))
+        sizes.where(n_tasks > 1)
+        .orderBy(n_tasks.desc())
         .limit(_SALTED_KEYS)
-        .withColumn("_shares", F.least(F.ceil(n_tasks), F.lit(shuffle_tasks(spark))))
-        .drop("count")
+        .select(
+            *(F.col(key).alias(f"_hot_{key}") for key in keys),
+            F.least(F.ceil(n_tasks), F.lit(4 * shuffle_tasks(spark))).alias("_n_tasks"),
+            *kept,
+        )
     )
     found = hottest.toArrow()
     return F.broadcast(spark.createDataFrame(found, hottest.schema)) if found.num_rows else None
+
+
+def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], **salts: Column) -> DataFrame:
+    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys))
+    salted = rows.join(hot, same_key, "left")
+    for name, salt in salts.items():
+        salted = salted.withColumn(name, salt)
+    return salted.select(*rows.columns, *salts)
+
+
+def _shares(count: Column | str) -> Column:
+    return F.coalesce(count, F.lit(1))
+
+
+def _every_share(count: Column | str) -> Column:
+    return F.explode(F.sequence(F.lit(0), _shares(count) - 1))

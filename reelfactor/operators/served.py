@@ -32,7 +32,7 @@ def errors_by_model(served: DataFrame, pairs: DataFrame) -> DataFrame:
     finite = F.when(is_finite(F.col("prediction")), F.col("prediction")).alias("prediction")
     predictions = served.select("prediction_id", "model_name", *PAIR, finite).distinct()
     return (
-        skew_join(predictions, pairs, PAIR, "left")
+        skew_join(predictions, pairs, PAIR, "left", source=served)
         .groupBy("model_name")
         .agg(
             F.count("*").alias("n_served"),

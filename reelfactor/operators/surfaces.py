@@ -79,6 +79,7 @@ def best_cells(cells: DataFrame) -> DataFrame:
 
 def slices_at_best(cells: DataFrame) -> DataFrame:
     """The cells that differ from their sweep's best only in rank, or only in reg."""
+    cells = written(cells)
     best = best_cells(cells).select("sweep_id", F.struct("als_rank", "reg", "rmse").alias("best"))
     slices = F.array(
         F.when(F.col("reg") == F.col("best.reg"), "rank"),
@@ -95,7 +96,7 @@ def slices_at_best(cells: DataFrame) -> DataFrame:
 
 def rank_trends(cells: DataFrame) -> DataFrame:
     """Per sweep and reg, whether the error falls with every step up in rank, and where it stops."""
-    steps = with_previous(cells, ["sweep_id", "reg"], ["als_rank"], "rmse", "before")
+    steps = with_previous(written(cells), ["sweep_id", "reg"], ["als_rank"], "rmse", "before")
     first_break = F.min(F.when(F.col("rmse") >= F.col("before"), F.col("als_rank")))
     return steps.groupBy("sweep_id", "reg").agg(
         F.count("*").alias("n_ranks"),
@@ -130,7 +131,7 @@ def missing_settings(sheets: DataFrame) -> DataFrame:
 
 def convergence(series: DataFrame) -> DataFrame:
     """Each point with its change, whether it is in the expected band, and whether it is settled."""
-    error, count = F.col("rmse"), F.col("iterations")
+    series, error, count = written(series), F.col("rmse"), F.col("iterations")
     lowest = series.groupBy("sweep_id").agg(F.min(error).alias("lowest"))
     last_unsettled = F.max(F.when(error > SETTLED_WITHIN * F.col("lowest"), count))
     sweeps = (
