@@ -4,12 +4,22 @@ A pair is *scored* if there is a prediction for it. Errors cover only scored pai
 with ``n_scored``, and are null if that is 0. Predictions are never clipped to the star scale.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelfactor.functions.metrics import error_summary
 from reelfactor.operators import baselines, evaluation, served
+from reelfactor.operators.neighbours import predict_from_neighbours
 from reelfactor.operators.recommendations import with_titles
+from reelfactor.operators.splits import hold_out_validation
 from reelfactor.sources.models import read_model
 from reelfactor.sources.tables import rated_pairs, read_table
+from reelfactor.sources.versions import publish_table
+from reelfactor.sources.workspace import new_folder, written
+
+log = logging.getLogger(__name__)
 
 
 def stored_model_rmse(
@@ -21,7 +31,7 @@ def stored_model_rmse(
     its two vectors. It is what a fit minimises, so it shows how much a refit could gain.
     """
     model = read_model(spark, data_dir, models_dir)
-    return evaluation.overall_error(rated_pairs(spark, data_dir), model)
+    return evaluation.overall_error(read_table(spark, data_dir, "ratings"), model)
 
 
 def rmse_by_user_activity(
@@ -32,7 +42,7 @@ def rmse_by_user_activity(
     One row for the users with 1, 2-3, 4-7, ... pairs; ``activity_from`` is the lower end.
     """
     model = read_model(spark, data_dir, models_dir)
-    return evaluation.errors_by_activity(rated_pairs(spark, data_dir), model)
+    return evaluation.errors_by_activity(read_table(spark, data_dir, "ratings"), model)
 
 
 def rmse_by_movie(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
@@ -41,7 +51,7 @@ def rmse_by_movie(spark: SparkSession, data_dir: str, models_dir: str | None = N
     One row per rated movie, with the mean rating and mean prediction of its scored pairs.
     """
     model = read_model(spark, data_dir, models_dir)
-    errors = evaluation.errors_by_movie(rated_pairs(spark, data_dir), model)
+    errors = evaluation.errors_by_movie(read_table(spark, data_dir, "ratings"), model)
     return with_titles(errors, read_table(spark, data_dir, "movies")).select(
         "movie_id", "title", "n_total", "n_scored", "mean_rating", "mean_prediction", "rmse"
     )
@@ -56,7 +66,7 @@ def prediction_calibration(
     the mean rating that such pairs really got and the number of predictions beyond the scale.
     """
     model = read_model(spark, data_dir, models_dir)
-    return evaluation.calibration(rated_pairs(spark, data_dir), model)
+    return evaluation.calibration(read_table(spark, data_dir, "ratings"), model)
 
 
 def approx_error_quantiles(
@@ -67,7 +77,7 @@ def approx_error_quantiles(
     One row each for the percentiles 50, 75, 90, 95 and 99, right to a tenth of a percentile.
     """
     model = read_model(spark, data_dir, models_dir)
-    return evaluation.error_quantiles(rated_pairs(spark, data_dir), model)
+    return evaluation.error_quantiles(read_table(spark, data_dir, "ratings"), model)
 
 
 def ranking_quality(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
@@ -98,6 +108,24 @@ def bias_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.errors_of_biases(rated_pairs(spark, data_dir))
 
 
+def neighbourhood_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Validation ratings as the factor model's classic rival predicts them, from similar movies.
+
+    One row per validation pair whose user and movie occur in train. Up to 20 of the user's train
+    movies serve as neighbours. ``neighbourhood_errors`` reports the error and the unscored pairs.
+    """
+    output_dir = output_dir or new_folder(spark)
+    split = written(hold_out_validation(rated_pairs(spark, data_dir)))
+    predictions = written(predict_from_neighbours(split))
+    errors = predictions.agg(*error_summary())
+    errors = errors.withColumn("n_unscored", F.col("n_total") - F.col("n_scored"))
+    errors = publish_table(errors, f"{output_dir}/neighbourhood_errors")
+    log.info("neighbourhood model on validation: %s", errors.first().asDict())
+    return predictions.where(F.col("prediction").isNotNull())
+
+
 def join_truth_and_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finite logged prediction beside every valid rating of its pair, with the squared error.
 

@@ -1,14 +1,19 @@
 """Checking, collapsing, numbering and splitting the stored ratings before training."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfactor.operators import profiles
+from reelfactor.operators.cores import dense_core, matrix_size
 from reelfactor.operators.pairs import PAIR, collapse_ratings, dense_ids
 from reelfactor.operators.splits import with_random_split, with_stable_split
 from reelfactor.sources.tables import rated_pairs, read_table
 from reelfactor.sources.versions import VersionedFolder, publish_table, write_table
-from reelfactor.sources.workspace import new_folder
+from reelfactor.sources.workspace import new_folder, written
+
+log = logging.getLogger(__name__)
 
 
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +34,24 @@ def collapse_repeated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def prune_sparse_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_pairs: int = 20
+) -> DataFrame:
+    """The pairs left when users and movies with too few are dropped, again and again.
+
+    So few ratings can't support a vector. ``core_ratings`` keeps what is left, each pair with its
+    user's and its movie's count, and records how many pairs, users and movies were ``dropped``.
+    """
+    pairs = written(rated_pairs(spark, data_dir))
+    folder = VersionedFolder(spark, f"{output_dir or new_folder(spark)}/core_ratings")
+    with folder.publish(min_pairs=min_pairs) as version:
+        core = write_table(dense_core(pairs, min_pairs), version.path)
+        before, after = matrix_size(pairs), matrix_size(core)
+        version.details["dropped"] = {name: before[name] - after[name] for name in before}
+    log.info("dropped %s, kept %s", version.details["dropped"], after)
+    return core
+
+
 def dense_id_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Gapless 32-bit numbers for user and movie ids, for tools that index a matrix by them.
 

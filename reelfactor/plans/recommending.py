@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from reelfactor.model import BEST_SETTING
 from reelfactor.operators import recommendations
 from reelfactor.operators.als import RatingMatrix
+from reelfactor.operators.explanations import explained_lists
 from reelfactor.operators.pairs import highest_ratings, sightings, valid_events
 from reelfactor.operators.recommendations import TIE_DECIMALS, titled_lists, with_titles
 from reelfactor.operators.ridge import solve_users
 from reelfactor.operators.scoring import answer_requests
-from reelfactor.operators.toplists import LIST_SIZE, best_movies, best_users
+from reelfactor.operators.toplists import LIST_SIZE, best_movies, best_users, nearly_best_movies
 from reelfactor.plans.loading import admit_movies, admit_ratings
 from reelfactor.plans.training import fit_and_save
 from reelfactor.sources.lines import read_lines
 from reelfactor.sources.models import read_model, read_side
-from reelfactor.sources.tables import read_table, table_path
+from reelfactor.sources.tables import read_stored_model, read_table, table_path
 from reelfactor.sources.versions import VersionedFolder, publish_table, write_table
 from reelfactor.sources.workspace import new_folder
 
@@ -35,12 +36,14 @@ def recommend_from_files(
     movies_path: str,
     output_dir: str,
     list_size: int = LIST_SIZE,
+    header: str | None = None,
 ) -> DataFrame:
     """From rating and catalogue files, train the best setting and list unseen movies for all.
 
     The scores come from the model as saved in ``models``. A rerun replaces ``lists`` whole.
+    ``header`` is that of the rating files, as in :func:`load_rating_files`.
     """
-    events = admit_ratings(read_lines(spark, ratings_path), output_dir)
+    events = admit_ratings(read_lines(spark, ratings_path), output_dir, header)
     movies = admit_movies(read_lines(spark, movies_path), output_dir)
     with RatingMatrix(highest_ratings(events)) as matrix:
         model = fit_and_save(matrix, BEST_SETTING, output_dir)
@@ -66,8 +69,9 @@ def score_pairs(
 
     ``predictions`` keeps the other requests too, in a folder per outcome, and records their counts.
     """
-    requests = read_table(spark, data_dir, "score_requests").drop("requested_at").distinct()
-    answers = answer_requests(requests, read_model(spark, data_dir, models_dir))
+    requests = read_table(spark, data_dir, "score_requests").drop("requested_at")
+    model = read_model(spark, data_dir, models_dir)
+    answers = answer_requests(requests.distinct(), model, source=requests)
     is_scored = F.col("outcome") == "scored"
     predictions = VersionedFolder(spark, f"{output_dir or new_folder(spark)}/predictions")
     with predictions.publish() as version:
@@ -88,11 +92,11 @@ def top_movies_per_user(
 def approx_top_movies(
     spark: SparkSession, data_dir: str, models_dir: str | None = None
 ) -> DataFrame:
-    """Nearly the ten best movies for every user, scoring only movies that tend to reach lists.
+    """Nearly the ten best movies for every user, without scoring the most ordinary movies.
 
-    Every score is the true one, but about one row in 25 may hold a next-best movie.
+    Every score is the true one, but a few rows in a hundred may hold a next-best movie.
     """
-    return recommendations.nearly_best_movies(read_model(spark, data_dir, models_dir))
+    return nearly_best_movies(read_model(spark, data_dir, models_dir))
 
 
 def top_unseen_with_titles(
@@ -185,5 +189,43 @@ def catalogue_exposure(
     return recommendations.exposure(read_model(spark, data_dir, models_dir), ratings, movies)
 
 
+def list_turnover(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """How much of each user's list would change if the candidate model were promoted.
+
+    The candidate is in ``candidate_user_factors`` and ``candidate_movie_factors``. ``n_kept``
+    movies are in both lists, ``n_moved`` of them at different places, and ``turnover`` is the share
+    of the longer list that isn't kept; it is null if both are empty.
+    """
+    stored = read_model(spark, data_dir, models_dir)
+    candidate = read_stored_model(spark, data_dir, prefix="candidate_")
+    return recommendations.turnover(stored, candidate, read_table(spark, data_dir, "ratings"))
+
+
+def explain_recommendations(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """Every user's ten unseen movies, each with the rated movie that speaks most for it.
+
+    Were the user's vector refitted to their ratings, a movie would get ``refit_score``, a sum with
+    one term per rating. The largest is the ``contribution`` of ``because_movie_id``, compared at
+    six decimals. All these are null for a user who has rated no movie of the model.
+    """
+    ratings, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
+    lists = explained_lists(read_model(spark, data_dir, models_dir), ratings)
+    reasons = lists.withColumns(
+        {"listed_id": F.col("movie_id"), "movie_id": F.col("because_movie_id")}
+    )
+    return with_titles(reasons, movies).select(
+        "user_id",
+        "place",
+        F.col("listed_id").alias("movie_id"),
+        "score",
+        "because_movie_id",
+        F.col("title").alias("because_title"),
+        "contribution",
+        "refit_score",
+    )
+
+
 def _request_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("list_requests", "ratings", "movies")]

@@ -20,6 +20,8 @@ SCHEMAS = {
     "movie_lines": "line_id bigint, line_text string",
     "user_factors": "user_id bigint, features array<float>",
     "movie_factors": "movie_id bigint, features array<float>",
+    "candidate_user_factors": "user_id bigint, features array<float>",
+    "candidate_movie_factors": "movie_id bigint, features array<float>",
     "score_requests": (
         "request_id bigint, user_id bigint, movie_id bigint, requested_at timestamp_ntz"
     ),
@@ -68,10 +70,10 @@ def read_vectors(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).where(is_usable("features", STORED_RANK))
 
 
-def read_stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
-    """The model kept in the tables ``user_factors`` and ``movie_factors``."""
-    users = read_vectors(spark, data_dir, "user_factors")
-    movies = read_vectors(spark, data_dir, "movie_factors")
+def read_stored_model(spark: SparkSession, data_dir: str, prefix: str = "") -> FactorModel:
+    """The model in the tables ``user_factors`` and ``movie_factors``, or those with a prefix."""
+    users = read_vectors(spark, data_dir, f"{prefix}user_factors")
+    movies = read_vectors(spark, data_dir, f"{prefix}movie_factors")
     return FactorModel(users, movies, STORED_RANK)
 
 

@@ -110,6 +110,8 @@ def odd_tables():
         "served_predictions": _served(draw, ratings),
         "grid_sheets": _grid_sheets(draw),
         "iteration_sheets": _iteration_sheets(draw),
+        "candidate_user_factors": _vectors(draw, [*USERS[:3], *USERS[8:22], 778]),
+        "candidate_movie_factors": _vectors(draw, MOVIES[::-1]),
     }
 
 

@@ -1,8 +1,10 @@
+from itertools import groupby
+
 import numpy as np
 import pytest
 
 from reelfactor.model import FactorModel
-from reelfactor.operators.recommendations import nearly_best_movies
+from reelfactor.operators.toplists import best_movies, nearly_best_movies
 from reelfactor.plans import loading_sql, recommending
 from reelfactor.sources.models import ModelStore
 from reelfactor.sources.versions import VersionedFolder, read_published
@@ -12,8 +14,8 @@ from tests.brute_force import MOVIE, USER
 from tests.support import assert_same_rows, final_plan, run_sql, tuples
 
 
-def stored_model(data_dir):
-    return [brute.stored_vectors(data_dir, name) for name in ("user_factors", "movie_factors")]
+def stored_model(data_dir, prefix=""):
+    return [brute.stored_vectors(data_dir, f"{prefix}{side}_factors") for side in ("user", "movie")]
 
 
 def test_lists_from_files_are_the_saved_models_best_unseen(spark, any_dir, output_dir):
@@ -56,19 +58,22 @@ def test_nearly_best_lists_are_mostly_hits_with_true_scores(spark, sample_dir):
     users, movies = stored_model(sample_dir)
     lists = recommending.approx_top_movies(spark, sample_dir)
     rows = tuples(lists)
-    listed = {movie: movies[movie] for _, _, movie, _ in rows}
-    brute.assert_same_lists(lists, brute.top_lists(users, listed))
+    expected = []
+    for user, own in groupby(rows, key=lambda row: row[0]):
+        expected += brute.top_lists({user: users[user]}, {row[2]: movies[row[2]] for row in own})
+    brute.assert_same_lists(lists, expected)
     lowest = {user: score for user, _, _, score in brute.top_lists(users, movies)}
     assert len(rows) == 10 * len(users)
     assert 0.93 < np.mean([score >= lowest[user] for user, _, _, score in rows]) < 1
 
 
-def test_nearly_best_lists_are_exact_when_no_shortlist_will_do(spark):
-    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(300, 40))))
+def test_nearly_best_lists_find_movies_that_suit_just_one_user(spark):
+    vectors = np.random.default_rng(0).normal(size=(300, 40))
+    vectors = dict(enumerate(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
     rows = [(key, vector.tolist()) for key, vector in vectors.items()]
     users = spark.createDataFrame(rows, "user_id bigint, features array<double>")
     model = FactorModel(users, users.withColumnRenamed("user_id", "movie_id"), 40)
-    lists = nearly_best_movies(model, list_size=1, n_probes=50)
+    lists = nearly_best_movies(model, list_size=1)
     brute.assert_same_lists(lists, brute.top_lists(vectors, vectors, size=1))
 
 
@@ -77,6 +82,55 @@ def test_nearly_best_lists_of_few_odd_users_are_exact(spark, odd_dir, any_plan):
     brute.assert_same_lists(lists, brute.top_lists(*stored_model(odd_dir)))
 
 
+def test_scores_halfway_between_two_roundings_tie_alike_in_every_plan(spark, any_plan):
+    vectors = [(1, [0.007812]), (2, [0.0078125]), *((n, [-1.0]) for n in range(3, 40))]
+    movies = spark.createDataFrame(vectors, "movie_id bigint, features array<double>")
+    users = spark.createDataFrame([(1, [1.0])], "user_id bigint, features array<double>")
+    lists = best_movies(FactorModel(users, movies, rank=1), list_size=2, decimals=6)
+    assert tuples(lists, "place", "movie_id") == [(1, 1), (2, 2)]
+
+
+def test_turnover_equals_brute_force(spark, any_dir):
+    seen, places = {row[:2] for row in brute.read_rows(any_dir, "ratings")}, []
+    for prefix in "", "candidate_":
+        users, movies = stored_model(any_dir, prefix)
+        places.append({user: {} for user in users})
+        for user, place, movie, _ in brute.top_lists(users, movies, seen):
+            places[-1][user][movie] = place
+    expected = []
+    for user in sorted(places[0] | places[1]):
+        old, new = (lists.get(user, {}) for lists in places)
+        kept, longer = old.keys() & new.keys(), max(len(old), len(new))
+        counts = len(old), len(new), len(kept), sum(old[movie] != new[movie] for movie in kept)
+        expected.append((user, *counts, 1 - len(kept) / longer if longer else None))
+    assert tuples(recommending.list_turnover(spark, any_dir)) == expected
+
+
+def test_explanations_equal_brute_force(spark, any_dir):
+    users, movies = stored_model(any_dir)
+    titles = {movie: title for movie, title, _ in brute.read_rows(any_dir, "movies")}
+    histories = {user: {} for user in users}
+    for (user, movie), rating in sorted(brute.highest_pairs(any_dir).items()):
+        if user in users and movie in movies:
+            histories[user][movie] = rating
+    lists = recommending.explain_recommendations(spark, any_dir).cache()
+    seen = {row[:2] for row in brute.read_rows(any_dir, "ratings")}
+    brute.assert_same_lists(lists, brute.top_lists(users, movies, seen))
+
+    for row in lists.collect():
+        expected, history = (None,) * 4, histories[row.user_id]
+        if history:
+            rated = np.array([movies[movie] for movie in history])
+            system = rated.T @ rated + 0.05 * len(rated) * np.eye(14)
+            terms = list(history.values()) * (rated @ np.linalg.solve(system, movies[row.movie_id]))
+            largest = terms.round(6).argmax()
+            because = list(history)[largest]
+            numbers = map(pytest.approx, (terms[largest], terms.sum()))
+            expected = because, titles.get(because), *numbers
+        assert row[4:] == expected
+    lists.unpersist()
+
+
 def test_a_rerun_replaces_the_lists_whole(spark, sample_dir, odd_dir, output_dir):
     recommending.top_unseen_with_titles(spark, sample_dir, output_dir)
     second = recommending.top_unseen_with_titles(spark, odd_dir, output_dir)

@@ -1,15 +1,22 @@
 """Hot keys and huge groups: the results of plain joins and windows, from balanced tasks."""
 
+import re
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelfactor.limits import ROWS_PER_TASK
 from reelfactor.model import FactorModel
+from reelfactor.operators import toplists
 from reelfactor.operators.joins import many_to_many_join, skew_join
 from reelfactor.operators.ordering import with_position, with_previous, with_total_before
 from reelfactor.operators.scoring import predict
-from tests.support import assert_same_rows, session_settings
+from reelfactor.plans.evaluating import stored_model_rmse
+from reelfactor.plans.recommending import top_unseen_with_titles
+from reelfactor.sources.tables import read_stored_model
+from tests.support import assert_same_rows, final_plan, session_settings
 
 N_ROWS = 6000
 
@@ -48,6 +55,48 @@ def test_copies_on_both_sides_multiply_in_many_tasks(rows):
     assert largest_share(joined) < largest_share(plain) / 2
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
+def test_exact_copies_of_one_pair_multiply_in_many_tasks_by_default(spark, broadcast_limit):
+    side = spark.range(6000, numPartitions=1).selectExpr("greatest(id - 3999, 0) AS key")
+    limits = {ROWS_PER_TASK: "1000000", "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with session_settings(spark, limits):
+        joined = many_to_many_join(side, side, ["key"]).withColumn("task", F.spark_partition_id())
+        counts = joined.groupBy("task", "key").count().toPandas()
+    assert counts.groupby("key")["count"].sum().tolist() == [4000 * 4000] + [1] * 2000
+    assert counts["count"].max() < 4000 * 4000 / 4
+
+
+def test_ratings_are_shuffled_once_to_be_collapsed_and_given_user_vectors(spark, sample_dir):
+    model, probes = read_stored_model(spark, sample_dir), []
+    sample = type(model.users).sample
+
+    def watched(rows, *arguments, **options):
+        probes.append(final_plan(rows))
+        return sample(rows, *arguments, **options)
+
+    with session_settings(spark, {ROWS_PER_TASK: "1000000"}):
+        with patch.object(type(model.users), "sample", watched):
+            plan = final_plan(stored_model_rmse(spark, sample_dir)).split("== Initial Plan ==")[0]
+    assert probes and not any("Exchange" in probe for probe in probes)
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)#\w+, [0-9]+\)", plan)
+    assert sorted(shuffled_by) == ["movie_id", "movie_id", "user_id", "user_id"]
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_each_user_is_scored_once_for_titled_lists(spark, sample_dir, monkeypatch):
+    n_scored, kernel = spark.sparkContext.accumulator(0), toplists.movies_for_users
+
+    def counting(batches, movies, decimals):
+        for batch in batches:
+            n_scored.add(len(batch))
+            yield from kernel([batch], movies, decimals)
+
+    monkeypatch.setattr(toplists, "movies_for_users", counting)
+    with session_settings(spark, {ROWS_PER_TASK: "1000000"}):
+        top_unseen_with_titles(spark, sample_dir)
+    assert n_scored.value == read_stored_model(spark, sample_dir).users.count()
+
+
 def test_a_very_active_user_is_scored_in_many_tasks(spark, rows):
     pairs = rows.select(F.col("key").alias("user_id"), F.col("id").alias("movie_id"))
     features = F.array(F.lit(2.0)).alias("features")
