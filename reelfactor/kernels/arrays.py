@@ -85,10 +85,3 @@ def in_chunks(
             waiting, size = [], 0
     if waiting:
         yield pa.concat_batches(waiting)
-
-
-def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch with its equal rows reduced to one."""
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()

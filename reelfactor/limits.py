@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.reelfactor.broadcastBytes"
+BYTES_PER_BATCH = "spark.reelfactor.bytesPerBatch"
 ROWS_PER_TASK = "spark.reelfactor.rowsPerTask"
 
 
@@ -11,6 +12,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 
+def bytes_per_batch(spark: SparkSession) -> int:
+    """The most bytes of arrived files that a stream takes into one batch, but at least one file."""
+    return int(spark.conf.get(BYTES_PER_BATCH, str(32 << 30)))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

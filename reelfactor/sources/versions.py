@@ -41,7 +41,7 @@ class VersionedFolder:
 
         The block may add to the version's ``details``.
         """
-        number = max(self._numbers(), default=0) + 1
+        number = max(self.numbered("v", self.root), default=0) + 1
         version = Version(number, self.path(number), details)
         yield version
         self._create(f"{version.path}/{_DETAILS}", json.dumps(version.details))
@@ -65,7 +65,7 @@ class VersionedFolder:
 
     def newest_first(self, **details) -> Iterator[Version]:
         """The published versions that were recorded with these details."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in sorted(self.numbered("v", self.root), reverse=True):
             version = self.get(number)
             if version and details.items() <= version.details.items():
                 yield version
@@ -78,12 +78,13 @@ class VersionedFolder:
         """The subfolder of the version with this number."""
         return f"{self.root}/v{number:06d}"
 
-    def _numbers(self) -> list[int]:
-        root = self._hadoop_path(self.root)
-        if not self._files.exists(root):
+    def numbered(self, prefix: str, folder: str) -> list[int]:
+        """The numbers in the names of a folder's entries that consist of the prefix and digits."""
+        path = self._hadoop_path(folder)
+        if not self._files.exists(path):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(root))
-        return [int(name[1:]) for name in names if re.fullmatch(r"v[0-9]+", name)]
+        names = (entry.getPath().getName() for entry in self._files.listStatus(path))
+        return [int(name[len(prefix) :]) for name in names if re.fullmatch(f"{prefix}[0-9]+", name)]
 
     def _create(self, path: str, text: str) -> None:
         overwrite = False

@@ -2,5 +2,6 @@
 
 Each job has a ``start_*`` function that takes streaming DataFrames and returns the running query,
 and a ``stream_*`` function that catches up with the service's tables and returns the result.
-Rows count however late they come, so no job sets a watermark.
+Rows count however late they come, so no job sets a watermark. None keeps streaming state either:
+what a batch must know of earlier ones, it looks up in the few buckets of a table that it touches.
 """

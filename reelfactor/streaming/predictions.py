@@ -1,32 +1,57 @@
 """Answering requests and watching prediction errors as events arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelfactor.functions.metrics import squared_error
 from reelfactor.model import FactorModel
+from reelfactor.operators.joins import many_to_many_join, skew_join
 from reelfactor.operators.pairs import PAIR, valid_events
 from reelfactor.operators.scoring import answer_requests
 from reelfactor.operators.served import checkable
+from reelfactor.sources.increments import IncrementalTable
 from reelfactor.sources.models import read_model
-from reelfactor.sources.workspace import cached, new_folder
-from reelfactor.streaming.sinks import StreamTable, start_stream
-from reelfactor.streaming.sources import first_arrivals, stream_table
+from reelfactor.sources.workspace import new_folder, written
+from reelfactor.streaming.sinks import start_stream
+from reelfactor.streaming.sources import stream_table
 
 # A rating answers a prediction if it follows within this many days.
 OUTCOME_DAYS = 7
 
-ANSWERS = StreamTable(
+_WEEK = f"INTERVAL '{OUTCOME_DAYS}' DAY"
+_EVENT = [*PAIR, "rating", "rated_at"]
+_SERVED = ["prediction_id", "model_name", *PAIR, "prediction", "served_at"]
+
+# Requests are numbered on arrival and most events are recent, so a batch touches few buckets.
+_BY_ARRIVAL = "pmod(shiftright(request_id, 24), 256)"
+_BY_MONTH = "pmod(12 * year({0}) + month({0}), 256)"
+
+ANSWERS = IncrementalTable(
     "answers",
     "request_id bigint, user_id bigint, movie_id bigint, outcome string, prediction double",
+    bucket=_BY_ARRIVAL,
 )
-DAILY_ERRORS = StreamTable(
+COUNTED_EVENTS = IncrementalTable(
+    "counted_events",
+    "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz",
+    bucket=_BY_MONTH.format("rated_at"),
+)
+MATCHED_EVENTS = replace(COUNTED_EVENTS, name="matched_events")
+MATCHED_PREDICTIONS = IncrementalTable(
+    "matched_predictions",
+    "prediction_id bigint, model_name string, user_id bigint, movie_id bigint, "
+    "prediction double, served_at timestamp_ntz",
+    bucket=_BY_MONTH.format("served_at"),
+)
+DAILY_ERRORS = IncrementalTable(
     "daily_errors",
     "rated_on date, n_total bigint, n_scored bigint, squared_error double, rmse double",
     keys=("rated_on",),
 )
-OUTCOMES = StreamTable(
+OUTCOMES = IncrementalTable(
     "prediction_outcomes",
     "prediction_id bigint, rated_at timestamp_ntz, rating double, model_name string, "
     "user_id bigint, movie_id bigint, prediction double, squared_error double",
@@ -39,11 +64,10 @@ def start_scoring(
     """Append one row to ``ANSWERS`` for every request, however often it is sent."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            ANSWERS.write(answer_requests(batch, model), output_dir, batch_id)
+        new = ANSWERS.unknown(batch.select("request_id", *PAIR), output_dir, ["request_id"])
+        ANSWERS.write(answer_requests(new, model, source=batch), output_dir, batch_id)
 
-    new_requests = first_arrivals(requests.select("request_id", *PAIR))
-    return start_stream(new_requests, write_batch, f"{output_dir}/checkpoints/scoring", interval)
+    return start_stream(requests, write_batch, f"{output_dir}/checkpoints/scoring", interval)
 
 
 def start_daily_errors(
@@ -51,25 +75,25 @@ def start_daily_errors(
 ) -> StreamingQuery:
     """Keep the model's coverage and error per day of rating in ``DAILY_ERRORS``.
 
-    The table holds sums, so a late event corrects its day without earlier events being read.
+    The table holds sums, so a late event corrects its day without earlier ones being scored again.
     """
     sums = ("n_total", "n_scored", "squared_error")
 
-    def write_batch(events: DataFrame, batch_id: int) -> None:
-        with cached(events):
-            added = answer_requests(events, model).select(
-                F.col("rated_at").cast("date").alias("rated_on"),
-                F.lit(1).alias("n_total"),
-                F.col("prediction").isNotNull().cast("int").alias("n_scored"),
-                squared_error().alias("squared_error"),
-            )
-            days = (
-                added.unionByName(DAILY_ERRORS.read(events.sparkSession, output_dir).drop("rmse"))
-                .groupBy("rated_on")
-                .agg(*(F.sum(name).alias(name) for name in sums))
-                .withColumn("rmse", F.sqrt(F.try_divide("squared_error", "n_scored")))
-            )
-            DAILY_ERRORS.write(days, output_dir, batch_id)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        events = _add_new(COUNTED_EVENTS, batch, _EVENT, output_dir, batch_id)
+        added = answer_requests(events, model).select(
+            F.col("rated_at").cast("date").alias("rated_on"),
+            F.lit(1).alias("n_total"),
+            F.col("prediction").isNotNull().cast("int").alias("n_scored"),
+            squared_error().alias("squared_error"),
+        )
+        days = (
+            added.unionByName(DAILY_ERRORS.read(batch.sparkSession, output_dir).drop("rmse"))
+            .groupBy("rated_on")
+            .agg(*(F.sum(name).alias(name) for name in sums))
+            .withColumn("rmse", F.sqrt(F.try_divide("squared_error", "n_scored")))
+        )
+        DAILY_ERRORS.write(days, output_dir, batch_id)
 
     checkpoint_dir = f"{output_dir}/checkpoints/daily_errors"
     return start_stream(_timed_events(ratings), write_batch, checkpoint_dir, interval)
@@ -80,25 +104,33 @@ def start_outcomes(
 ) -> StreamingQuery:
     """Append to ``OUTCOMES`` each prediction with each rating of its pair in the following week.
 
-    The calendar week is part of the join key. A busy pair's history is thus spread over many
-    state partitions, and a rating is compared with two weeks of predictions instead of all.
+    A batch's new predictions meet all ratings so far, and its new ratings the earlier predictions,
+    so every match is made once. The calendar week is part of the join key: a rating is compared
+    with two weeks of its pair's predictions instead of all.
     """
-    served_at, rated_at = F.col("served_at"), F.col("rated_at")
-    deadline = served_at + F.expr(f"INTERVAL '{OUTCOME_DAYS}' DAY")
-    weeks_reached = F.explode(F.array(_week_of(served_at), _week_of(deadline)))
-    matches = (
-        first_arrivals(checkable(served).where(served_at.isNotNull()))
-        .withColumn("week", weeks_reached)
-        .join(_timed_events(ratings).withColumn("week", _week_of(rated_at)), [*PAIR, "week"])
-        .where(rated_at.between(served_at, deadline))
-        .withColumn("squared_error", squared_error())
-        .drop("week", "served_at")
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        OUTCOMES.write(batch, output_dir, batch_id)
+        logged = batch.where(F.col("served_at").isNotNull()).select(*_SERVED)
+        logged = _add_new(MATCHED_PREDICTIONS, logged, ["prediction_id"], output_dir, batch_id)
+        events = batch.where(F.col("rated_at").isNotNull()).select(*_EVENT)
+        events = _add_new(MATCHED_EVENTS, events, _EVENT, output_dir, batch_id)
+
+        def partners(table: IncrementalTable, new: DataFrame, times: str, last: int) -> DataFrame:
+            """The table's rows up to the last batch that have a new row's pair and are near it."""
+            near, so_far = new.selectExpr(times), F.col("batch_id") <= last
+            rows = table.read(new.sparkSession, output_dir, lambda rows: rows.where(so_far), near)
+            return written(skew_join(rows, new.select(*PAIR).distinct(), PAIR, "semi"))
 
-    return start_stream(matches, write_batch, f"{output_dir}/checkpoints/outcomes", interval)
+        after = f"explode(array(served_at, served_at + {_WEEK})) AS rated_at"
+        matches = _within_week(logged, partners(MATCHED_EVENTS, logged, after, batch_id))
+        if batch_id > 0:
+            before = f"explode(array(rated_at - {_WEEK}, rated_at)) AS served_at"
+            earlier = partners(MATCHED_PREDICTIONS, events, before, batch_id - 1)
+            matches = matches.unionByName(_within_week(earlier, events))
+        OUTCOMES.write(matches, output_dir, batch_id)
+
+    both = checkable(served).unionByName(_timed_events(ratings), allowMissingColumns=True)
+    return start_stream(both, write_batch, f"{output_dir}/checkpoints/outcomes", interval)
 
 
 def stream_score_requests(
@@ -143,9 +175,27 @@ def stream_prediction_outcomes(
 
 
 def _timed_events(ratings: DataFrame) -> DataFrame:
-    """Each valid rating event that has a time, once, on whichever days it was loaded."""
-    events = valid_events(ratings).where(F.col("rated_at").isNotNull())
-    return first_arrivals(events.select(*PAIR, "rating", "rated_at"))
+    """The valid rating events that have a time, on whichever days they were loaded."""
+    return valid_events(ratings).where(F.col("rated_at").isNotNull()).select(*_EVENT)
+
+
+def _add_new(
+    table: IncrementalTable, rows: DataFrame, identity: list[str], output_dir: str, batch_id: int
+) -> DataFrame:
+    """Append the rows that arrive for the first time, and return them."""
+    return table.write(table.unknown(rows, output_dir, identity), output_dir, batch_id)
+
+
+def _within_week(logged: DataFrame, events: DataFrame) -> DataFrame:
+    served_at, rated_at = F.col("served_at"), F.col("rated_at")
+    deadline = served_at + F.expr(_WEEK)
+    logged = logged.withColumn("week", F.explode(F.array(_week_of(served_at), _week_of(deadline))))
+    return (
+        many_to_many_join(logged, events.withColumn("week", _week_of(rated_at)), [*PAIR, "week"])
+        .where(rated_at.between(served_at, deadline))
+        .withColumn("squared_error", squared_error())
+        .drop("week", "served_at")
+    )
 
 
 def _week_of(time: Column) -> Column:

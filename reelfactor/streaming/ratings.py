@@ -9,10 +9,11 @@ from reelfactor.operators import parsing
 from reelfactor.operators.joins import skew_join
 from reelfactor.operators.pairs import PAIR, RECENCY, latest_ratings
 from reelfactor.operators.ridge import one_row_per_factor, solve_users
+from reelfactor.sources.increments import BY_USER, IncrementalTable
 from reelfactor.sources.models import read_side
 from reelfactor.sources.tables import RATING_EVENTS
 from reelfactor.sources.workspace import new_folder
-from reelfactor.streaming.sinks import StreamTable, start_stream
+from reelfactor.streaming.sinks import start_stream
 from reelfactor.streaming.sources import stream_table, stream_text_lines
 
 # A stream has no first line to learn the header from.
@@ -20,18 +21,18 @@ RATING_HEADER = "user_id,movie_id,rating,rated_at"
 
 _EVENT = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
 
-LOADED_RATINGS = StreamTable("loaded_ratings", RATING_EVENTS)
-REJECTED_LINES = StreamTable(
+LOADED_RATINGS = IncrementalTable("loaded_ratings", RATING_EVENTS)
+REJECTED_LINES = IncrementalTable(
     "rejected_lines", "line_id bigint, file_name string, line_text string, reason string"
 )
-FILE_TALLIES = StreamTable(
+FILE_TALLIES = IncrementalTable(
     "file_tallies",
     "file_name string, n_lines bigint, n_headers bigint, n_loaded bigint, n_rejected bigint, "
     "rating_sum double",
 )
-LATEST_RATINGS = StreamTable("latest_ratings", _EVENT, keys=tuple(PAIR), newest_by=RECENCY)
-USER_RATINGS = StreamTable("user_ratings", _EVENT, keys=tuple(PAIR), newest_by=RECENCY)
-USER_VECTORS = StreamTable(
+LATEST_RATINGS = IncrementalTable("latest_ratings", _EVENT, keys=tuple(PAIR), newest_by=RECENCY)
+USER_RATINGS = IncrementalTable("user_ratings", _EVENT, tuple(PAIR), RECENCY, bucket=BY_USER)
+USER_VECTORS = IncrementalTable(
     "user_vectors", "user_id bigint, n_pairs bigint, features array<double>", keys=("user_id",)
 )
 
@@ -86,8 +87,8 @@ def start_user_vectors(
 ) -> StreamingQuery:
     """Keep in ``USER_VECTORS`` each user's best vector given the fixed movie vectors.
 
-    A batch adds its ratings to ``USER_RATINGS``. That table is then scanned for the users whom the
-    batch touched, and only their ratings are shuffled and solved again.
+    A batch adds its ratings to ``USER_RATINGS``. The buckets of the users whom it touched are
+    then scanned, and only these users' ratings are shuffled and solved again.
     """
     spark = ratings.sparkSession
 
@@ -95,7 +96,7 @@ def start_user_vectors(
         added = USER_RATINGS.write(latest_ratings(batch), output_dir, batch_id)
         touched = added.select("user_id").distinct()
         pairs = USER_RATINGS.read(
-            spark, output_dir, lambda rows: skew_join(rows, touched, ["user_id"], "semi")
+            spark, output_dir, lambda rows: skew_join(rows, touched, ["user_id"], "semi"), touched
         )
         vectors = solve_users(pairs, movies, setting.als_rank, [setting.reg])
         USER_VECTORS.write(vectors, output_dir, batch_id)

@@ -1,97 +1,10 @@
-"""Writing micro-batches exactly once, to tables that are appended to or upserted."""
+"""Running a stream into a function that writes its micro-batches."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from reelfactor.sources.tables import summary_table
-from reelfactor.sources.versions import Version, VersionedFolder
-
-# State never expires here, so it is kept off the heap, and a batch uploads only its changes.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-@dataclass(frozen=True)
-class StreamTable:
-    """A table that gets one published version per micro-batch, and ignores a replayed batch.
-
-    A version holds only its batch's rows, and lists the versions that make up the table. With
-    ``keys``, readers see each key's row that is highest in ``newest_by``; without, all rows.
-
-    Every ``fold_every`` batches are folded into one version, and so are that many folds. The number
-    of folders, and the times a row is rewritten, grow only with the logarithm of the batches.
-    """
-
-    name: str
-    schema: str
-    keys: tuple[str, ...] = ()
-    newest_by: tuple[str, ...] = ("batch_id",)
-    fold_every: int = 16
-
-    def write(self, rows: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
-        """Publish a batch's rows, at most one per key, and return them as read back."""
-        spark = rows.sparkSession
-        folder = VersionedFolder(spark, f"{output_dir}/{self.name}")
-        version = folder.latest()
-        last_id = version.details["batch_id"] if version else -1
-        if last_id > batch_id:
-            raise RuntimeError(f"{folder.root} is ahead of the stream; was its checkpoint lost?")
-        if last_id == batch_id:
-            # Published before a restart. The stream commits its state only if the rows are read.
-            rows.write.format("noop").mode("append").save()
-        else:
-            numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            version = _add_part(folder, _parts(version), numbered, batch_id, n_batches=1)
-        self._fold(spark, folder, version)
-        return spark.read.schema(self.schema).parquet(version.path)
-
-    def read(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """The table after the last published batch.
-
-        ``narrow`` may pick the wanted keys' rows before they are shuffled to find the newest.
-        """
-        folder = VersionedFolder(spark, f"{output_dir}/{self.name}")
-        parts = _parts(folder.latest())
-        if not parts:
-            return summary_table(spark, [], self.schema)
-        rows = narrow(self._scan(spark, folder, parts))
-        return (self._newest(rows) if len(parts) > 1 else rows).drop("batch_id")
-
-    def _fold(self, spark: SparkSession, folder: VersionedFolder, version: Version) -> None:
-        parts = _parts(version)
-        kept, due = parts[: -self.fold_every], parts[-self.fold_every :]
-        sizes = [part["n_batches"] for part in due]
-        if sizes == sizes[:1] * self.fold_every:
-            rows = self._newest(self._scan(spark, folder, due))
-            folded = _add_part(folder, kept, rows, version.details["batch_id"], sum(sizes))
-            self._fold(spark, folder, folded)
-
-    def _scan(self, spark: SparkSession, folder: VersionedFolder, parts: list[dict]) -> DataFrame:
-        paths = (folder.path(part["version"]) for part in parts)
-        return spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        if not self.keys:
-            return rows
-        values = F.struct(*rows.drop(*self.keys).columns)
-        newest = F.max_by(values, F.struct(*self.newest_by)).alias("newest")
-        winners = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
-        return winners.select(*rows.columns)
-
 
 def start_stream(
     stream: DataFrame,
@@ -99,32 +12,7 @@ def start_stream(
     checkpoint_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Run a batch every ``interval``, such as '5 minutes', or else catch up once and end.
-
-    The session's own state store settings are respected. Where it has none, the query, which
-    copies the settings as it starts, gets ``_STATE_DEFAULTS``.
-    """
+    """Run a batch every ``interval``, such as '5 minutes', or else catch up once and end."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).trigger(**trigger)
-    conf = stream.sparkSession.conf
-    unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
-    for key in unset:
-        conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        return writer.start(checkpointLocation=checkpoint_dir)
-    finally:
-        for key in unset:
-            conf.unset(key)
-
-
-def _parts(version: Version | None) -> list[dict]:
-    return version.details["parts"] if version else []
-
-
-def _add_part(
-    folder: VersionedFolder, parts: list[dict], rows: DataFrame, batch_id: int, n_batches: int
-) -> Version:
-    with folder.publish(batch_id=batch_id) as version:
-        rows.write.parquet(version.path)
-        version.details["parts"] = [*parts, {"version": version.number, "n_batches": n_batches}]
-    return version
+    return writer.start(checkpointLocation=checkpoint_dir)

@@ -1,9 +1,10 @@
-"""Arriving files as streams."""
+"""Arriving files as streams. A backlog is worked off in batches of bounded size."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from reelfactor.kernels.arrays import without_copies
+from reelfactor.limits import bytes_per_batch
 from reelfactor.sources.tables import read_table, table_path
 
 
@@ -13,13 +14,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> Da
     # or nothing at all; reading the declared schema off the table makes a wrong path an error.
     schema = read_table(spark, data_dir, name).schema
     pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(schema).options(basePath=data_dir, **options).parquet(pattern)
+    return _reader(spark, basePath=data_dir, **options).schema(schema).parquet(pattern)
 
 
 def stream_text_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The lines of text files as they appear in a folder. They have no ``line_id``."""
     return (
-        spark.readStream.options(**options)
+        _reader(spark, **options)
         .text(folder)
         .select(
             F.lit(None).cast("bigint").alias("line_id"),
@@ -29,10 +30,7 @@ def stream_text_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     )
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, when it first arrives.
-
-    On a stream, ``dropDuplicates`` shuffles every copy to the task that owns the row. Thinning
-    each Arrow batch first keeps a flood of copies from piling up there.
-    """
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()
+def _reader(spark: SparkSession, **options) -> DataStreamReader:
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", bytes_per_batch(spark))
+    return spark.readStream.options(**options)

@@ -69,6 +69,20 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(rows):
+    """How many rows Spark wrote to shuffles while it computed the rows."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written = node.metrics().get("shuffleRecordsWritten")
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        return (written.get().value() if written.isDefined() else 0) + sum(map(below, children))
+
+    rows.toArrow()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}
