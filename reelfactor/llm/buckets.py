@@ -6,7 +6,7 @@ load, which is all that one task ever holds.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfactor.llm.components import connected_components, with_component
@@ -23,13 +23,15 @@ def numbered(distinct: DataFrame) -> DataFrame:
     return stored(distinct.withColumn("node", F.monotonically_increasing_id() - magnitude))
 
 
-def neighbourhoods(members: DataFrame) -> DataFrame:
+def neighbourhoods(members: DataFrame, hopeless: Column | None = None) -> DataFrame:
     """Merge the buckets that have the same smallest ``node``, and name each ``bucket`` after it.
 
-    Nodes that met in many hash tables then meet about once. Buckets of one node are left out.
+    Nodes that met in many hash tables then meet about once. Buckets of one node are left out, and
+    so are those that the aggregate ``hopeless`` shows to hold no match.
     """
-    heads = members.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("size"))
-    shared = members.join(heads.where(F.col("size") > 1), "bucket")
+    wanted = F.count("*") > 1 if hopeless is None else (F.count("*") > 1) & ~hopeless
+    heads = members.groupBy("bucket").agg(F.min("node").alias("head"), wanted.alias("wanted"))
+    shared = members.join(heads.where("wanted"), "bucket")
     return stored(shared.select(F.col("head").alias("bucket"), "node").distinct())
 
 
