@@ -15,15 +15,16 @@ from reelfactor.llm.kernels.projections import HashTables, hash_vectors, link_ti
 # A cell is this many times as wide as two unit vectors at the threshold are apart.
 _CELL_WIDTH = 3.5
 
-# How many unrelated vectors a bucket may be expected to hold.
-_STRANGERS = 512
+# How many unrelated vectors a bucket may be expected to hold. Comparing a vector with that many
+# costs about as much as shuffling it to one more table.
+_STRANGERS = 2048
 
 
 def embedding_duplicates(
     vectors: DataFrame,
     min_cosine: float = 0.9,
     recall: float = 0.999,
-    block_size: int = 1024,
+    block_size: int = 4096,
     seed: int = 0,
 ) -> DataFrame:
     """Link the vectors whose cosine, in double precision, is at least ``min_cosine``.
@@ -92,6 +93,8 @@ def _links(nodes: DataFrame, tables: HashTables, min_cosine: float, block_size:
     return (
         tiles(members)
         .join(hashed, "node")
+        .withColumn("earlier_keys", F.slice("keys", 1, F.col("table")))
+        .drop("keys", "table")
         .repartition(shuffle_tasks(nodes.sparkSession), "tile")
         .groupBy("tile")
         .applyInArrow(

@@ -10,6 +10,8 @@ from reelfactor.kernels.arrays import SLAB_NUMBERS, to_lists, to_matrix
 from reelfactor.llm.kernels.graphs import smallest_reachable
 from reelfactor.llm.kernels.texts import mix
 
+_COSINES_AT_ONCE = 1 << 17
+
 
 @dataclass(frozen=True)
 class HashTables:
@@ -51,28 +53,36 @@ def link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
 
     A pair that shares a bucket in several tables counts only in the first of them.
     """
-    vectors = _vectors(tile["embedding"].combine_chunks())
-    norms = np.linalg.norm(vectors, axis=1)
+    tile = tile.sort_by([("right", "ascending")])
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    on_right = tile["right"].to_numpy()
-    left, right = np.flatnonzero(tile["left"].to_numpy()), np.flatnonzero(on_right)
-    cosines = vectors[left] @ vectors[right].T
-    cosines /= np.outer(norms[left], norms[right])
-    a, b = np.divmod(np.flatnonzero(cosines >= min_cosine), max(len(right), 1))
-    a, b = left[a], right[b]
-    once = (a < b) | ~on_right[a]
-    a, b = a[once], b[once]
-
-    if len(a):
-        keys = tile["keys"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-        for earlier in keys.T[: tile["table"][0].as_py()]:
+    keys = tile["earlier_keys"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+    roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes))
+    for a, b in _close_pairs(tile, min_cosine):
+        for earlier in keys.T:
             apart = earlier[a] != earlier[b]
             a, b = a[apart], b[apart]
-    n_links = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
+        n_links += np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
+        roots = smallest_reachable(len(nodes), roots[a], roots[b])[roots]
     linked = np.flatnonzero(n_links)
-    roots = nodes[smallest_reachable(len(nodes), a, b)[linked]]
     n_links = n_links[linked].astype(np.int64)
-    return pa.table({"node": nodes[linked], "root": roots, "n_links": n_links})
+    return pa.table({"node": nodes[linked], "root": nodes[roots[linked]], "n_links": n_links})
+
+
+def _close_pairs(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Left rows and later right rows that reach the cosine, a cache-sized strip at a time."""
+    vectors = _vectors(tile["embedding"].combine_chunks())
+    norms = np.linalg.norm(vectors, axis=1)
+    n_left, n_right = (tile[side].to_numpy().sum() for side in ("left", "right"))
+    step = max(1, _COSINES_AT_ONCE // len(tile))
+    for first in range(0, n_left, step):
+        left = slice(first, min(first + step, n_left))
+        right = slice(max(first, len(tile) - n_right), len(tile))
+        cosines = vectors[left] @ vectors[right].T
+        cosines /= np.outer(norms[left], norms[right])
+        if len(cells := np.flatnonzero(cosines >= min_cosine)):
+            a, b = np.divmod(cells, cosines.shape[1])
+            a, b = left.start + a, right.start + b
+            yield a[a < b], b[a < b]
 
 
 def _vectors(embeddings: pa.Array) -> np.ndarray:

@@ -51,7 +51,7 @@ def test_pairs_at_the_threshold_meet_as_often_at_every_size(n_vectors):
     x, unrelated = pairs[..., 0], pairs[..., 1]
     keys = plan_tables(n_vectors, min_cosine=0.9, recall=0.999).keys
     assert (keys(x) == keys(0.9 * x + 0.19**0.5 * unrelated)).any(axis=1).mean() > 0.99
-    assert (keys(x) == keys(unrelated)).mean() * n_vectors < 2000
+    assert (keys(x) == keys(unrelated)).mean() * n_vectors < 4096
 
 
 def test_an_empty_table_has_no_groups(spark):
