@@ -290,7 +290,8 @@ class _ShuffledFit(Fit):
         pairs = self._matrix.pairs
         self._users = cut_lineage(ridge.solve_users(pairs, self._solved, self.rank, self._regs))
         taking_part = pairs if measure else pairs.where(~F.col("held_out"))
-        self._set_movies(ridge.solve_movies(taking_part, self._users, self.rank, self._regs))
+        movies = ridge.solve_movies(taking_part, self._users, self.rank, self._regs, measure)
+        self._set_movies(movies)
 
     def _totals(self) -> tuple[int, list[float], list[float]]:
         per_model = (
