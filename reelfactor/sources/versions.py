@@ -98,7 +98,8 @@ class VersionedFolder:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return table.select(*rows.columns) if partition_by else table
 
 
 def publish_table(
