@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfactor.llm.components import connected_components, with_component
-from reelfactor.llm.corpus import stored
+from reelfactor.llm.corpus import as_lookup, stored
 
 
 def numbered(distinct: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def neighbourhoods(members: DataFrame, hopeless: Column | None = None) -> DataFr
     """
     wanted = F.count("*") > 1 if hopeless is None else (F.count("*") > 1) & ~hopeless
     heads = members.groupBy("bucket").agg(F.min("node").alias("head"), wanted.alias("wanted"))
-    shared = members.join(heads.where("wanted"), "bucket")
+    shared = members.join(as_lookup(stored(heads.where("wanted").drop("wanted"))), "bucket")
     return stored(shared.select(F.col("head").alias("bucket"), "node").distinct())
 
 

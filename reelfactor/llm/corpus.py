@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelfactor.limits import rows_per_task
 from reelfactor.sources.tables import table_path
 from reelfactor.sources.workspace import written
 
@@ -38,6 +39,11 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """A stored table of a few numbers per row, to be broadcast if a count shows that it fits."""
+    return F.broadcast(table) if table.count() <= rows_per_task(table.sparkSession) else table
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
     return F.coalesce("text", F.lit(""))
