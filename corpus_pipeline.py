@@ -31,8 +31,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     doc = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         doc = doc.withField("n_chars", F.when(changed, F.length("text")).otherwise(doc.n_chars))
-    kept = F.when(~changed | F.col("text").rlike(r"\S"), F.array(doc))
-    return cleaned.select(F.inline(kept))
+    kept = cleaned.where(~changed | F.col("text").rlike(r"\S"))
+    return kept.select(doc.alias("doc")).select("doc.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
