@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from reelfactor.kernels.arrays import run_offsets
 from reelfactor.llm.kernels.logistic import fit_dense, sigmoid
 from reelfactor.llm.kernels.texts import find_plain_words, offsets_of, owners, ranges, slab_bounds
 
@@ -47,12 +46,8 @@ class CompressionModel:
         """The probability that each text is toxic."""
         compressors = _compressor(self.ordinary), _compressor(self.toxic)
         for texts in batches:
-            scores = np.empty(len(texts))
-            for first, end in slab_bounds(texts):
-                windows, offsets = _windows(texts[first:end])
-                features = _features(_savings(windows, *compressors), offsets, self.threshold)
-                scores[first:end] = sigmoid(features @ self.weights)
-            yield pa.array(scores)
+            features = _features(*_savings(texts, *compressors), self.threshold)
+            yield pa.array(sigmoid(features @ self.weights))
 
 
 def fit_model(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float) -> CompressionModel:
@@ -60,21 +55,20 @@ def fit_model(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float) -> Comp
 
     ``toxic_share`` is the share of toxic texts in the population that the sample stands for.
     """
-    windows, offsets = _windows_in_slabs(texts)
-    holdings = _Holdings(windows, offsets, is_toxic)
     folds = np.argsort(np.argsort(is_toxic, kind="stable")) % _N_FOLDS
-    savings = np.zeros(len(windows), np.int64)
+    holdings = _Holdings(texts, is_toxic)
+    tested = []
     for fold in range(_N_FOLDS):
-        held_out = np.flatnonzero(folds[owners(offsets)] == fold)
         compressors = map(_compressor, holdings.dictionaries(folds != fold))
-        savings[held_out] = _savings(windows[held_out], *compressors)
+        tested.append(_savings(texts.filter(folds == fold), *compressors))
+    savings, n_windows = map(np.concatenate, zip(*tested))
 
     shares = np.array([1 - toxic_share, toxic_share])
-    labels = is_toxic.astype(np.int64)
+    labels = is_toxic[np.argsort(folds, kind="stable")].astype(np.int64)
     importance = (shares * len(labels) / np.maximum(np.bincount(labels, minlength=2), 1))[labels]
     prior = np.array([np.log(shares[1] / shares[0]), 0, 0])
     fits = {
-        threshold: fit_dense(_features(savings, offsets, threshold), labels, importance, prior)
+        threshold: fit_dense(_features(savings, n_windows, threshold), labels, importance, prior)
         for threshold in _THRESHOLDS
     }
     best = min(fits, key=lambda threshold: fits[threshold].loss)
@@ -83,31 +77,31 @@ def fit_model(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float) -> Comp
 
 
 class _Holdings:
-    """Which labelled texts hold each code that is in more than one, and how often they do."""
-
-    def __init__(self, windows: np.ndarray, offsets: np.ndarray, is_toxic: np.ndarray) -> None:
-        codes, counts = [], []
-        for rows in np.split(windows, offsets[1:-1]):
-            own, times = np.unique(rows[rows != 0], return_counts=True)
-            codes.append(own)
-            counts.append(np.minimum(times, _MAX_MENTIONS).astype(np.uint8))
-        texts = np.arange(len(codes), dtype=np.int32).repeat(list(map(len, codes)))
-        codes = np.concatenate(codes)
-        order = np.argsort(codes)
-        sizes = np.diff(run_offsets(codes[order]))
-        order = order[(sizes > 1).repeat(sizes)]
-        self._offsets = offsets_of(sizes[sizes > 1])
-        self._codes = codes[order[self._offsets[:-1]]]
-        self._texts, self._counts = texts[order], np.concatenate(counts)[order]
-        self._is_toxic = is_toxic
+    """Which of the codes that are in several texts each one holds, and how often."""
+
+    def __init__(self, texts: pa.Array, is_toxic: np.ndarray) -> None:
+        codes = np.concatenate([np.empty(0, np.uint64), *(own for own, _ in _codes(texts))])
+        codes.sort()
+        repeats = np.append(False, codes[1:] == codes[:-1])
+        self._codes, self._is_toxic = codes[1:][repeats[1:] > repeats[:-1]], is_toxic
+        del codes
+
+        held, self._mentions = [], []
+        for own, times in _codes(texts):
+            numbers = self._codes.searchsorted(own)
+            shared = numbers < self._codes.searchsorted(own, side="right")
+            held.append(numbers[shared].astype(np.int32))
+            self._mentions.append(np.minimum(times[shared], _MAX_MENTIONS).astype(np.uint8))
+        self._offsets = offsets_of(np.array(list(map(len, held)), int))
+        self._held = np.concatenate([np.empty(0, np.int32), *held])
 
     def dictionaries(self, usable: np.ndarray) -> tuple[bytes, bytes]:
         """The ordinary and the toxic dictionary, from the usable texts."""
+        counts = np.zeros((2, len(self._codes)), np.int32)
+        for text in np.flatnonzero(usable):
+            held = self._held[self._offsets[text] : self._offsets[text + 1]]
+            counts[int(self._is_toxic[text])][held] += self._mentions[text]
         ordinary, toxic = usable & ~self._is_toxic, usable & self._is_toxic
-        counts = [
-            np.add.reduceat(texts[self._texts] * self._counts, self._offsets[:-1], dtype=np.int64)
-            for texts in (ordinary, toxic)
-        ]
         return self._typical(ordinary, *counts), self._typical(toxic, *counts[::-1])
 
     def _typical(self, texts: np.ndarray, own: np.ndarray, other: np.ndarray) -> bytes:
@@ -120,10 +114,13 @@ class _Holdings:
         surprise = 2 * own * np.log(np.maximum(own, 1) / (total * share))
         surprise += 2 * other * np.log(np.maximum(other, 1) / (total * (1 - share)))
         telling = (surprise >= _MIN_SURPRISE) & (own / share >= _MIN_RATIO * other / (1 - share))
+        entries = np.flatnonzero(telling[self._held])
+        entries = entries[np.argsort(self._held[entries])]
+        held, holding = self._held[entries], self._offsets.searchsorted(entries, side="right") - 1
         wanted = texts * _CODES_PER_TEXT
         chosen = []
         for code in np.flatnonzero(telling)[np.argsort(-surprise[telling], kind="stable")]:
-            holders = self._texts[self._offsets[code] : self._offsets[code + 1]]
+            holders = holding[slice(*held.searchsorted(np.int32([code, code + 1])))]
             if np.count_nonzero(wanted[holders] > 0) > 1:
                 wanted[holders] -= 1
                 chosen.append(code)
@@ -143,10 +140,12 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows, offsets
 
 
-def _windows_in_slabs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    parts = [_windows(texts[first:end]) for first, end in [(0, 0), *slab_bounds(texts)]]
-    sizes = np.concatenate([np.diff(offsets) for _, offsets in parts])
-    return np.concatenate([windows for windows, _ in parts]), offsets_of(sizes)
+def _codes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct codes and their counts."""
+    for first, end in slab_bounds(texts):
+        windows, offsets = _windows(texts[first:end])
+        for rows in np.split(windows, offsets[1:-1]):
+            yield np.unique(rows[rows != 0], return_counts=True)
 
 
 def _compressor(codes: bytes) -> zstandard.ZstdCompressor:
@@ -161,17 +160,21 @@ def _compressor(codes: bytes) -> zstandard.ZstdCompressor:
 
 
 def _savings(
-    windows: np.ndarray, ordinary: zstandard.ZstdCompressor, toxic: zstandard.ZstdCompressor
-) -> np.ndarray:
-    """By how many bytes the toxic dictionary beats the ordinary one on each window."""
-    rows = map(bytes, windows)
-    savings = (len(ordinary.compress(row)) - len(toxic.compress(row)) for row in rows)
-    return np.fromiter(savings, np.int64, len(windows))
-
-
-def _features(savings: np.ndarray, offsets: np.ndarray, threshold: int) -> np.ndarray:
+    texts: pa.Array, ordinary: zstandard.ZstdCompressor, toxic: zstandard.ZstdCompressor
+) -> tuple[np.ndarray, np.ndarray]:
+    """By how many bytes the toxic dictionary wins on each window, and the texts' window counts."""
+    savings, n_windows = [], []
+    for first, end in slab_bounds(texts):
+        windows, offsets = _windows(texts[first:end])
+        rows = map(bytes, windows)
+        savings += (len(ordinary.compress(row)) - len(toxic.compress(row)) for row in rows)
+        n_windows += np.diff(offsets).tolist()
+    return np.array(savings, int), np.array(n_windows, int)
+
+
+def _features(savings: np.ndarray, n_windows: np.ndarray, threshold: int) -> np.ndarray:
     """A constant, and the savings of the windows that count: in all, and per window of the text."""
-    n_windows = np.diff(offsets)
-    total = np.bincount(owners(offsets), savings * (savings >= threshold), len(n_windows))
+    counted = savings * (savings >= threshold)
+    total = np.bincount(owners(offsets_of(n_windows)), counted, len(n_windows))
     density = total / np.maximum(n_windows, 1)
     return np.column_stack([np.ones(len(total)), np.log1p(total), np.log1p(density)])
