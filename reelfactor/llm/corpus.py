@@ -44,6 +44,15 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= rows_per_task(table.sparkSession) else table
 
 
+def computed_once(*columns: Column | str) -> Column:
+    """The columns, for a ``select`` whose rows are exploded next.
+
+    Spark's generated code puts off an expression until its first use, so it would compute a plain
+    column again for every exploded element. One that passes through a generator is a value by then.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
     return F.coalesce("text", F.lit(""))
