@@ -29,8 +29,9 @@ from reelfactor.model import FactorModel, Setting
 from reelfactor.operators import ridge
 from reelfactor.sources.workspace import cut_lineage
 
-# Below this many pairs, starting a task takes longer than its work.
-_SMALLEST_BLOCK = 50_000
+# Below this many pairs, or summaries of movies, starting a task takes longer than its work.
+_SMALLEST_BLOCK = 125_000
+_FEWEST_SUMMARIES = 8_000
 
 # Beyond this many blocks, they grow instead; a task works through its block in bounded chunks.
 _MOST_BLOCKS = 100_000
@@ -94,7 +95,8 @@ class RatingMatrix:
 
         cores = self.spark.sparkContext.defaultParallelism
         n_blocks = self._n_blocks(cores / concurrent_fits)
-        self.n_solvers = min(n_blocks, cores)
+        per_solver = min(_FEWEST_SUMMARIES, rows_per_task(self.spark))
+        self.n_solvers = min(n_blocks, cores, n_blocks * n_rated // per_solver + 1)
         self.concurrent_fits = min(concurrent_fits, max(2, 2 * cores // n_blocks))
 
         # A user has one pair per movie, so the number of rated movies bounds every history.
