@@ -49,6 +49,18 @@ def test_each_stage_removes_just_its_own_cases(spark, tmp_path):
     assert in_any_order(found) == in_any_order(digests)
 
 
+def test_near_copies_with_every_line_edited_leave_no_remnant(spark, tmp_path):
+    # The documents and their edited copies are made up for the test.
+    prose, texts = Prose(), {}
+    for n in range(10):
+        lines = [prose.words(40) for _ in range(6)]
+        texts[n] = "\n".join(lines)
+        texts[100 + n] = "\n".join(prose.edited(line, 1 + at % 2) for at, line in enumerate(lines))
+    stage = dict(corpus_pipeline.STAGES)["line_dedup"]
+    kept = stage(spark, table(spark, list(texts.items())), str(tmp_path))
+    assert dict(kept.select("doc_id", "text").collect()) == {n: texts[n] for n in range(10)}
+
+
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     data_dir = write_tables(spark, tmp_path, documents=[], labels=[], benchmark=[])
     assert corpus_pipeline.run(spark, data_dir).collect() == []
