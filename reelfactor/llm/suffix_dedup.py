@@ -3,7 +3,11 @@
 No task can sort the suffixes of a whole corpus, so it is sharded by content. Each *window* of the
 minimum length has an *anchor*, its substring with the least hash, and neighbouring windows with one
 anchor form a *piece*. Equal windows have equal anchors, so dealing the pieces by anchor loses no
-repeat. Equal pieces are sorted once, and a piece that is alone with its anchor needs no sorting.
+repeat.
+
+A piece whose 128-bit digest occurs twice is removed whole for that reason alone, which settles all
+exact copies. The suffix arrays decide only the rest: pieces that occur once and whose anchor
+recurs. An anchor without such a piece is never sorted.
 """
 
 import math
