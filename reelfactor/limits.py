@@ -1,4 +1,8 @@
-"""Size limits that choose between plans. They never change a result."""
+"""Size limits that choose between plans. They never change an exact result.
+
+The approximate lists of ``nearly_best_movies`` may differ: beyond :func:`vectors_per_task` movies,
+each tile decides from its own movies which ones to skip.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -3,6 +3,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
+from reelfactor.limits import ROWS_PER_TASK
 from reelfactor.model import FactorModel
 from reelfactor.operators.toplists import best_movies, nearly_best_movies
 from reelfactor.plans import loading_sql, recommending
@@ -11,7 +12,7 @@ from reelfactor.sources.versions import VersionedFolder, read_published
 from reelfactor.streaming import predictions_sql
 from tests import brute_force as brute
 from tests.brute_force import MOVIE, USER
-from tests.support import assert_same_rows, final_plan, run_sql, tuples
+from tests.support import assert_same_rows, final_plan, run_sql, session_settings, tuples
 
 
 def stored_model(data_dir, prefix=""):
@@ -67,6 +68,18 @@ def test_nearly_best_lists_are_mostly_hits_with_true_scores(spark, sample_dir):
     assert 0.93 < np.mean([score >= lowest[user] for user, _, _, score in rows]) < 1
 
 
+def test_nearly_best_lists_from_pruned_tiles_are_mostly_hits(spark, sample_dir):
+    users, movies = stored_model(sample_dir)
+    with session_settings(spark, {ROWS_PER_TASK: str(len(movies) // 2 + 1)}):
+        lists = recommending.approx_top_movies(spark, sample_dir)
+        assert "CoGroup" in final_plan(lists)
+        rows = tuples(lists)
+    lowest = {user: score for user, _, _, score in brute.top_lists(users, movies)}
+    assert len(rows) == 10 * len(users)
+    # Some misses show that the tiles are large enough for movies to be skipped.
+    assert 0.93 < np.mean([score >= lowest[user] - 1e-6 for user, _, _, score in rows]) < 1
+
+
 def test_nearly_best_lists_find_movies_that_suit_just_one_user(spark):
     vectors = np.random.default_rng(0).normal(size=(300, 40))
     vectors = dict(enumerate(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
