@@ -6,8 +6,16 @@ Adjacent turns of one role are merged into a block::
 
 Inside roles and texts, ``&`` is written ``&amp;`` and ``<`` is written ``&lt;``. No text can
 therefore forge a marker, and the turns can be read back exactly.
+
+Only the digests of split conversations need Python, as Spark has no incremental SHA-256.
 """
 
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +26,7 @@ OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>"
 ESCAPES = [("&", "&amp;"), ("<", "&lt;")]
 
 _ORDER = ["unnumbered", "turn", "role", "text"]
+_COUNTS = ["n_turns", "loss_chars", "formatted_chars", "n_blocks"]
 
 # What a turn is taken to weigh besides its text. It also bounds the number of turns in a piece.
 _TURN_BYTES = 2048
@@ -80,7 +89,8 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
 def digest_conversations(pieces: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of what can be read back from each formatted conversation.
 
-    Digests of pieces can't be combined, so this audit joins a split conversation up again.
+    Digests of pieces can't be combined, so the pieces of a split conversation are sorted and
+    streamed through one running hash. Its whole text is never held.
     """
     parsed = pieces.withColumn("turns", read_turns(F.col("formatted")))
     end = F.lit("\n")
@@ -95,20 +105,35 @@ def digest_conversations(pieces: DataFrame) -> DataFrame:
         F.length("formatted").cast("bigint").alias("formatted_chars"),
         "n_blocks",
     )
-    in_order = F.sort_array(F.collect_list(F.struct("piece", "turns", "loss")))
-    texts = [F.array_join(in_order[name], "").alias(name) for name in ("turns", "loss")]
-    counts = [F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_blocks")]
-    rejoined = read.where("is_split").groupBy("conv_id").agg(*texts, *counts)
-    whole = read.where(~F.col("is_split")).select(*rejoined.columns)
-    return whole.unionByName(rejoined).select(
+    read = read.withColumn("loss_chars", F.length("loss").cast("bigint"))
+    whole = read.where(~F.col("is_split")).select(
         "conv_id",
         "n_turns",
         F.sha2("turns", 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
+        "loss_chars",
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
         "n_blocks",
     )
+    if pieces.where("is_split").isEmpty():
+        return whole
+    split = read.where("is_split").repartition("conv_id").sortWithinPartitions("conv_id", "piece")
+    schema = whole.select("conv_id", *_COUNTS, "turns_sha256", "loss_sha256").schema
+    return whole.unionByName(split.mapInArrow(_running_digests, schema))
+
+
+def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The summed counts and the digests of each conversation, from its pieces in order."""
+    pieces = (dict(zip(some.column_names, row)) for some in batches for row in zip(*some.columns))
+    for conv_id, own in groupby(pieces, itemgetter("conv_id")):
+        counts, hashes = dict.fromkeys(_COUNTS, 0), {"turns": sha256(), "loss": sha256()}
+        for piece in own:
+            for name in counts:
+                counts[name] += piece[name].as_py()
+            for name, running in hashes.items():
+                running.update(piece[name].as_buffer())
+        digests = {f"{name}_sha256": running.hexdigest() for name, running in hashes.items()}
+        yield pa.RecordBatch.from_pylist([{"conv_id": conv_id} | counts | digests])
 
 
 def _formatted(rows: DataFrame, piece: Column, loss_role: str, is_split: bool) -> DataFrame:
