@@ -36,6 +36,9 @@ _FEWEST_SUMMARIES = 8_000
 # Beyond this many blocks, they grow instead; a task works through its block in bounded chunks.
 _MOST_BLOCKS = 100_000
 
+# Blocks are joined this many at a time until each core has one, and then up to the second number.
+_FEWEST_JOINED, _MOST_JOINED = 4, 32
+
 
 @dataclass(frozen=True)
 class FitReport:
@@ -94,16 +97,17 @@ class RatingMatrix:
         self.movies = self._census.where(F.col("n_train") > 0).select("movie_id")
 
         cores = self.spark.sparkContext.defaultParallelism
-        n_blocks = self._n_blocks(cores / concurrent_fits)
+        n_parts = self._n_blocks(cores / concurrent_fits)
+        self.concurrent_fits = min(concurrent_fits, max(2, 2 * cores // n_parts))
+        n_blocks = self._n_joined_blocks(n_parts, cores)
         per_solver = min(_FEWEST_SUMMARIES, rows_per_task(self.spark))
         self.n_solvers = min(n_blocks, cores, n_blocks * n_rated // per_solver + 1)
-        self.concurrent_fits = min(concurrent_fits, max(2, 2 * cores // n_blocks))
 
         # A user has one pair per movie, so the number of rated movies bounds every history.
         self.histories = None
         if n_rated <= vectors_per_task(self.spark, 1):
-            blocks = self.pairs.repartition(n_blocks, "user_id")
-            self.histories = ridge.user_histories(blocks).persist()
+            parts = self.pairs.repartition(n_blocks * math.ceil(n_parts / n_blocks), "user_id")
+            self.histories = ridge.user_histories(parts).coalesce(n_blocks).persist()
 
     def __enter__(self) -> "RatingMatrix":
         return self
@@ -160,6 +164,12 @@ class RatingMatrix:
         to_fit_a_task = min(n_pairs / rows_per_task(self.spark), _MOST_BLOCKS)
         return math.ceil(max(1, to_fill_cores, to_fit_a_task))
 
+    def _n_joined_blocks(self, n_parts: int, cores: int) -> int:
+        """Only grouping by user needs small blocks. An iteration streams through several."""
+        full_waves = cores * math.ceil(n_parts / (_MOST_JOINED * cores))
+        joined = min(n_parts / _FEWEST_JOINED, full_waves)
+        return min(n_parts, math.ceil(max(joined, cores / self.concurrent_fits)))
+
 
 class Fit(ABC):
     """Models in training. In ``features``, their vectors lie end to end in the settings' order."""
