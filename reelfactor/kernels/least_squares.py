@@ -41,6 +41,9 @@ _TOTALS_BYTES = 96 << 20
 # From this many small systems on, one call of LAPACK for each costs more than their arithmetic.
 _MANY_SYSTEMS = 200
 
+# Samples share the processor's cache with their source and their products, so slabs are smaller.
+_COPIES = 4
+
 
 def solve_histories(
     histories: Iterable[pa.RecordBatch], movies: VectorIndex, regs: Sequence[float]
@@ -48,7 +51,7 @@ def solve_histories(
     """``USER_VECTORS`` from rows that each hold all pairs of one user."""
     for batch in histories:
         n_pairs = batch["train"].value_lengths().cast(pa.int64())
-        features = to_lists(_user_vectors(batch["train"], movies, regs))
+        features = to_lists(_user_vectors(batch["train"], movies, regs)[..., :-1])
         yield pa.record_batch(
             {"user_id": batch["user_id"], "n_pairs": n_pairs, "features": features}
         )
@@ -62,7 +65,7 @@ def summarise_movies(
     row_shape = (len(regs), matrix.shape[1] // len(regs) + 1)
     parts = {"train": _Summariser(row_shape, False), "held_out": _Summariser(row_shape, True)}
     for chunk in in_chunks(histories, _CHUNK_BYTES, extra_per_row=8 * matrix.shape[1]):
-        users = _with_rating_slot(_user_vectors(chunk["train"], movies, regs))
+        users = _user_vectors(chunk["train"], movies, regs)
         for part in chunk.schema.names:
             pairs = chunk[part].flatten()
             movie_ids, ratings = (pairs.field(name).to_numpy() for name in ("movie_id", "rating"))
@@ -144,7 +147,7 @@ def _samples(slotted: np.ndarray, positions: np.ndarray, ratings: np.ndarray) ->
 
 
 def _user_vectors(lists: pa.Array, movies: VectorIndex, regs: Sequence[float]) -> np.ndarray:
-    """The vectors of users, from each one's list of pairs."""
+    """The vectors of users, from each one's list of pairs, with room for a rating at the end."""
     known_ids, matrix = movies
     rank = matrix.shape[1] // len(regs)
     pairs = lists.flatten()
@@ -154,10 +157,27 @@ def _user_vectors(lists: pa.Array, movies: VectorIndex, regs: Sequence[float]) -
     vectors = _with_rating_slot(vectors.reshape(-1, len(regs), rank))
     offsets = lists.offsets.to_numpy().astype(np.int64)
 
-    solved = np.empty((len(lists), len(regs), rank))
-    for users, rows in equal_sized_groups(offsets - offsets[0], matrix.shape[1]):
+    sizes, solved = np.diff(offsets), np.empty((len(lists), len(regs), rank + 1))
+    waiting, products = [], []
+
+    def solve_waiting() -> None:
+        penalty = np.outer(sizes[waiting], regs)
+        solved[waiting, :, :-1] = _ridge_of_products(np.concatenate(products), penalty)
+        waiting.clear()
+        products.clear()
+
+    for users, rows in equal_sized_groups(offsets - offsets[0], _COPIES * matrix.shape[1]):
         samples = _samples(vectors, positions[rows], ratings[rows])
-        solved[users] = _ridge(samples, np.multiply(regs, rows.shape[1]))
+        if rows.shape[1] < rank:
+            solved[users, :, :-1] = _ridge(samples, np.multiply(regs, rows.shape[1]))
+            continue
+        # Few long histories are equally long, but their systems are all of one size.
+        waiting.extend(users.tolist())
+        products.append(samples[..., :-1].mT @ samples)
+        if _COPIES * len(waiting) >= _keys_per_slab(solved.shape[1:]):
+            solve_waiting()
+    if waiting:
+        solve_waiting()
     return solved
 
 
@@ -333,7 +353,7 @@ class _Summariser:
         """Take each pair's key, position among the vectors, and rating. Give what finds no room."""
         order = np.argsort(keys)
         keys, positions, ratings = keys[order], positions[order], ratings[order]
-        offsets, width = run_offsets(keys), np.prod(self._row_shape)
+        offsets, width = run_offsets(keys), _COPIES * np.prod(self._row_shape)
         keys, sizes = keys[offsets[:-1]], np.diff(offsets)
         slots, step = self._slots(keys, sizes), _keys_per_slab(self._row_shape)
 
