@@ -32,8 +32,8 @@ SUMMARIES = "key bigint, held_out boolean, n_pairs bigint, samples binary"
 SOLUTIONS = "key bigint, n_pairs bigint, features array<double>"
 MEASURES = "objective array<double>, n_scored bigint, squared_error array<double>"
 
-# Pairs are summarised in chunks that, with their vectors, take about this much of a task's memory.
-_CHUNK_BYTES = 96 << 20
+# Pairs are summarised in chunks of this size. The work on one takes about five times as much.
+_CHUNK_BYTES = 16 << 20
 
 # A task adds up the chunks' summaries for as many keys as fit into this, and sends those once.
 _TOTALS_BYTES = 96 << 20
