@@ -64,7 +64,7 @@ def summarise_movies(
     _, matrix = movies
     row_shape = (len(regs), matrix.shape[1] // len(regs) + 1)
     parts = {"train": _Summariser(row_shape, False), "held_out": _Summariser(row_shape, True)}
-    for chunk in in_chunks(histories, _CHUNK_BYTES, extra_per_row=8 * matrix.shape[1]):
+    for chunk in in_chunks(histories, _CHUNK_BYTES, extra_per_row=2 * matrix.shape[1]):
         users = _user_vectors(chunk["train"], movies, regs)
         for part in chunk.schema.names:
             pairs = chunk[part].flatten()
