@@ -1,6 +1,7 @@
 """Hot keys and huge groups: the results of plain joins and windows, from balanced tasks."""
 
 import re
+from datetime import date
 from unittest.mock import patch
 
 import pytest
@@ -9,14 +10,15 @@ from pyspark.sql import functions as F
 
 from reelfactor.limits import ROWS_PER_TASK
 from reelfactor.model import FactorModel
-from reelfactor.operators import toplists
+from reelfactor.operators import evaluation, toplists
 from reelfactor.operators.joins import many_to_many_join, skew_join
 from reelfactor.operators.ordering import with_position, with_previous, with_total_before
 from reelfactor.operators.scoring import predict
+from reelfactor.plans import evaluating
 from reelfactor.plans.evaluating import stored_model_rmse
 from reelfactor.plans.recommending import top_unseen_with_titles
 from reelfactor.sources.tables import read_stored_model
-from tests.support import assert_same_rows, final_plan, session_settings
+from tests.support import assert_same_rows, final_plan, session_settings, write_tables
 
 N_ROWS = 6000
 
@@ -124,3 +126,32 @@ def test_predecessors_cross_range_bounds_even_if_null(rows):
 def test_totals_run_over_a_whole_table(rows):
     totals = with_total_before(rows, [], ["id"], F.col("id"), "total")
     assert_same_rows(totals, rows.withColumn("total", F.expr("id * (id - 1) DIV 2")))
+
+
+@pytest.fixture
+def ten_tasks_of_ratings(spark, tmp_path):
+    """A folder with ten times the ratings that fit a task, in a session with two shuffle tasks."""
+    ratings = [(n % 400, n // 400, 4.0, None, date(2020, 1, 1)) for n in range(20_000)]
+    vectors = [(n, [0.5] * 14) for n in range(400)]
+    tables = {"ratings": ratings, "user_factors": vectors, "movie_factors": vectors, "movies": []}
+    with session_settings(spark, {ROWS_PER_TASK: "2000", "spark.sql.shuffle.partitions": "2"}):
+        yield write_tables(tmp_path, tables)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        evaluating.approx_error_quantiles,
+    ],
+)
+def test_more_ratings_are_scored_in_more_tasks(spark, ten_tasks_of_ratings, monkeypatch, query):
+    shares, score = [], evaluation.score_ratings
+
+    def watched(ratings, model):
+        scored = score(ratings, model)
+        shares.append(largest_share(scored.select("prediction")))
+        return scored
+
+    monkeypatch.setattr(evaluation, "score_ratings", watched)
+    assert query(spark, ten_tasks_of_ratings).collect()
+    assert max(shares) < 0.3
