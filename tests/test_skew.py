@@ -142,6 +142,7 @@ def ten_tasks_of_ratings(spark, tmp_path):
     "query",
     [
         evaluating.approx_error_quantiles,
+        evaluating.stored_model_rmse,
     ],
 )
 def test_more_ratings_are_scored_in_more_tasks(spark, ten_tasks_of_ratings, monkeypatch, query):
