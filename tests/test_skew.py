@@ -144,6 +144,7 @@ def ten_tasks_of_ratings(spark, tmp_path):
         evaluating.approx_error_quantiles,
         evaluating.stored_model_rmse,
         evaluating.rmse_by_user_activity,
+        evaluating.prediction_calibration,
     ],
 )
 def test_more_ratings_are_scored_in_more_tasks(spark, ten_tasks_of_ratings, monkeypatch, query):
