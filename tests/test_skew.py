@@ -145,6 +145,7 @@ def ten_tasks_of_ratings(spark, tmp_path):
         evaluating.stored_model_rmse,
         evaluating.rmse_by_user_activity,
         evaluating.prediction_calibration,
+        evaluating.rmse_by_movie,
     ],
 )
 def test_more_ratings_are_scored_in_more_tasks(spark, ten_tasks_of_ratings, monkeypatch, query):
