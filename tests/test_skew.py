@@ -17,7 +17,7 @@ from reelfactor.operators.scoring import predict
 from reelfactor.plans import evaluating
 from reelfactor.plans.evaluating import stored_model_rmse
 from reelfactor.plans.recommending import top_unseen_with_titles
-from reelfactor.sources.tables import read_stored_model
+from reelfactor.sources.tables import rated_pairs, read_stored_model
 from tests.support import assert_same_rows, final_plan, session_settings, write_tables
 
 N_ROWS = 6000
@@ -159,3 +159,9 @@ def test_more_ratings_are_scored_in_more_tasks(spark, ten_tasks_of_ratings, monk
     monkeypatch.setattr(evaluation, "score_ratings", watched)
     assert query(spark, ten_tasks_of_ratings).collect()
     assert max(shares) < 0.3
+
+
+def test_more_ratings_are_collapsed_in_more_tasks(spark, ten_tasks_of_ratings):
+    pairs = rated_pairs(spark, ten_tasks_of_ratings)
+    assert pairs.count() == 20_000
+    assert largest_share(pairs) < 0.15
