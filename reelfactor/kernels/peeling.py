@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from reelfactor.kernels.arrays import in_chunks
 
-_CHUNK_BYTES = 64 << 20
+_CHUNK_BYTES = 24 << 20
 
 
 def peel(batches: Iterable[pa.RecordBatch], min_pairs: int) -> Iterator[pa.RecordBatch]:
@@ -19,8 +19,10 @@ def peel(batches: Iterable[pa.RecordBatch], min_pairs: int) -> Iterator[pa.Recor
     for chunk in in_chunks(batches, _CHUNK_BYTES):
         sides = []
         for side in "user", "movie":
-            _, firsts, owners, _ = np.unique_all(chunk[f"{side}_id"].to_numpy())
-            sides.append((owners, chunk[f"n_{side}_pairs"].to_numpy()[firsts]))
+            ids = chunk[f"{side}_id"].dictionary_encode(null_encoding="encode")
+            owners, counts = ids.indices.to_numpy(), np.empty(len(ids.dictionary), np.int64)
+            counts[owners] = chunk[f"n_{side}_pairs"].to_numpy()
+            sides.append((owners, counts))
         kept = np.arange(len(chunk))
         while (sparse := np.minimum(*(n[owners[kept]] for owners, n in sides)) < min_pairs).any():
             for owners, counts in sides:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfactor.kernels.peeling import peel
+from reelfactor.limits import rows_per_task, tasks_for
 from reelfactor.operators.joins import skew_join
 from reelfactor.operators.pairs import PAIR
 from reelfactor.sources.workspace import written
@@ -21,7 +22,10 @@ def dense_core(pairs: DataFrame, min_pairs: int) -> DataFrame:
         counted = _with_counts(pairs)
         if counted.where(F.least(*_COUNTS.values()) < min_pairs).isEmpty():
             return counted
-        dealt = counted.repartitionByRange(F.greatest(*_COUNTS.values()), *PAIR)
+        # Half the usual rows make one chunk, so a task sees all of its chains at once.
+        spark, load = pairs.sparkSession, 2 * counted.count()
+        n_tasks = tasks_for(spark, load) if load > rows_per_task(spark) else 1
+        dealt = counted.repartitionByRange(n_tasks, F.greatest(*_COUNTS.values()), *PAIR)
         pairs = written(dealt.mapInArrow(lambda batches: peel(batches, min_pairs), pairs.schema))
 
 

@@ -2,8 +2,10 @@ from collections import defaultdict
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from reelfactor.kernels.peeling import peel
 from reelfactor.operators import cores
 from reelfactor.plans.evaluating import neighbourhood_model
 from reelfactor.plans.preparation import prune_sparse_ratings
@@ -70,3 +72,11 @@ def test_a_long_chain_is_followed_to_its_end_in_one_pass(spark):
     with patch.object(cores, "_with_counts", wraps=cores._with_counts) as count:
         assert tuples(cores.dense_core(pairs, 2)) == sorted((*pair, 2, 2) for pair in square)
     assert count.call_count == 2
+
+
+def test_pairs_are_peeled_in_small_chunks():
+    columns = ["user_id", "movie_id", "rating", "n_user_pairs", "n_movie_pairs"]
+    batch = pa.record_batch(dict.fromkeys(columns, 20 + np.arange(10_000)))
+    sizes = [len(kept) for kept in peel([batch] * 200, 20)]
+    assert sum(sizes) == 2_000_000
+    assert max(sizes) < 700_000
