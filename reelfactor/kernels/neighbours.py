@@ -1,73 +1,116 @@
-"""Item-to-item similarities and neighbours within one tile of the movie-by-movie matrix.
+"""Item-to-item similarities and neighbours within the tiles of the movie-by-movie matrix.
 
-A row holds one user's ``targets`` in the tile's row block, and their ``known`` ratings in its
-column block. Movies are given by their ``slot`` in the block.
+A row holds one user's ``targets`` in a tile's row block, and their ``known`` ratings in its column
+block, each as lists of ``slots`` in the block and of ``values``. Rows come sorted by ``tile`` and
+stream past its matrix, so a task holds one matrix however many users it has.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from reelfactor.kernels.arrays import from_blobs, run_offsets, to_blobs
+from reelfactor.kernels.arrays import SLAB_NUMBERS, from_blobs, run_offsets, to_blobs
 
 SIMILARITY_ROWS = "tile bigint, slot int, similarities binary"
-NEIGHBOURS = (
-    "user_id bigint, movie_id bigint, neighbour_id bigint, similarity double, deviation double"
-)
+NEIGHBOURS = "user_id bigint, movie_id bigint, turn bigint, similarity double, deviation double"
+SHIFTS = "user_id bigint, movie_id bigint, n_neighbours bigint, shift double"
 
 
-def sum_products(users: pa.Table, block_size: int) -> pa.Table:
-    """These users' share of the tile's cosines, as the matrix rows that have any."""
-    matrix = np.zeros((block_size, block_size))
-    sides = (_per_user(users, name, "slot", "weight") for name in ("targets", "known"))
-    for (rows, left), (columns, right) in zip(*sides):
-        matrix[rows[:, None], columns] += left[:, None] * right
-    slots = np.flatnonzero(matrix.any(axis=1))
-    return _similarity_rows(users, slots, matrix[slots])
+def sum_products(
+    users: Iterable[pa.RecordBatch], shape: tuple[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """These users' share of each tile's cosines, as the matrix rows that have any.
 
+    The values of both sides are weights.
+    """
+    for tile, batches in _by_tile(users):
+        matrix = np.zeros(shape)
+        for batch in batches:
+            for _, rows, left, columns, right in _per_user(batch):
+                matrix[rows[:, None], columns] += left[:, None] * right
+        filled = np.flatnonzero(matrix.any(axis=1))
+        for slab in _slabs(len(filled), shape[1]):
+            yield _similarity_rows(tile, filled[slab], matrix[filled[slab]])
 
-def add_shares(shares: pa.Table, block_size: int) -> pa.Table:
-    """The sum of the shares of each matrix row."""
-    shares = shares.sort_by("slot")
-    slots = shares["slot"].to_numpy()
-    rows, _ = from_blobs(shares["similarities"].combine_chunks(), block_size)
-    firsts = run_offsets(slots)[:-1]
-    return _similarity_rows(shares, slots[firsts], np.add.reduceat(rows, firsts))
+
+def add_shares(shares: pa.Table, n_columns: int) -> pa.Table:
+    """The sum of the shares of one matrix row."""
+    rows, _ = from_blobs(shares["similarities"].combine_chunks(), n_columns)
+    tile, slot = shares["tile"][0].as_py(), shares["slot"].to_numpy()[:1]
+    return pa.table(_similarity_rows(tile, slot, rows.sum(axis=0, keepdims=True)))
 
 
 def pick_neighbours(
-    users: pa.Table, rows: pa.Table, block_size: int, n_neighbours: int, decimals: int
-) -> pa.Table:
-    """For each target, the user's most similar known movies. Those are sorted by id."""
-    if not len(users) or not len(rows):
-        return pa.table({})
-    matrix = np.zeros((block_size, block_size))
-    filled = rows["slot"].to_numpy()
-    matrix[filled], _ = from_blobs(rows["similarities"].combine_chunks(), block_size)
-    found = []
-    for user_id, (slots, movie_ids), (columns, known_ids, deviations) in zip(
-        users["user_id"].to_numpy(),
-        _per_user(users, "targets", "slot", "movie_id"),
-        _per_user(users, "known", "slot", "movie_id", "deviation"),
-    ):
-        similarities = matrix[slots[:, None], columns]
-        merits = similarities.round(decimals)
-        best = np.argsort(-merits, kind="stable")[:, :n_neighbours]
-        target, place = np.nonzero(np.take_along_axis(merits, best, axis=1) > 0)
-        known = best[target, place]
-        ids = np.full(len(target), user_id), movie_ids[target], known_ids[known]
-        found.append((*ids, similarities[target, known], deviations[known]))
+    rows: Iterable[pa.RecordBatch], shape: tuple[int, int], n_neighbours: int, decimals: int
+) -> Iterator[pa.RecordBatch]:
+    """For each target, the user's most similar known movies, side by side in one batch.
+
+    A tile's ``SIMILARITY_ROWS`` come before its users. The targets' values are their ids, and those
+    of the known movies their deviations. ``turn`` orders a target's neighbours as their ids do.
+    """
     names = [column.split()[0] for column in NEIGHBOURS.split(",")]
-    return pa.table([np.concatenate(column) for column in zip(*found)], names)
+    for tile, batches in _by_tile(rows):
+        matrix = np.zeros(shape)
+        for batch in batches:
+            n_rows = len(batch) - batch["slot"].null_count
+            if n_rows:
+                filled = batch["slot"][:n_rows].to_numpy()
+                matrix[filled], _ = from_blobs(batch["similarities"][:n_rows], shape[1])
+            user_ids, found = batch["user_id"][n_rows:].to_numpy(), []
+            for user, slots, movie_ids, columns, deviations in _per_user(batch[n_rows:]):
+                similarities = matrix[slots[:, None], columns]
+                merits = similarities.round(decimals)
+                best = np.argsort(-merits, kind="stable")[:, :n_neighbours]
+                target, place = np.nonzero(np.take_along_axis(merits, best, axis=1) > 0)
+                known = best[target, place]
+                turns = np.int64(tile * shape[1]) + columns[known]
+                ids = np.full(len(target), user_ids[user]), movie_ids[target], turns
+                found.append((*ids, similarities[target, known], deviations[known]))
+            if found:
+                yield pa.record_batch([np.concatenate(column) for column in zip(*found)], names)
+
+
+def weigh_neighbours(neighbours: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``SHIFTS`` from picked neighbours that no other tile competes with."""
+    for batch in filter(len, neighbours):
+        users, movies, _, similarities, deviations = (column.to_numpy() for column in batch.columns)
+        offsets = np.union1d(run_offsets(users), run_offsets(movies))
+        firsts, weighted = offsets[:-1], similarities * deviations
+        shifts = np.add.reduceat(weighted, firsts) / np.add.reduceat(similarities, firsts)
+        pairs = {"user_id": users[firsts], "movie_id": movies[firsts]}
+        yield pa.record_batch({**pairs, "n_neighbours": np.diff(offsets), "shift": shifts})
+
+
+def _by_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    pieces = (
+        batch[first:end]
+        for batch in batches
+        for first, end in pairwise(run_offsets(batch["tile"].to_numpy()))
+    )
+    return groupby(pieces, lambda piece: piece["tile"][0].as_py())
+
+
+def _per_user(users: pa.RecordBatch) -> Iterator[tuple]:
+    """A user's position, slots and values of a slab of their targets, and those of their known."""
+    sides = (_lists(users[name]) for name in ("targets", "known"))
+    for user, ((rows, left), (columns, right)) in enumerate(zip(*sides)):
+        for slab in _slabs(len(rows), len(columns)):
+            yield user, rows[slab], left[slab], columns, right
+
+
+def _lists(entries: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    ends = entries.field("slots").value_lengths().to_numpy().cumsum().tolist()
+    slots, values = (entries.field(name).flatten().to_numpy() for name in ("slots", "values"))
+    return ((slots[first:end], values[first:end]) for first, end in pairwise([0, *ends]))
 
 
-def _per_user(users: pa.Table, column: str, *fields: str) -> Iterator[tuple[np.ndarray, ...]]:
-    lists = users[column].combine_chunks()
-    ends = lists.value_lengths().to_numpy().cumsum()[:-1]
-    return zip(*(np.split(lists.flatten().field(name).to_numpy(), ends) for name in fields))
+def _slabs(n_rows: int, n_columns: int) -> list[slice]:
+    step = max(1, SLAB_NUMBERS // n_columns)
+    return [slice(first, first + step) for first in range(0, n_rows, step)]
 
 
-def _similarity_rows(tile: pa.Table, slots: np.ndarray, rows: np.ndarray) -> pa.Table:
-    number, slots = np.full(len(slots), tile["tile"][0].as_py()), slots.astype(np.int32)
-    return pa.table({"tile": number, "slot": slots, "similarities": to_blobs(rows)})
+def _similarity_rows(tile: int, slots: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    number, slots = np.full(len(slots), tile), slots.astype(np.int32)
+    return pa.record_batch({"tile": number, "slot": slots, "similarities": to_blobs(rows)})

@@ -6,17 +6,20 @@ hot movie costs one matrix row per share like any other.
 """
 
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfactor.functions.metrics import rounded
 from reelfactor.kernels.neighbours import (
     NEIGHBOURS,
+    SHIFTS,
     SIMILARITY_ROWS,
     add_shares,
     pick_neighbours,
     sum_products,
+    weigh_neighbours,
 )
 from reelfactor.limits import rows_per_task, shuffle_tasks
 from reelfactor.operators.joins import skew_join
@@ -27,6 +30,10 @@ from reelfactor.sources.workspace import written
 
 N_NEIGHBOURS = 20
 
+# A tile has this many cells for each row that fits a task. A share has about as many ratings, so
+# that sending it the tile costs no more than sending it the ratings.
+_CELLS_PER_ROW = 12
+
 
 def predict_from_neighbours(split: DataFrame, n_neighbours: int = N_NEIGHBOURS) -> DataFrame:
     """The stored ``held_out`` pairs with ``n_neighbours`` and a ``prediction`` from the others.
@@ -36,57 +43,78 @@ def predict_from_neighbours(split: DataFrame, n_neighbours: int = N_NEIGHBOURS)
     similarity; only positive similarities count. It is null for an unknown user or movie.
     """
     spark = split.sparkSession
-    block_size = 2 * math.isqrt(rows_per_task(spark))
-    movies = written(_profiles(split.where(~F.col("held_out")), block_size))
-    pairs = written(
-        skew_join(split, movies, ["movie_id"], "left")
-        .withColumn("deviation", F.col("rating") - F.col("mean"))
-        .withColumn("weight", F.col("deviation") * F.col("scale"))
-    )
+    movies = written(_profiles(split.where(~F.col("held_out"))))
+    n_movies, n_cells = max(1, movies.count()), _CELLS_PER_ROW * rows_per_task(spark)
+    # Tiles are wide, since each column block offers its own neighbours for every pair.
+    n_columns = min(n_movies, 3 * math.isqrt(n_cells))
+    n_rows = min(n_movies, n_cells // n_columns)
+    shape, n_across = (n_rows, n_columns), math.ceil(n_movies / n_columns)
+    n_tiles = n_across * math.ceil(n_movies / n_rows)
+
+    pairs = written(skew_join(split, movies, ["movie_id"], "left"))
+    deviation = F.col("rating") - F.col("mean")
+    pairs = pairs.withColumns({"deviation": deviation, "weight": deviation * F.col("scale")})
     train, held_out = pairs.where(~F.col("held_out")), pairs.where("held_out")
-    known = written(_by_block(train, "weight", "deviation"))
-    fullest = pairs.groupBy("block").count().agg(F.max("count")).first()[0] or 1
-    n_shares = math.ceil(fullest / rows_per_task(spark))
-
-    similarities = _similarities(_in_tiles(known, known, n_shares), block_size)
+    known = written(_by_block(train, n_columns, "weight", "deviation"))
+    sizes = known.groupBy("block").agg(F.sum(F.size("slot")).alias("size"))
+    fullest = sizes.agg(F.max("size")).first()[0] or 1
+    cores = spark.sparkContext.defaultParallelism
+    to_fill_cores = min(2 * cores / n_tiles, 2 * fullest / rows_per_task(spark))
+    n_shares = math.ceil(max(fullest / n_cells, to_fill_cores))
+    in_tiles = partial(_in_tiles, n_across=n_across, n_shares=n_shares)
+    by_share = partial(_by_share, n_tiles=n_tiles, n_shares=n_shares)
+
+    by_row_block = known if n_rows == n_columns else _by_block(train, n_rows, "weight")
+    rated = in_tiles(_side(by_row_block, "weight"), _side(known, "weight"))
+    similarities = _similarities(by_share(rated.drop("user_id")), shape)
     copies = similarities.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
-    asked = _in_tiles(_by_block(held_out.dropna()), known, n_shares)
-    candidates = _by_share(asked).cogroup(_by_share(copies)).applyInArrow(
-        lambda users, rows: pick_neighbours(users, rows, block_size, n_neighbours, TIE_DECIMALS),
-        NEIGHBOURS,
-    )
+    targets = _by_block(held_out.dropna(), n_rows, "movie_id")
+    asked = in_tiles(_side(targets, "movie_id"), _side(known, "deviation"))
+    rows = by_share(asked.unionByName(copies, allowMissingColumns=True))
+    rows = rows.sortWithinPartitions(2 * F.col("tile") + F.col("slot").isNull().cast("int"))
+    pick = partial(pick_neighbours, shape=shape, n_neighbours=n_neighbours, decimals=TIE_DECIMALS)
+    if n_across == 1:
+        shifts = rows.mapInArrow(lambda batches: weigh_neighbours(pick(batches)), SHIFTS)
+    else:
+        shifts = _shifts(rows.mapInArrow(pick, NEIGHBOURS), n_neighbours)
 
     raters = known.select("user_id", F.lit(True).alias("is_known")).distinct()
     prediction = F.when(F.col("is_known"), F.col("mean") + F.zeroifnull("shift"))
     return (
         skew_join(held_out, raters, ["user_id"], "left")
-        .join(_shifts(candidates, n_neighbours), PAIR, "left")
+        .join(shifts, PAIR, "left")
         .withColumns({"n_neighbours": F.zeroifnull("n_neighbours"), "prediction": prediction})
         .select(*PAIR, "rating", "n_neighbours", "prediction")
     )
 
 
-def _profiles(train: DataFrame, block_size: int) -> DataFrame:
-    """Each movie's ``mean``, the ``scale`` that gives its deviations length 1, and its place."""
+def _profiles(train: DataFrame) -> DataFrame:
+    """Each movie's ``mean``, the ``scale`` that gives its deviations length 1, and a ``number``."""
     varies = F.min("rating") < F.max("rating")
     scale = F.when(varies, F.try_divide(F.lit(1), F.sqrt(F.count("*") * F.var_pop("rating"))))
     movies = train.groupBy("movie_id").agg(F.avg("rating").alias("mean"), scale.alias("scale"))
     numbered = with_position(written(movies), [], ["movie_id"], "number", first=0)
-    return numbered.select(
-        "movie_id",
-        "mean",
-        F.zeroifnull("scale").alias("scale"),
-        F.floor(F.col("number") / block_size).alias("block"),
-        (F.col("number") % block_size).alias("slot"),
+    return numbered.select("movie_id", "mean", F.zeroifnull("scale").alias("scale"), "number")
+
+
+def _by_block(pairs: DataFrame, block_size: int, *values: str) -> DataFrame:
+    """Per user and ``block``, a list of each movie's ``slot``, ascending, and one per value."""
+    number = F.col("number")
+    entry = F.struct((number % block_size).cast("int").alias("slot"), *values)
+    return (
+        pairs.repartition("user_id")
+        .groupBy("user_id", F.floor(number / block_size).alias("block"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("user_id", "block", *(f"entries.{name}" for name in ("slot", *values)))
     )
 
 
-def _by_block(pairs: DataFrame, *values: str) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct("slot", "movie_id", *values)))
-    return pairs.groupBy("user_id", "block").agg(entries.alias("entries"))
+def _side(blocks: DataFrame, value: str) -> DataFrame:
+    lists = F.struct(F.col("slot").alias("slots"), F.col(value).alias("values"))
+    return blocks.select("user_id", "block", lists)
 
 
-def _in_tiles(targets: DataFrame, known: DataFrame, n_shares: int) -> DataFrame:
+def _in_tiles(targets: DataFrame, known: DataFrame, n_across: int, n_shares: int) -> DataFrame:
     """One row per user and tile in which they have both. A user has one row per block at most."""
     return (
         targets.toDF("user_id", "row_block", "targets")
@@ -95,30 +123,32 @@ def _in_tiles(targets: DataFrame, known: DataFrame, n_shares: int) -> DataFrame:
             "user_id",
             "targets",
             "known",
-            (F.shiftleft("row_block", 32) + F.col("column_block")).alias("tile"),
+            (F.col("row_block") * n_across + F.col("column_block")).alias("tile"),
             F.pmod(F.hash("user_id"), n_shares).alias("share"),
         )
     )
 
 
-def _similarities(users: DataFrame, block_size: int) -> DataFrame:
-    shares = _by_share(users).applyInArrow(
-        lambda rows: sum_products(rows, block_size), SIMILARITY_ROWS
+def _similarities(users: DataFrame, shape: tuple[int, int]) -> DataFrame:
+    return (
+        users.sortWithinPartitions("tile")
+        .mapInArrow(lambda batches: sum_products(batches, shape), SIMILARITY_ROWS)
+        .groupBy("tile", "slot")
+        .applyInArrow(lambda rows: add_shares(rows, shape[1]), SIMILARITY_ROWS)
     )
-    by_row = shares.groupBy("tile", "slot")
-    return written(by_row.applyInArrow(lambda rows: add_shares(rows, block_size), SIMILARITY_ROWS))
 
 
-def _by_share(rows: DataFrame) -> GroupedData:
-    """A share of a tile is few bytes but much work, so adaptive execution must not merge them."""
-    share = ["tile", "share"]
-    return rows.repartition(shuffle_tasks(rows.sparkSession), *share).groupBy(*share)
+def _by_share(rows: DataFrame, n_tiles: int, n_shares: int) -> DataFrame:
+    """Shares are few and much work each, so they are dealt to the tasks in turn, not by hash."""
+    n_tasks = min(n_tiles, shuffle_tasks(rows.sparkSession)) * n_shares
+    task = (F.col("tile") * n_shares + F.col("share")) % n_tasks
+    return rows.repartitionById(n_tasks, task.cast("int"))
 
 
 def _shifts(candidates: DataFrame, n_neighbours: int) -> DataFrame:
     """For each pair, the weighted deviation on its best neighbours from all tiles."""
     similarity = F.col("similarity")
-    order = Window.partitionBy(*PAIR).orderBy(-rounded(similarity, TIE_DECIMALS), "neighbour_id")
+    order = Window.partitionBy(*PAIR).orderBy(-rounded(similarity, TIE_DECIMALS), "turn")
     return (
         candidates.withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= n_neighbours)

@@ -7,12 +7,13 @@ import pytest
 
 from reelfactor.kernels.peeling import peel
 from reelfactor.operators import cores
+from reelfactor.operators.neighbours import predict_from_neighbours
 from reelfactor.plans.evaluating import neighbourhood_model
 from reelfactor.plans.preparation import prune_sparse_ratings
 from reelfactor.sources.versions import VersionedFolder, read_published
 from tests import brute_force as brute
 from tests.brute_force import MOVIE, USER
-from tests.support import tuples
+from tests.support import rows_shuffled, tuples
 
 
 def neighbour_predictions(train, validation):
@@ -80,3 +81,13 @@ def test_pairs_are_peeled_in_small_chunks():
     sizes = [len(kept) for kept in peel([batch] * 200, 20)]
     assert sum(sizes) == 2_000_000
     assert max(sizes) < 700_000
+
+
+def test_neighbours_are_weighed_where_they_are_picked(spark):
+    draw = np.random.default_rng(0)
+    stars = draw.uniform(1, 4, (200, 1)) + draw.random((200, 40))
+    rows = [(u, m, float(r), (u + m) % 4 == 0) for (u, m), r in np.ndenumerate(stars)]
+    columns = "user_id bigint, movie_id bigint, rating double, held_out boolean"
+    predictions = predict_from_neighbours(spark.createDataFrame(rows, columns))
+    assert rows_shuffled(predictions) < 5 * 2000
+    assert tuples(predictions, "n_neighbours") == [(20,)] * 2000
