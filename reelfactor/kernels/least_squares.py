@@ -31,6 +31,9 @@ USER_VECTORS = "user_id bigint, n_pairs bigint, features array<double>"
 SUMMARIES = "key bigint, held_out boolean, n_pairs bigint, samples binary"
 SOLUTIONS = "key bigint, n_pairs bigint, features array<double>"
 MEASURES = "objective array<double>, n_scored bigint, squared_error array<double>"
+REASONS = (
+    "user_id bigint, place int, because_movie_id bigint, contribution double, refit_score double"
+)
 
 # Pairs are summarised in chunks of this size. The work on one takes about five times as much.
 _CHUNK_BYTES = 16 << 20
@@ -135,6 +138,37 @@ def solve_for_targets(users: Iterable[pa.RecordBatch], rank: int) -> Iterator[pa
         yield pa.record_batch({"user_id": batch["user_id"], "pulls": lists})
 
 
+def explain_histories(
+    users: Iterable[pa.RecordBatch], movies: VectorIndex, reg: float, decimals: int
+) -> Iterator[pa.RecordBatch]:
+    """``REASONS`` for each user's ``listed`` movie ids, from their pairs in ``train``.
+
+    Terms are compared after rounding, and ties go to the lower id.
+    """
+    ids, matrix = movies
+    names = [column.split()[0] for column in REASONS.split(",")]
+    for batch in users:
+        sizes = batch["listed"].value_lengths().to_numpy()
+        present = np.arange(sizes.max(initial=0)) < sizes[:, None]
+        listed = np.zeros(present.shape, int)
+        listed[present] = ids.searchsorted(batch["listed"].flatten().to_numpy())
+        pairs, offsets = batch["train"].flatten(), batch["train"].offsets.to_numpy().astype(int)
+        rated, ratings = ids.searchsorted(pairs.field("movie_id")), pairs.field("rating").to_numpy()
+        user_ids, found = batch["user_id"].to_numpy(), []
+        for group, rows in equal_sized_groups(offsets - offsets[0], matrix.shape[1] ** 2):
+            rows = np.take_along_axis(rows, rated[rows].argsort(), axis=1)
+            x, penalty = matrix[rated[rows]], np.array(reg * rows.shape[1])
+            pulls = _solve(x.mT @ x, matrix[listed[group]].mT, penalty)
+            terms = (pulls.mT @ x.mT * ratings[rows][:, None])[present[group]]
+            user, position = np.nonzero(present[group])
+            best = terms.round(decimals).argmax(axis=1)
+            largest = ids[rated[rows[user, best]]], terms[np.arange(len(best)), best]
+            places = (position + 1).astype(np.int32)
+            found.append((user_ids[group[user]], places, *largest, terms.sum(axis=1)))
+        if found:
+            yield pa.record_batch([np.concatenate(column) for column in zip(*found)], names)
+
+
 def _with_rating_slot(vectors: np.ndarray) -> np.ndarray:
     """Vectors lengthened by room for a rating, so that one lookup lays out whole samples."""
     return np.pad(vectors, [(0, 0), (0, 0), (0, 1)], mode="empty")

@@ -7,16 +7,19 @@ for each rating.
 
 from itertools import combinations_with_replacement
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfactor.functions.metrics import rounded
 from reelfactor.functions.vectors import dot
-from reelfactor.kernels.least_squares import solve_for_targets
+from reelfactor.kernels.least_squares import REASONS, explain_histories, solve_for_targets
+from reelfactor.limits import tasks_for
 from reelfactor.model import FactorModel
-from reelfactor.operators.joins import skew_join
-from reelfactor.operators.pairs import highest_ratings, sightings
+from reelfactor.operators.joins import hot_keys, skew_join
+from reelfactor.operators.pairs import highest_ratings, sightings, valid_events
 from reelfactor.operators.recommendations import TIE_DECIMALS
+from reelfactor.operators.ridge import broadcast_movies, user_histories, with_held_out
 from reelfactor.operators.toplists import LIST_SIZE, best_movies
 from reelfactor.sources.workspace import written
 
@@ -27,11 +30,44 @@ def explained_lists(
     """Every user's best unseen movies, each with its largest term and the sum of all its terms.
 
     These are ``because_movie_id``, ``contribution`` and ``refit_score``, all null for a user
-    without a rated movie that has a vector. Terms are summed and compared as columns before the
-    shuffle, so no history is gathered in one task or paired with its list row by row.
+    without a rated movie that has a vector.
     """
-    vectors = model.movies.select("movie_id", "features")
     lists = written(best_movies(model, sightings(ratings), list_size))
+    shared = broadcast_movies(model.movies, model.rank)
+    if shared is None:
+        reasons = _reasons_by_joins(model, ratings, lists, list_size)
+    else:
+        reasons = _reasons_by_user(model, ratings, lists, shared)
+    return lists.join(reasons, ["user_id", "place"], "left")
+
+
+def _reasons_by_user(
+    model: FactorModel, ratings: DataFrame, lists: DataFrame, movies: Broadcast
+) -> DataFrame:
+    """With broadcast movies, whose number bounds a history: only ids and ratings are shuffled."""
+    n_tasks, reg = tasks_for(ratings.sparkSession, ratings.count()), model.reg
+    events = valid_events(ratings)
+    if hot_keys(events, ["user_id"]) is not None:
+        events = highest_ratings(events)
+    events = events.join(F.broadcast(model.movies.select("movie_id")), "movie_id", "semi")
+    pairs = highest_ratings(events.repartition(n_tasks, "user_id"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "movie_id")))["movie_id"]
+    listed = lists.repartition(n_tasks, "user_id").groupBy("user_id").agg(in_order.alias("listed"))
+    users = user_histories(with_held_out(pairs)).drop("held_out").join(listed, "user_id")
+    return users.mapInArrow(
+        lambda batches: explain_histories(batches, movies.value, reg, TIE_DECIMALS), REASONS
+    )
+
+
+def _reasons_by_joins(
+    model: FactorModel, ratings: DataFrame, lists: DataFrame, list_size: int
+) -> DataFrame:
+    """For a catalogue of any size.
+
+    Terms are summed and compared as columns before the shuffle, so no history is gathered in one
+    task or paired with its list row by row.
+    """
+    vectors = model.movies.select("movie_id", "features")
     history = written(skew_join(highest_ratings(ratings), vectors, ["movie_id"], source=ratings))
     pulls = written(_pulls(history, skew_join(lists, vectors, ["movie_id"]), model))
 
@@ -43,7 +79,7 @@ def explained_lists(
     for term in map(F.col, terms):
         ranked = F.struct(-rounded(term, TIE_DECIMALS), "movie_id", term.alias("contribution"))
         reasons.append(F.struct(F.min(ranked).alias("largest"), F.sum(term).alias("refit_score")))
-    explanations = (
+    return (
         skew_join(history, pulls, ["user_id"])
         .withColumns(terms)
         .groupBy("user_id")
@@ -57,7 +93,6 @@ def explained_lists(
             "reason.refit_score",
         )
     )
-    return lists.join(explanations, ["user_id", "place"], "left")
 
 
 def _pulls(history: DataFrame, listed: DataFrame, model: FactorModel) -> DataFrame:
