@@ -17,8 +17,9 @@ NO_MERGE = np.iinfo(np.int32).max
 _CONTRACTIONS = [b"s", b"t", b"re", b"ve", b"m", b"ll", b"d"]
 _UNKNOWN, _LETTER, _NUMBER, _SPACE, _OTHER = range(5)
 
-# A word is merged once per slab, so slabs are large; their words are merged in cache-sized lots.
-_SLAB_BYTES = 4 << 20
+# A word is merged once per slab, but the work on a slab takes about thirty times its size in memory.
+# Its words are merged in cache-sized lots.
+_SLAB_BYTES = 1 << 20
 _WORDS_AT_ONCE = 1 << 14
 
 

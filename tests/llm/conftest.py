@@ -1,5 +1,6 @@
 import pytest
 
+from corpus_pipeline import ARROW_BATCH_BYTES
 from tests.support import session_settings
 
 
@@ -11,3 +12,4 @@ def few_small_batches(spark):
     }
     with session_settings(spark, settings):
         yield
+    spark.conf.unset(ARROW_BATCH_BYTES)

@@ -1,5 +1,7 @@
 import os
+import tracemalloc
 from hashlib import sha256
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -14,7 +16,7 @@ from reelfactor.llm.bpe import (
     read_vocabulary,
 )
 from reelfactor.llm.corpus import read_table
-from reelfactor.llm.kernels.bpe import WordSplitter, decode, encode
+from reelfactor.llm.kernels.bpe import WordSplitter, decode, encode, encode_batches
 from reelfactor.llm.queries import token_digests
 from tests.llm.support import ODD_DOCS, Prose, in_any_order, table
 from tests.support import tuples
@@ -90,3 +92,14 @@ def test_an_empty_table_has_no_tokens(spark, vocabulary):
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         read_vocabulary(spark, tokenizer_path("word_bpe_49k.json"))
+
+
+def test_a_large_batch_is_encoded_in_little_memory(spark):
+    shared = SimpleNamespace(value=read_vocabulary(spark))
+    batch = pa.record_batch({"doc_id": range(2000), "text": [Prose().words(500)] * 2000})
+    tracemalloc.start()
+    try:
+        assert sum(map(len, encode_batches([batch], shared, decoded=True))) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()

@@ -1,11 +1,14 @@
 from hashlib import sha256
 
+import pyarrow as pa
+
 import corpus_pipeline
 from reelfactor.llm.bpe import decode_documents, read_vocabulary
 from reelfactor.llm.corpus import SCHEMAS, stored
 from reelfactor.sources.tables import table_path
 from tests.llm.support import ODD_DOCS, Prose, in_any_order, table
 from tests.llm.test_toxicity import insulting
+from tests.support import session_settings
 
 
 def write_tables(spark, folder, **tables):
@@ -64,3 +67,18 @@ def test_near_copies_with_every_line_edited_leave_no_remnant(spark, tmp_path):
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     data_dir = write_tables(spark, tmp_path, documents=[], labels=[], benchmark=[])
     assert corpus_pipeline.run(spark, data_dir).collect() == []
+
+
+def test_texts_reach_python_in_small_batches_unless_the_session_has_a_limit(spark, tmp_path):
+    docs = spark.range(90, numPartitions=1).selectExpr("id AS doc_id", "repeat('a', 100000) text")
+
+    def largest_batch():
+        corpus_pipeline.as_tokens(spark, docs, str(tmp_path))
+        sizes = docs.mapInArrow(
+            lambda batches: (pa.record_batch({"n": [batch.nbytes]}) for batch in batches), "n long"
+        )
+        return max(row.n for row in sizes.collect())
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}):
+        assert largest_batch() > 8 << 20
+    assert largest_batch() < 3 << 20
