@@ -69,6 +69,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return _hottest(counts, keys, F.col("count") / (fraction * limit))
 
 
+def split_by_heat(
+    rows: DataFrame, hot: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the :func:`hot_keys`, and all the others."""
+    return rows.join(hot, _is_hot(keys), "semi"), rows.join(hot, _is_hot(keys), "anti")
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of stored rows, in which a key with k and m rows is hot if k times m is large.
 
@@ -117,9 +124,12 @@ def _hottest(
     return F.broadcast(spark.createDataFrame(found, hottest.schema)) if found.num_rows else None
 
 
+def _is_hot(keys: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys))
+
+
 def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], **salts: Column) -> DataFrame:
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys))
-    salted = rows.join(hot, same_key, "left")
+    salted = rows.join(hot, _is_hot(keys), "left")
     for name, salt in salts.items():
         salted = salted.withColumn(name, salt)
     return salted.select(*rows.columns, *salts)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfactor.limits import rows_per_task, tasks_for
-from reelfactor.operators.joins import hot_keys
+from reelfactor.operators.joins import hot_keys, split_by_heat
 from reelfactor.operators.ordering import with_position
 from reelfactor.sources.workspace import written
 
@@ -50,12 +50,16 @@ def highest_stored_ratings(ratings: DataFrame) -> DataFrame:
     """:func:`highest_ratings` in tasks of bounded size, for rows that are cheap to read again.
 
     Few pairs repeat, so a reduction before the shuffle holds nearly all that a task reads. It is
-    worth that only if a pair is hot.
+    worth that only for the hot pairs, which are collapsed apart from the others.
     """
     spark, n_rows, events = ratings.sparkSession, ratings.count(), valid_events(ratings)
-    if n_rows > rows_per_task(spark) and hot_keys(events, PAIR) is None:
-        events = events.repartition(tasks_for(spark, n_rows), *PAIR)
-    return highest_ratings(events)
+    if n_rows <= rows_per_task(spark):
+        return highest_ratings(events)
+    n_tasks, hot = tasks_for(spark, n_rows), hot_keys(events, PAIR)
+    if hot is None:
+        return highest_ratings(events.repartition(n_tasks, *PAIR))
+    repeated, others = split_by_heat(events, hot, PAIR)
+    return highest_ratings(others.repartition(n_tasks, *PAIR)).union(highest_ratings(repeated))
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:

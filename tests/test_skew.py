@@ -18,7 +18,7 @@ from reelfactor.plans import evaluating
 from reelfactor.plans.evaluating import stored_model_rmse
 from reelfactor.plans.recommending import top_unseen_with_titles
 from reelfactor.sources.tables import rated_pairs, read_stored_model
-from tests.support import assert_same_rows, final_plan, session_settings, write_tables
+from tests.support import assert_same_rows, final_plan, session_settings, tuples, write_tables
 
 N_ROWS = 6000
 
@@ -165,3 +165,11 @@ def test_more_ratings_are_collapsed_in_more_tasks(spark, ten_tasks_of_ratings):
     pairs = rated_pairs(spark, ten_tasks_of_ratings)
     assert pairs.count() == 20_000
     assert largest_share(pairs) < 0.15
+
+
+def test_one_much_repeated_pair_leaves_the_others_in_many_tasks(spark, ten_tasks_of_ratings):
+    repeats = [(7, 7, rating, None, date(2020, 1, 1)) for rating in [3.0] * 6000 + [5.0]]
+    pairs = rated_pairs(spark, write_tables(ten_tasks_of_ratings, {"ratings": repeats}, part=1))
+    assert pairs.count() == 20_000
+    assert tuples(pairs.where("rating != 4")) == [(7, 7, 5.0)]
+    assert largest_share(pairs) < 0.15
