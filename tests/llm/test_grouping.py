@@ -4,12 +4,13 @@ from itertools import combinations, product
 import numpy as np
 from pyspark.sql import functions as F
 
+from reelfactor import limits
 from reelfactor.llm.buckets import link_neighbours, neighbourhoods, tiles
 from reelfactor.llm.components import connected_components
-from reelfactor.llm.corpus import bounded_sample
+from reelfactor.llm.corpus import bounded_sample, stored
 from reelfactor.llm.kernels.graphs import smallest_reachable
 from tests.llm.support import components
-from tests.support import tuples
+from tests.support import session_settings, tuples
 
 
 def test_components_of_a_long_path_a_star_and_random_links(spark):
@@ -65,3 +66,17 @@ def test_a_sample_keeps_its_bounds_whatever_the_partitioning(spark):
     assert len(set(few["text"])) == len(few) == 20
     assert 1900 < sum(map(len, small["text"].to_pylist())) <= 2000
     assert bounded_sample(texts.repartition(5), 200, 2000) == small
+
+
+def test_stored_tables_have_files_for_their_inputs_not_for_every_partition(spark, monkeypatch):
+    n_cores = spark.sparkContext.defaultParallelism
+    numbers = stored(spark.range(2000 * n_cores))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        dealt = numbers.repartition(5 * n_cores, "id")
+        small = stored(dealt.withColumn("node", F.monotonically_increasing_id()))
+        monkeypatch.setattr(limits, "_FEWEST_BYTES", 100, raising=False)
+        large = stored(dealt)
+    assert len(small.inputFiles()) <= n_cores
+    assert len(large.inputFiles()) == 5 * n_cores
+    assert tuples(small, "id") == tuples(large) == tuples(numbers)
+    assert small.select("node").distinct().count() == 2000 * n_cores
