neighbourhood_model: list the train ratings by user only once

Symptom: The job read nine rows for each stored rating and shuffled all train ratings by user twice.
Evidence: On 5M ratings, a scratch copy of all 3.8M pairs was scanned five times, three of them only for its validation rows and one to rebuild per-user lists that were already stored.
Fix: Reuse the stored lists: cut row blocks from them and take the raters from them, size the blocks from the movie profiles, and copy only the validation pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1125 -> 935 s, shuffle 6.40 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.83 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7026 -> 6502 s, shuffle 70.43 -> 67.38 GB, spill 16.51 -> 16.57 GB, read 19.36 -> 11.30 GB, longest task 55 -> 52 s, peak JVM execution memory of a task 1795 -> 1728 MB; with hot keys, at 1 GB of input CPU 808 -> 708 s, shuffle 4.88 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 1.42 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -43,29 +43,37 @@ def predict_from_neighbours(split: DataFrame, n_neighbours: int = N_NEIGHBOURS)
     similarity; only positive similarities count. It is null for an unknown user or movie.
     """
     spark = split.sparkSession
-    movies = written(_profiles(split.where(~F.col("held_out"))))
-    n_movies, n_cells = max(1, movies.count()), _CELLS_PER_ROW * rows_per_task(spark)
+    train, held_out = split.where(~F.col("held_out")), split.where("held_out")
+    movies = written(_profiles(train))
+    n_cells = _CELLS_PER_ROW * rows_per_task(spark)
     # Tiles are wide, since each column block offers its own neighbours for every pair.
-    n_columns = min(n_movies, 3 * math.isqrt(n_cells))
-    n_rows = min(n_movies, n_cells // n_columns)
+    # A column block consists of whole row blocks, so that these can be cut from it.
+    fewest_rows = math.isqrt(n_cells) // 3
+    most_columns = 9 * fewest_rows
+    n_movies, fullest = _sizes(movies, most_columns)
+    n_columns = min(n_movies, most_columns)
+    n_rows = fewest_rows if n_movies > most_columns else min(n_movies, n_cells // n_columns)
     shape, n_across = (n_rows, n_columns), math.ceil(n_movies / n_columns)
     n_tiles = n_across * math.ceil(n_movies / n_rows)
 
-    pairs = written(skew_join(split, movies, ["movie_id"], "left"))
+    movies = movies.drop("n_ratings")
+    held_out = written(skew_join(held_out, movies.drop("scale"), ["movie_id"], "left"))
+    train = skew_join(train, movies, ["movie_id"], "left")
     deviation = F.col("rating") - F.col("mean")
-    pairs = pairs.withColumns({"deviation": deviation, "weight": deviation * F.col("scale")})
-    train, held_out = pairs.where(~F.col("held_out")), pairs.where("held_out")
+    train = train.withColumns({"deviation": deviation, "weight": deviation * F.col("scale")})
     known = written(_by_block(train, n_columns, "weight", "deviation"))
-    sizes = known.groupBy("block").agg(F.sum(F.size("slot")).alias("size"))
-    fullest = sizes.agg(F.max("size")).first()[0] or 1
     cores = spark.sparkContext.defaultParallelism
     to_fill_cores = min(2 * cores / n_tiles, 2 * fullest / rows_per_task(spark))
     n_shares = math.ceil(max(fullest / n_cells, to_fill_cores))
     in_tiles = partial(_in_tiles, n_across=n_across, n_shares=n_shares)
     by_share = partial(_by_share, n_tiles=n_tiles, n_shares=n_shares)
 
-    by_row_block = known if n_rows == n_columns else _by_block(train, n_rows, "weight")
-    rated = in_tiles(_side(by_row_block, "weight"), _side(known, "weight"))
+    by_column_block = by_row_block = known.drop("deviation")
+    if n_rows < n_columns:
+        # Dealt out before the cut, both sides of the join share one scan and one shuffle.
+        by_column_block = by_column_block.repartition("user_id")
+        by_row_block = _cut_into_row_blocks(by_column_block, shape)
+    rated = in_tiles(_side(by_row_block, "weight"), _side(by_column_block, "weight"))
     similarities = _similarities(by_share(rated.drop("user_id")), shape)
     copies = similarities.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
     targets = _by_block(held_out.dropna(), n_rows, "movie_id")
@@ -78,7 +86,9 @@ def predict_from_neighbours(split: DataFrame, n_neighbours: int = N_NEIGHBOURS)
     else:
         shifts = _shifts(rows.mapInArrow(pick, NEIGHBOURS), n_neighbours)
 
-    raters = known.select("user_id", F.lit(True).alias("is_known")).distinct()
+    raters = known.select("user_id", F.lit(True).alias("is_known"))
+    if n_across > 1:
+        raters = raters.distinct()
     prediction = F.when(F.col("is_known"), F.col("mean") + F.zeroifnull("shift"))
     return (
         skew_join(held_out, raters, ["user_id"], "left")
@@ -89,12 +99,26 @@ def predict_from_neighbours(split: DataFrame, n_neighbours: int = N_NEIGHBOURS)
 
 
 def _profiles(train: DataFrame) -> DataFrame:
-    """Each movie's ``mean``, the ``scale`` that gives its deviations length 1, and a ``number``."""
+    """Each movie's ``n_ratings``, ``mean`` and ``number``, and a ``scale``.
+
+    The scale gives the movie's deviations from its mean length 1.
+    """
     varies = F.min("rating") < F.max("rating")
     scale = F.when(varies, F.try_divide(F.lit(1), F.sqrt(F.count("*") * F.var_pop("rating"))))
-    movies = train.groupBy("movie_id").agg(F.avg("rating").alias("mean"), scale.alias("scale"))
+    movies = train.groupBy("movie_id").agg(
+        F.count("*").alias("n_ratings"), F.avg("rating").alias("mean"), scale.alias("scale")
+    )
     numbered = with_position(written(movies), [], ["movie_id"], "number", first=0)
-    return numbered.select("movie_id", "mean", F.zeroifnull("scale").alias("scale"), "number")
+    return numbered.withColumn("scale", F.zeroifnull("scale"))
+
+
+def _sizes(movies: DataFrame, block_size: int) -> tuple[int, int]:
+    """The number of movies, and that of the ratings in their fullest block; both at least 1."""
+    blocks = movies.groupBy(F.floor(F.col("number") / block_size)).agg(
+        F.count("*").alias("n_movies"), F.sum("n_ratings").alias("n_ratings")
+    )
+    n_movies, fullest = blocks.agg(F.sum("n_movies"), F.max("n_ratings")).first()
+    return n_movies or 1, fullest or 1
 
 
 def _by_block(pairs: DataFrame, block_size: int, *values: str) -> DataFrame:
@@ -109,6 +133,21 @@ def _by_block(pairs: DataFrame, block_size: int, *values: str) -> DataFrame:
     )
 
 
+def _cut_into_row_blocks(column_blocks: DataFrame, shape: tuple[int, int]) -> DataFrame:
+    """The same slots and weights by row block. Slots ascend, so each block is one slice."""
+    n_rows, n_columns = shape
+    blocks = F.transform("slot", lambda slot: F.floor((F.col("block") * n_columns + slot) / n_rows))
+    first = F.array_position("blocks", F.col("block")).cast("int")
+    length = F.size("blocks") - F.size(F.array_remove("blocks", F.col("block")))
+    slots = F.transform(F.slice("slot", first, length), lambda slot: slot % n_rows)
+    return (
+        column_blocks.withColumn("blocks", blocks)
+        .withColumn("block", F.explode(F.array_distinct("blocks")))
+        .withColumns({"slot": slots, "weight": F.slice("weight", first, length)})
+        .drop("blocks")
+    )
+
+
 def _side(blocks: DataFrame, value: str) -> DataFrame:
     lists = F.struct(F.col("slot").alias("slots"), F.col(value).alias("values"))
     return blocks.select("user_id", "block", lists)

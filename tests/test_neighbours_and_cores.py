@@ -3,9 +3,11 @@ from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from reelfactor.kernels.peeling import peel
+from reelfactor.limits import ROWS_PER_TASK
 from reelfactor.operators import cores
 from reelfactor.operators.neighbours import predict_from_neighbours
 from reelfactor.plans.evaluating import neighbourhood_model
@@ -13,7 +15,7 @@ from reelfactor.plans.preparation import prune_sparse_ratings
 from reelfactor.sources.versions import VersionedFolder, read_published
 from tests import brute_force as brute
 from tests.brute_force import MOVIE, USER
-from tests.support import rows_shuffled, tuples
+from tests.support import rows_shuffled, session_settings, tuples, write_tables
 
 
 def neighbour_predictions(train, validation):
@@ -91,3 +93,33 @@ def test_neighbours_are_weighed_where_they_are_picked(spark):
     predictions = predict_from_neighbours(spark.createDataFrame(rows, columns))
     assert rows_shuffled(predictions) < 5 * 2000
     assert tuples(predictions, "n_neighbours") == [(20,)] * 2000
+
+
+def test_train_ratings_are_not_read_or_shuffled_again_once_listed_by_user(spark):
+    stars = np.random.default_rng(0).uniform(1, 5, (100, 120))
+    rows = [(u, m, float(r), u == m) for (u, m), r in np.ndenumerate(stars)]
+    columns = "user_id bigint, movie_id bigint, rating double, held_out boolean"
+    # At this limit the one column block has two row blocks.
+    with session_settings(spark, {ROWS_PER_TASK: "1000"}):
+        predictions = predict_from_neighbours(spark.createDataFrame(rows, columns))
+        assert rows_shuffled(predictions) < len(rows) / 2
+    assert sum(pq.read_metadata(file).num_rows for file in predictions.inputFiles()) == 100 + 100
+
+
+@pytest.mark.parametrize("limit", ["1000", "60", "11"], ids=["one_tile", "one_across", "grid"])
+def test_odd_ratings_get_the_same_neighbours_in_any_tiles(spark, tmp_path, limit):
+    draw = np.random.default_rng(1)
+    stars = draw.integers(1, 11, (30, 70)) / 2
+    stars[:, 5] = 3
+    rows = [(u, m, float(r)) for (u, m), r in np.ndenumerate(stars) if draw.random() < u / 30]
+    repeated = rows[::7] + [(u, m, 2.5) for u, m, _ in rows[::11]]
+    loners = [row for n in range(100, 110) for row in [(n, 1, 4.0), (29, n, 4.0)]]
+    unusable = [(None, 1, 3.0), (1, None, 3.0), (2, 2, None), (3, 3, float("nan")), (4, 4, 9.0)]
+    ratings = [(*row, None, None) for row in rows + repeated + loners + unusable]
+    data_dir = write_tables(tmp_path, {"ratings": ratings})
+    train, validation, _ = brute.split(brute.highest_pairs(data_dir))
+    limits = {ROWS_PER_TASK: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
+        assert tuples(neighbourhood_model(spark, data_dir)) == [
+            (*row[:4], pytest.approx(row[4])) for row in neighbour_predictions(train, validation)
+        ]
